@@ -150,8 +150,10 @@ def merge_days(tx: DataFrame, table: str, days: list | None = None) -> DataFrame
         seen = kept.select("product_id", "day").distinct()
         (seen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(seen_path))
-    pairs_all = spark.read.parquet(pairs_path)
-    seen_all = spark.read.parquet(seen_path)
+    pairs_all = read_if_exists(spark, pairs_path)
+    seen_all = read_if_exists(spark, seen_path)
+    if pairs_all is None or seen_all is None:
+        return spark.createDataFrame([], "product_id string, popularity bigint, first_day date, last_day date")
     pop = pairs_all.groupBy("product_id").agg(F.count(F.lit(1)).alias("popularity"))
     span = seen_all.groupBy("product_id").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     products = pop.join(span, "product_id").select("product_id", "popularity", "first_day", "last_day")
