@@ -20,14 +20,16 @@ Farthest-first traversal runs one of two ways, with identical results:
   one task) and for parts too large for one task.
 
 Round two of the two-round scheme solves each problem's coreset, at most
-L (k + z + 1) rows, in one task of a grouped map. The sequential solver for
-a whole table runs as Spark jobs instead: each greedy round is one
-aggregate over the radius-join pairs (candidate, point within
+L (k + z + 1) rows, in one task of a grouped map. The sequential solver is
+quadratic in its input: a table of at most ``SEQUENTIAL_LOCAL_MAX`` points
+is solved the same way, a larger one by Spark jobs, where each greedy round
+is one aggregate over the radius-join pairs (candidate, point within
 (1 + 2 alpha) r), restricted to points not yet within (3 + 4 alpha) r of a
 chosen center, and several doubling guesses share each job.
 
-Weights are summed through decimals in Spark, so ball weights do not depend
-on summation order and ties are decided the same way on every run.
+Ball weights never depend on summation order: whole weights are summed as
+integers, others through decimals (Spark) or ``math.fsum`` (NumPy), so ties
+are decided the same way on every run.
 """
 
 from __future__ import annotations
@@ -280,8 +282,12 @@ def _grid_floor(points: DataFrame, dim: int) -> float:
     return (span or 0.0) / float(1 << 40)
 
 
+def _wsum(c, whole: bool):
+    return F.sum(c.cast("long")).cast("double") if whole else exact_sum(c)
+
+
 def cover_batch(points: DataFrame, k: int, radii: list[float], alpha: float, dim: int,
-                cell_floor: float) -> list[CoverResult]:
+                cell_floor: float, whole: bool = False) -> list[CoverResult]:
     """Greedy covers at several radii at once, one job per round for all.
 
     Candidates are all points, covered or not. In each round every live
@@ -313,7 +319,7 @@ def cover_batch(points: DataFrame, k: int, radii: list[float], alpha: float, dim
                 cond = F.col("dist") <= F.lit(r1s[j])
                 if vecs[j]:
                     cond = cond & ~covered_by_any("b_vec", vecs[j], r2s[j])
-                sums.append(exact_sum(F.when(cond, F.col("b_weight"))).alias(f"w{j}"))
+                sums.append(_wsum(F.when(cond, F.col("b_weight")), whole).alias(f"w{j}"))
             per = pairs.groupBy("a_id").agg(*sums, F.max(F.when(F.col("own"), F.col("b_vec"))).alias("vec"))
             best = per.agg(*[F.max(F.struct(F.coalesce(F.col(f"w{j}"), F.lit(0.0)).alias("w"),
                                             (-F.col("a_id")).alias("neg"), F.col("vec"))).alias(f"m{j}")
@@ -327,8 +333,8 @@ def cover_batch(points: DataFrame, k: int, radii: list[float], alpha: float, dim
                 vecs[j].append(list(m["vec"]))
                 if len(ids[j]) >= k:
                     live[j] = False
-        uncs = points.agg(*[exact_sum(F.when(~covered_by_any("vec", vecs[j], r2s[j]), F.col("weight"))
-                                      if vecs[j] else F.col("weight")).alias(f"u{j}")
+        uncs = points.agg(*[_wsum(F.when(~covered_by_any("vec", vecs[j], r2s[j]), F.col("weight"))
+                                  if vecs[j] else F.col("weight"), whole).alias(f"u{j}")
                             for j in range(n)]).first()
     finally:
         pairs.unpersist()
@@ -400,6 +406,9 @@ def solve_weighted_kcenter(points: DataFrame, k: int, z: float, alpha: float = 0
         first = points.orderBy("point_id").select("point_id", "vec").first()
         return KCenterResult([first["point_id"]], [list(first["vec"])], 0.0, 0.0, 1, 0.0)
     floor = _grid_floor(points, d)
+    stats = points.agg(F.bool_and(F.col("weight") == F.floor("weight")).alias("whole"),
+                       F.sum("weight").alias("total")).first()
+    whole = bool(stats["whole"]) and (stats["total"] or 0.0) < 2.0 ** 62
     r, g = r0, 1
     while True:
         radii = [r]
@@ -407,7 +416,7 @@ def solve_weighted_kcenter(points: DataFrame, k: int, z: float, alpha: float = 0
             radii.append(radii[-1] * 2)
         if not all(math.isfinite(x) for x in radii):
             raise ArithmeticError("radius overflowed before the cover succeeded")
-        for j, res in enumerate(cover_batch(points, k, radii, alpha, d, floor)):
+        for j, res in enumerate(cover_batch(points, k, radii, alpha, d, floor, whole)):
             if res.uncovered_weight <= z:
                 return KCenterResult(res.center_ids, res.center_vecs, r0, radii[j], g + j,
                                      res.uncovered_weight)
@@ -415,15 +424,35 @@ def solve_weighted_kcenter(points: DataFrame, k: int, z: float, alpha: float = 0
         g += batch
 
 
+# The sequential solver is quadratic in the number of points. Up to this many
+# points (an n x n boolean adjacency of at most 400 MB) it runs in one task;
+# larger tables are solved by the distributed greedy cover.
+SEQUENTIAL_LOCAL_MAX = 20000
+
+
 def weighted_kcenter_outliers(points: DataFrame, k: int, z: float, alpha: float = 0.0,
-                              dim: int | None = None) -> KCenterResult:
-    """Sequential weighted k-center with z outliers over one point table."""
+                              dim: int | None = None, local_max: int = SEQUENTIAL_LOCAL_MAX) -> KCenterResult:
+    """Sequential weighted k-center with z outliers over one point table.
+
+    The point count is checked first: a table of at most ``local_max``
+    points is solved in one task of a grouped map, a larger one by Spark
+    jobs (``solve_weighted_kcenter``). Both give the same centers.
+    """
     _check(k=k, alpha=alpha)
     if z < 0:
         raise ValueError("z must be >= 0")
+    d = dim or infer_dim(points)
     pts = points.select("point_id", "vec", "weight").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return solve_weighted_kcenter(pts, k, z, alpha, dim)
+        n = pts.count()
+        if n <= local_max:
+            keyed = pts.select(F.lit("").alias("_grp"), F.col("point_id").alias("key"), "point_id", "vec", "weight")
+            rows = sorted(keyed.groupBy("_grp").applyInPandas(_local_solver(k, z, alpha, d), SOLVED_SCHEMA)
+                          .collect(), key=lambda r: r["rank"])
+            head = rows[0]
+            return KCenterResult([r["point_id"] for r in rows], [list(r["vec"]) for r in rows],
+                                 head["r_initial"], head["r_final"], head["n_guesses"], head["uncovered_weight"])
+        return solve_weighted_kcenter(pts, k, z, alpha, d)
     finally:
         pts.unpersist()
 
@@ -433,11 +462,17 @@ def _local_solver(k: int, z: float, alpha: float, dim: int):
 
     Works on one coreset, whose size is bounded by L (k + z + 1), in the
     order of its ``key`` (part, then rank). Distances are computed in row
-    blocks, coordinate by coordinate, exactly as the column expressions do;
-    the (1 + 2 alpha) r adjacency is a boolean matrix.
+    blocks, coordinate by coordinate, exactly as the column expressions do,
+    once per solve: each pair keeps the first guess whose (1 + 2 alpha) r
+    holds it, so a guess reads its adjacency off that matrix. Ball weights come from
+    a matrix-vector product; when a few candidates come within rounding of
+    the best with different sums, their balls are summed exactly
+    (``math.fsum``) so the choice does not depend on summation order.
     """
 
     def run(pdf):
+        import math
+
         import numpy as np
         import pandas as pd
 
@@ -448,6 +483,10 @@ def _local_solver(k: int, z: float, alpha: float, dim: int):
         w = pdf["weight"].to_numpy(dtype=np.float64)
         m = len(ids)
         block = 512
+        whole = bool(np.all(w == np.floor(w))) and float(w.sum()) < 2.0 ** 52
+
+        def exact(values):
+            return float(values.sum()) if whole else math.fsum(values.tolist())
 
         def dist_rows(rows, cols):
             diff = rows[:, None, 0] - cols[None, :, 0]
@@ -478,22 +517,42 @@ def _local_solver(k: int, z: float, alpha: float, dim: int):
         else:
             r0 = r0 / 2
             r, g = r0, 1
+            # G[a, b] is the first guess (0-based) whose (1 + 2 alpha) r takes
+            # b into a's ball; r doubles exactly, so the test stays D <= base 2^g.
+            base = (1 + 2 * alpha) * r0
+            G = np.empty((m, m), dtype=np.int16)
+            for s0 in range(0, m, block):
+                D = dist_rows(X[s0:s0 + block], X)
+                with np.errstate(divide="ignore"):
+                    gi = np.ceil(np.log2(np.maximum(D, np.finfo(np.float64).tiny) / base))
+                gi = np.clip(gi, 0, 2000)
+                gi = np.where(D > np.ldexp(base, gi.astype(np.int64)), gi + 1, gi)
+                gi = np.where((gi > 0) & (D <= np.ldexp(base, (gi - 1).astype(np.int64))), gi - 1, gi)
+                G[s0:s0 + block] = np.minimum(gi, 32000).astype(np.int16)
             while True:
-                r1 = (1 + 2 * alpha) * r
                 r2 = (3 + 4 * alpha) * r
-                A = np.zeros((m, m), dtype=bool)
-                for s0 in range(0, m, block):
-                    A[s0:s0 + block] = dist_rows(X[s0:s0 + block], X) <= r1
                 unc = np.ones(m, dtype=bool)
                 picks = []
-                while len(picks) < k and w[unc].sum() > 0:
-                    v = np.where(unc, w, 0.0)
-                    balls = np.concatenate([A[s0:s0 + block].astype(np.float64) @ v
-                                            for s0 in range(0, m, block)])
+                # Ball weights start full and lose the weight of each newly
+                # covered point; A is symmetric, so rows stand for columns.
+                gg = g - 1
+                balls = np.concatenate([(G[s0:s0 + block] <= gg).astype(np.float64) @ w
+                                        for s0 in range(0, m, block)])
+                while len(picks) < k and exact(w[unc]) > 0:
                     c = int(np.argmax(balls))
+                    top = balls[c]
+                    if not whole:
+                        near = np.nonzero(balls >= top - 1e-9 * max(1.0, abs(top)))[0]
+                        if 1 < len(near) <= 256 and np.any(balls[near] != top):
+                            sums = [exact(w[(G[i] <= gg) & unc]) for i in near]
+                            c = int(near[int(np.argmax(sums))])
                     picks.append(c)
-                    unc &= ~(dist_rows(X[c:c + 1], X)[0] <= r2)
-                left = float(w[unc].sum())
+                    gone = np.nonzero(unc & (dist_rows(X[c:c + 1], X)[0] <= r2))[0]
+                    unc[gone] = False
+                    for s0 in range(0, len(gone), block):
+                        rows_ = gone[s0:s0 + block]
+                        balls -= w[rows_] @ (G[rows_] <= gg).astype(np.float64)
+                left = exact(w[unc])
                 if left <= z:
                     break
                 r *= 2

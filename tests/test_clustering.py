@@ -169,3 +169,24 @@ def test_greedy_cover_counts_own_ball(spark):
     df = frame(spark, [(0, 0), (3, 4)])
     out = C.greedy_cover(df, 1, 5.0, 0.0).collect()
     assert out[0].point_id == 0 and out[0].uncovered_weight == 0.0
+
+
+@pytest.mark.parametrize("pts,k,z", [(SET_A, 3, 1), (SET_B, 3, 3)])
+def test_sequential_engines_agree(spark, pts, k, z):
+    df = frame(spark, pts)
+    one_task = C.weighted_kcenter_outliers(df, k, z, 0.0)
+    jobs = C.weighted_kcenter_outliers(df, k, z, 0.0, local_max=0)
+    assert (one_task.center_ids, one_task.r_final, one_task.n_guesses, one_task.uncovered_weight) == \
+        (jobs.center_ids, jobs.r_final, jobs.n_guesses, jobs.uncovered_weight)
+
+
+def test_sequential_engines_agree_on_fractional_weights(spark):
+    pts = random_points(40, 2, 11, dup_every=6, scale=3.0)
+    rnd = random.Random(4)
+    weights = [rnd.choice([1.0, 0.1, 0.2, 0.3, 2.5]) for _ in pts]
+    df = frame(spark, pts, weights)
+    one_task = C.weighted_kcenter_outliers(df, 3, 2.5, 1.0)
+    jobs = C.weighted_kcenter_outliers(df, 3, 2.5, 1.0, local_max=0)
+    assert one_task.center_ids == jobs.center_ids
+    assert one_task.n_guesses == jobs.n_guesses
+    assert one_task.uncovered_weight == pytest.approx(jobs.uncovered_weight, abs=1e-9)
