@@ -349,17 +349,31 @@ def greedy_cover_run(points: DataFrame, k: int, radius: float, alpha: float = 0.
 
 
 def greedy_cover(points: DataFrame, k: int, radius: float, alpha: float = 0.0,
-                 dim: int | None = None) -> DataFrame:
-    """Greedy cover at a fixed radius: rank, point_id, uncovered_weight."""
+                 dim: int | None = None, local_max: int | None = None) -> DataFrame:
+    """Greedy cover at a fixed radius: rank, point_id, uncovered_weight.
+
+    Like the sequential solver, a table of at most ``local_max`` points
+    (default ``SEQUENTIAL_LOCAL_MAX``) is covered in one task, a larger one
+    by Spark jobs.
+    """
     _check(k=k, alpha=alpha)
     if radius < 0 or not math.isfinite(radius):
         raise ValueError("radius must be finite and >= 0")
+    d = dim or infer_dim(points)
+    limit = SEQUENTIAL_LOCAL_MAX if local_max is None else local_max
     pts = points.select("point_id", "vec", "weight").persist()
     try:
-        res = greedy_cover_run(pts, k, radius, alpha, dim)
+        if radius > 0 and pts.count() <= limit:
+            keyed = pts.select(F.lit("").alias("_grp"), F.col("point_id").alias("key"), "point_id", "vec", "weight")
+            got = sorted(keyed.groupBy("_grp").applyInPandas(
+                _local_solver(k, 0.0, alpha, d, fixed_radius=float(radius)), SOLVED_SCHEMA).collect(),
+                key=lambda r: r["rank"])
+            rows = [(r["rank"], r["point_id"], r["uncovered_weight"]) for r in got]
+        else:
+            res = greedy_cover_run(pts, k, radius, alpha, d)
+            rows = [(i + 1, cid, res.uncovered_weight) for i, cid in enumerate(res.center_ids)]
     finally:
         pts.unpersist()
-    rows = [(i + 1, cid, res.uncovered_weight) for i, cid in enumerate(res.center_ids)]
     return points.sparkSession.createDataFrame(rows, "rank int, point_id bigint, uncovered_weight double")
 
 
@@ -425,7 +439,7 @@ def solve_weighted_kcenter(points: DataFrame, k: int, z: float, alpha: float = 0
 
 
 # The sequential solver is quadratic in the number of points. Up to this many
-# points (an n x n boolean adjacency of at most 400 MB) it runs in one task;
+# points (an n x n matrix of one-byte guess levels, 400 MB) it runs in one task;
 # larger tables are solved by the distributed greedy cover.
 SEQUENTIAL_LOCAL_MAX = 20000
 
@@ -457,7 +471,7 @@ def weighted_kcenter_outliers(points: DataFrame, k: int, z: float, alpha: float
         pts.unpersist()
 
 
-def _local_solver(k: int, z: float, alpha: float, dim: int):
+def _local_solver(k: int, z: float, alpha: float, dim: int, fixed_radius: float | None = None):
     """Round two in one task: the NumPy greedy cover under a doubling radius.
 
     Works on one coreset, whose size is bounded by L (k + z + 1), in the
@@ -508,10 +522,13 @@ def _local_solver(k: int, z: float, alpha: float, dim: int):
             return best
 
         first = int(k + z + 1)
-        r0 = least_positive(X[:first])
-        if r0 is None:
-            _, idx = np.unique(X, axis=0, return_index=True)
-            r0 = least_positive(X[np.sort(idx)[:first]])
+        if fixed_radius is not None:
+            r0 = 2 * fixed_radius
+        else:
+            r0 = least_positive(X[:first])
+            if r0 is None:
+                _, idx = np.unique(X, axis=0, return_index=True)
+                r0 = least_positive(X[np.sort(idx)[:first]])
         if r0 is None:
             rows = [(grp, 1, int(ids[0]), X[0].tolist(), 0.0, 0.0, 1, 0.0)]
         else:
@@ -520,7 +537,7 @@ def _local_solver(k: int, z: float, alpha: float, dim: int):
             # G[a, b] is the first guess (0-based) whose (1 + 2 alpha) r takes
             # b into a's ball; r doubles exactly, so the test stays D <= base 2^g.
             base = (1 + 2 * alpha) * r0
-            G = np.empty((m, m), dtype=np.int16)
+            G = np.empty((m, m), dtype=np.int8)
             for s0 in range(0, m, block):
                 D = dist_rows(X[s0:s0 + block], X)
                 with np.errstate(divide="ignore"):
@@ -528,7 +545,9 @@ def _local_solver(k: int, z: float, alpha: float, dim: int):
                 gi = np.clip(gi, 0, 2000)
                 gi = np.where(D > np.ldexp(base, gi.astype(np.int64)), gi + 1, gi)
                 gi = np.where((gi > 0) & (D <= np.ldexp(base, (gi - 1).astype(np.int64))), gi - 1, gi)
-                G[s0:s0 + block] = np.minimum(gi, 32000).astype(np.int16)
+                if gi.max() > 126 and G.dtype == np.int8:
+                    G = G.astype(np.int16)
+                G[s0:s0 + block] = np.minimum(gi, 32000).astype(G.dtype)
             while True:
                 r2 = (3 + 4 * alpha) * r
                 unc = np.ones(m, dtype=bool)
@@ -553,7 +572,7 @@ def _local_solver(k: int, z: float, alpha: float, dim: int):
                         rows_ = gone[s0:s0 + block]
                         balls -= w[rows_] @ (G[rows_] <= gg).astype(np.float64)
                 left = exact(w[unc])
-                if left <= z:
+                if left <= z or fixed_radius is not None:
                     break
                 r *= 2
                 g += 1

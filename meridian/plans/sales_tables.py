@@ -144,10 +144,13 @@ def merge_days(tx: DataFrame, table: str, days: list | None = None) -> DataFrame
             first_seen = first_seen.join(
                 other, (F.col("product_id") == F.col("_p")) & (F.col("customer_id") == F.col("_c"))
                 & (F.col("_d") < F.col("day")), "left_anti")
-        first_seen = first_seen.checkpoint(eager=True)
+        # Range-partitioning by (day, product) before the write keeps each
+        # day's rows in few tasks, so a day gets few files however many days
+        # a run merges, while a large day still spreads over several tasks.
+        first_seen = first_seen.repartitionByRange("day", "product_id").checkpoint(eager=True)
         (first_seen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(pairs_path))
-        seen = kept.select("product_id", "day").distinct()
+        seen = kept.select("product_id", "day").distinct().repartitionByRange("day", "product_id")
         (seen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(seen_path))
     pairs_all = read_if_exists(spark, pairs_path)

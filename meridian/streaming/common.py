@@ -72,6 +72,6 @@ def upsert_partitions(batch: DataFrame, table: str, keys: list[str], bucket_col:
         current = existing.where(F.col(bucket_col).isin(touched))
         kept = current.join(batch.select(*keys), keys, "left_anti")
         merged = kept.unionByName(batch.select(*current.columns))
-    merged = merged.checkpoint(eager=True)
+    merged = merged.repartitionByRange(bucket_col, *keys).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(bucket_col).parquet(table))

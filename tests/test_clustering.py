@@ -190,3 +190,12 @@ def test_sequential_engines_agree_on_fractional_weights(spark):
     assert one_task.center_ids == jobs.center_ids
     assert one_task.n_guesses == jobs.n_guesses
     assert one_task.uncovered_weight == pytest.approx(jobs.uncovered_weight, abs=1e-9)
+
+
+def test_greedy_cover_engines_agree(spark):
+    pts = random_points(50, 3, 21, dup_every=4, scale=3.0)
+    rnd = random.Random(8)
+    df = frame(spark, pts, [rnd.choice([1.0, 2.0, 0.5]) for _ in pts])
+    a = C.greedy_cover(df, 4, 0.7, 1.0).collect()
+    b = C.greedy_cover(df, 4, 0.7, 1.0, local_max=0).collect()
+    assert [(r.rank, r.point_id, r.uncovered_weight) for r in a] == [(r.rank, r.point_id, r.uncovered_weight) for r in b]

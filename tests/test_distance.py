@@ -74,3 +74,13 @@ def test_global_rank_matches_sort(spark):
     got = global_rank(df, [F.col("w").asc()], partitions=5).orderBy("rank").collect()
     assert [r.w for r in got] == sorted(words, key=lambda s: s.encode())
     assert [r.rank for r in got] == list(range(1, len(words) + 1))
+
+
+def test_assign_nearest_does_not_shuffle(spark, sf001):
+    from meridian.sources.points import pickup_points
+    from meridian.sources.tables import read_pickups
+    pts = pickup_points(read_pickups(spark, sf001))
+    plan = D.assign_nearest(pts, [(44.5, 11.3), (44.6, 11.4)])._jdf.queryExecution().executedPlan().toString()
+    # The only exchange is the one that folds re-sent rows into one point.
+    assert plan.count("Exchange") == 1
+    assert "Join" not in plan

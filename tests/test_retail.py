@@ -118,3 +118,9 @@ def test_purchases_scan_prunes_columns(spark, sf001):
         ._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(quantity), IsNotNull(country), GreaterThan(quantity,0)" in plan
     assert "ReadSchema: struct<product_id:string,quantity:bigint,customer_id:string,country:string>" in plan
+
+
+def test_top_products_plan_is_take_ordered(spark, sf001):
+    from meridian.plans.retail_jobs import top_products_job
+    plan = top_products_job(spark, sf001, "all", 10)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
