@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meridian.functions.ranking import global_rank, small_rank
+from meridian.functions.time import utc_month, utc_timestamp
 
 ALL = "all"
 
@@ -171,21 +172,26 @@ def customer_breadth(tx: DataFrame) -> DataFrame:
 def popularity_by_month(tx: DataFrame) -> DataFrame:
     """Distinct customers per (calendar month of invoice_ts, product)."""
     kept = filter_sales(tx, ALL)
-    return (kept.select(F.trunc(F.to_date("invoice_ts"), "month").alias("month"), "product_id",
+    return (kept.select(utc_month("invoice_ts").alias("month"), "product_id",
                         F.coalesce(F.col("customer_id"), F.lit("")).alias("customer_id"))
             .groupBy("month", "product_id")
             .agg(F.count_distinct("customer_id").alias("popularity")))
 
 
 def popularity_change(tx: DataFrame, period_a: tuple, period_b: tuple) -> DataFrame:
-    """Distinct customers per product in two half-open periods of invoice_ts.
+    """Distinct customers per product in two half-open periods of invoice_ts
+    (bounds read as UTC).
 
     Rows are tagged with their period and deduplicated on (product, period,
     customer) once, instead of two conditional distinct counts, which Spark
     would run by duplicating every row.
     """
     def ts(x):
-        return F.lit(x if isinstance(x, dt.datetime) else dt.datetime.fromisoformat(str(x))).cast("timestamp")
+        if isinstance(x, dt.datetime):
+            if x.tzinfo is not None:
+                x = x.astimezone(dt.timezone.utc).replace(tzinfo=None)
+            return utc_timestamp(x.strftime("%Y-%m-%d %H:%M:%S"))
+        return utc_timestamp(str(x))
 
     a0, a1 = map(ts, period_a)
     b0, b1 = map(ts, period_b)

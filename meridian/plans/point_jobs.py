@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meridian.functions.time import utc_hour
 from meridian.functions.vectors import DEFAULT_CENTERS, SET_DIMENSIONS, valid_weighted_point
 from meridian.operators import clustering as C
 from meridian.operators import distance as D
@@ -192,7 +193,7 @@ def pickup_hotspots_by_hour_job(spark: SparkSession, base: str, k: int = 5, z: i
     """Hot spots of every hour of the day, all hours solved in the same jobs."""
     pk = read_pickups(spark, base)
     pts = pickup_points(pk)
-    hours = pk.groupBy("point_id").agg(F.hour(F.first("pickup_ts")).alias("hour"))
+    hours = pk.groupBy("point_id").agg(utc_hour(F.first("pickup_ts")).alias("hour"))
     hp = pts.join(hours, "point_id")
     solved = C.grouped_kcenter_outliers(hp, k, z, parts, alpha, group="hour", dim=2)
     out = solved.select(F.col("_grp").cast("int").alias("hour"), "rank", "point_id",

@@ -8,6 +8,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meridian.functions.time import utc_date
 from meridian.operators import retail as R
 from meridian.plans.output import write_table
 from meridian.session import checkpoint_root, warehouse_path
@@ -130,7 +131,7 @@ def merge_days(tx: DataFrame, table: str, days: list | None = None) -> DataFrame
     pairs_path, seen_path, out_path = f"{table}/pairs", f"{table}/seen", f"{table}/products"
     kept = R.filter_sales(tx, R.ALL).select(
         "product_id", F.coalesce(F.col("customer_id"), F.lit("")).alias("customer_id"),
-        F.to_date("received_ts").alias("day"))
+        utc_date("received_ts").alias("day"))
     if days is not None:
         kept = kept.where(F.col("day").isin(list(days)))
     pairs_now = read_if_exists(spark, pairs_path)

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meridian.functions.parsing import INVOICE_TIME_FORMAT, sales_line_reason, split_fields
+from meridian.functions.parsing import sales_line_reason, split_fields
+from meridian.functions.time import parse_utc_minutes
 
 
 def classify_sales_lines(lines: DataFrame, full: bool = False) -> DataFrame:
@@ -51,7 +52,7 @@ def typed_sales_lines(lines: DataFrame) -> DataFrame:
         "file_name", "line_no",
         f[0].alias("invoice_no"), f[1].alias("product_id"), nullable(f[2]).alias("description"),
         f[3].cast("long").alias("quantity"),
-        F.to_timestamp(f[4], INVOICE_TIME_FORMAT).alias("invoice_ts"),
+        parse_utc_minutes(f[4]).alias("invoice_ts"),
         f[5].cast("double").alias("unit_price"),
         nullable(f[6]).alias("customer_id"), f[7].alias("country"))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meridian.functions.time import utc_date
 from meridian.session import checkpoint_root
 from meridian.sources.tables import PURCHASES_SCHEMA, table_path
 from meridian.streaming.common import locations, read_stream, upsert_partitions
@@ -105,7 +106,7 @@ def streaming_windowed_popularity(spark: SparkSession, source: str, checkpoint:
              .groupBy("w", "product_id").agg(F.count(F.lit(1)).alias("popularity")))
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.select(F.to_date(F.col("w.start")).alias("day"), "product_id", "popularity")
+        rows = batch.select(utc_date(F.col("w.start")).alias("day"), "product_id", "popularity")
         upsert_partitions(rows, table, ["day", "product_id"], "day")
 
     q = (daily.writeStream.outputMode("update").foreachBatch(write)
