@@ -492,6 +492,7 @@ def _local_solver(k: int, z: float, alpha: float, dim: int, fixed_radius: float
 
         pdf = pdf.sort_values("key", kind="stable").reset_index(drop=True)
         grp = str(pdf["_grp"].iloc[0])
+        k_, z_ = (int(pdf["_k"].iloc[0]), float(pdf["_z"].iloc[0])) if "_k" in pdf else (k, z)
         ids = pdf["point_id"].to_numpy()
         X = np.array(pdf["vec"].tolist(), dtype=np.float64).reshape(len(pdf), dim)
         w = pdf["weight"].to_numpy(dtype=np.float64)
@@ -521,7 +522,7 @@ def _local_solver(k: int, z: float, alpha: float, dim: int, fixed_radius: float
                     best = v if best is None else min(best, v)
             return best
 
-        first = int(k + z + 1)
+        first = int(k_ + z_ + 1)
         if fixed_radius is not None:
             r0 = 2 * fixed_radius
         else:
@@ -557,7 +558,7 @@ def _local_solver(k: int, z: float, alpha: float, dim: int, fixed_radius: float
                 gg = g - 1
                 balls = np.concatenate([(G[s0:s0 + block] <= gg).astype(np.float64) @ w
                                         for s0 in range(0, m, block)])
-                while len(picks) < k and exact(w[unc]) > 0:
+                while len(picks) < k_ and exact(w[unc]) > 0:
                     c = int(np.argmax(balls))
                     top = balls[c]
                     if not whole:
@@ -572,13 +573,16 @@ def _local_solver(k: int, z: float, alpha: float, dim: int, fixed_radius: float
                         rows_ = gone[s0:s0 + block]
                         balls -= w[rows_] @ (G[rows_] <= gg).astype(np.float64)
                 left = exact(w[unc])
-                if left <= z or fixed_radius is not None:
+                if left <= z_ or fixed_radius is not None:
                     break
                 r *= 2
                 g += 1
             rows = [(grp, i + 1, int(ids[c]), X[c].tolist(), r0, r, g, left) for i, c in enumerate(picks)]
-        return pd.DataFrame(rows, columns=["_grp", "rank", "point_id", "vec", "r_initial", "r_final",
-                                           "n_guesses", "uncovered_weight"])
+        out = pd.DataFrame(rows, columns=["_grp", "rank", "point_id", "vec", "r_initial", "r_final",
+                                          "n_guesses", "uncovered_weight"])
+        if "_k" in pdf:
+            out["k"], out["z"] = k_, int(z_)
+        return out
 
     return run
 
@@ -633,16 +637,27 @@ def grouped_kcenter_outliers(points: DataFrame, k: int, z: int, parts: int, alph
     tr = None
     try:
         tr = traverse(parted, sizes[-1], sizes, d, seed, method=method).persist(StorageLevel.MEMORY_AND_DISK)
-        outs = []
+        biggest = parts * max(kk + zz + 1 for kk, zz in settings)
+        tagged = None
         for kk, zz in settings:
-            cs = tr.where(F.col("snap") == kk + zz + 1)
-            solved = solve_coresets(cs, kk, zz, alpha, d, parts * (kk + zz + 1))
-            n_rows = cs.groupBy("_grp").agg(F.count(F.lit(1)).alias("coreset_rows"))
-            outs.append(solved.join(n_rows, "_grp").withColumn("k", F.lit(kk)).withColumn("z", F.lit(zz)))
-        result = outs[0]
-        for o in outs[1:]:
-            result = result.unionByName(o)
-        result = result.persist()
+            cs = tr.where(F.col("snap") == kk + zz + 1).withColumn("_k", F.lit(kk)).withColumn("_z", F.lit(zz))
+            tagged = cs if tagged is None else tagged.unionByName(cs)
+        n_rows = tagged.groupBy("_grp", F.col("_k").alias("k"), F.col("_z").alias("z")) \
+            .agg(F.count(F.lit(1)).alias("coreset_rows"))
+        if biggest <= LOCAL_SOLVE_MAX:
+            # Every (setting, problem) is one group of a single grouped map.
+            keyed = tagged.select("_grp", "_k", "_z", (F.col("part").cast("long") * F.lit(1 << 31)
+                                                        + F.col("rank")).alias("key"), "point_id", "vec", "weight")
+            solved = keyed.groupBy("_k", "_z", "_grp").applyInPandas(
+                _local_solver(k, z, alpha, d), SOLVED_SCHEMA + ", k int, z int")
+        else:
+            solved = None
+            for kk, zz in settings:
+                cs = tr.where(F.col("snap") == kk + zz + 1)
+                one = (solve_coresets(cs, kk, zz, alpha, d, parts * (kk + zz + 1))
+                       .withColumn("k", F.lit(kk)).withColumn("z", F.lit(zz)))
+                solved = one if solved is None else solved.unionByName(one)
+        result = solved.join(n_rows, ["_grp", "k", "z"]).persist()
         result.count()
     finally:
         parted.unpersist()

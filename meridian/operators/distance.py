@@ -100,6 +100,29 @@ def kcenter_objective(points: DataFrame, centers, z: int) -> DataFrame:
     return top.agg(F.when(F.count(F.lit(1)) == z + 1, F.min("dist")).otherwise(F.lit(0.0)).alias("objective"))
 
 
+def kcenter_objectives(points: DataFrame, center_sets: dict, zs: dict) -> dict:
+    """``kcenter_objective`` for several center sets in one job.
+
+    Each set keeps its own z+1 largest distances (a top-k per partition and
+    a merge); the per-set branches are unioned so they run as one job.
+    """
+    keys = list(center_sets)
+    branches = []
+    for i, key in enumerate(keys):
+        near = nearest_center("vec", center_list(center_sets[key]))
+        branches.append(points.select(F.lit(i).alias("s"), F.sqrt(near["d2"]).alias("dist"))
+                        .orderBy(F.col("dist").desc()).limit(int(zs[key]) + 1))
+    top = branches[0]
+    for b in branches[1:]:
+        top = top.unionByName(b)
+    got = {r["s"]: r for r in top.groupBy("s").agg(F.count(F.lit(1)).alias("n"), F.min("dist").alias("m")).collect()}
+    out = {}
+    for i, key in enumerate(keys):
+        r = got.get(i)
+        out[key] = r["m"] if r is not None and r["n"] == int(zs[key]) + 1 else 0.0
+    return out
+
+
 # ---------------------------------------------------------------- distance joins
 
 

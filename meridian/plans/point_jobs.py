@@ -149,11 +149,12 @@ def cluster_radii_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _objectives(pts: DataFrame, solved_rows: list, key: str, z_of) -> dict:
-    out = {}
+    """Objective of every setting's centers over all points, in one scan."""
+    sets = {}
     for kv in sorted({r[key] for r in solved_rows}):
         rows = sorted([r for r in solved_rows if r[key] == kv], key=lambda r: r["rank"])
-        out[kv] = D.kcenter_objective(pts, [list(r["vec"]) for r in rows], z_of(kv)).first()["objective"]
-    return out
+        sets[kv] = [list(r["vec"]) for r in rows]
+    return D.kcenter_objectives(pts, sets, {kv: z_of(kv) for kv in sets})
 
 
 def kcenter_k_sweep_job(spark: SparkSession, base: str, max_k: int = 16, z: int = 100, parts: int = 8,

@@ -84,3 +84,13 @@ def test_assign_nearest_does_not_shuffle(spark, sf001):
     # The only exchange is the one that folds re-sent rows into one point.
     assert plan.count("Exchange") == 1
     assert "Join" not in plan
+
+
+def test_objectives_in_one_scan_match_single(spark):
+    pts = random_points(90, 2, 13, dup_every=5)
+    df = frame(spark, pts)
+    sets = {"a": [(0, 0)], "b": [(1, 1), (-3, 2)], "c": [(5, 5), (0, 0), (-5, -5)]}
+    zs = {"a": 0, "b": 7, "c": 200}
+    got = D.kcenter_objectives(df, sets, zs)
+    for key, cs in sets.items():
+        assert got[key] == D.kcenter_objective(df, cs, zs[key]).first()[0]
