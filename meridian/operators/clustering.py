@@ -47,6 +47,8 @@ from meridian.operators.distance import exact_sum, infer_dim, initial_radius_val
 from meridian.session import checkpoint_root
 
 MAX_GROUP_ROWS = 2_000_000
+# Pass as ``dim`` when problems differ in dimension: each group reads its own.
+PER_GROUP = 0
 CHECKPOINT_EVERY = 10
 # Coresets up to this many rows are solved in one task; larger ones by Spark jobs.
 LOCAL_SOLVE_MAX = 12000
@@ -106,7 +108,8 @@ def _kernel(size: int, snaps: list[int], dim: int):
         pdf = pdf.sort_values("point_id", kind="stable").reset_index(drop=True)
         grp, part = str(pdf["_grp"].iloc[0]), int(pdf["part"].iloc[0])
         ids = pdf["point_id"].to_numpy()
-        X = np.array(pdf["vec"].tolist(), dtype=np.float64).reshape(len(pdf), dim)
+        dim_ = dim or len(pdf["vec"].iloc[0])
+        X = np.array(pdf["vec"].tolist(), dtype=np.float64).reshape(len(pdf), dim_)
         w = pdf["weight"].to_numpy(dtype=np.float64)
         cur = int(np.argmin(pdf["_start"].to_numpy()))
         best = np.full(len(ids), np.inf)
@@ -119,7 +122,7 @@ def _kernel(size: int, snaps: list[int], dim: int):
             c = X[cur]
             diff = X[:, 0] - c[0]
             d2 = diff * diff
-            for j in range(1, dim):
+            for j in range(1, dim_):
                 diff = X[:, j] - c[j]
                 d2 = d2 + diff * diff
             imp = d2 < best
@@ -224,7 +227,7 @@ def traverse(parted: DataFrame, size: int, snapshots=None, dim: int | None = Non
     snaps = sorted(set(snapshots or [size]))
     if snaps[-1] > size:
         raise ValueError("a snapshot cannot exceed the traversal size")
-    d = dim or infer_dim(parted)
+    d = infer_dim(parted) if dim is None else dim
     if method == "auto":
         sizes = parted.groupBy("_grp", "part").count()
         stats = (sizes.groupBy("_grp").agg(F.count(F.lit(1)).alias("parts"), F.max("count").alias("big"))
@@ -235,6 +238,8 @@ def traverse(parted: DataFrame, size: int, snapshots=None, dim: int | None = Non
     if method == "grouped":
         return _traverse_grouped(parted, size, snaps, d, seed)
     if method == "rounds":
+        if d == PER_GROUP:
+            raise ValueError("problems of different dimensions need the grouped traversal")
         return _traverse_rounds(parted, size, snaps, d, seed)
     raise ValueError(f"unknown method {method!r}")
 
@@ -494,7 +499,8 @@ def _local_solver(k: int, z: float, alpha: float, dim: int, fixed_radius: float
         grp = str(pdf["_grp"].iloc[0])
         k_, z_ = (int(pdf["_k"].iloc[0]), float(pdf["_z"].iloc[0])) if "_k" in pdf else (k, z)
         ids = pdf["point_id"].to_numpy()
-        X = np.array(pdf["vec"].tolist(), dtype=np.float64).reshape(len(pdf), dim)
+        dim_ = dim or len(pdf["vec"].iloc[0])
+        X = np.array(pdf["vec"].tolist(), dtype=np.float64).reshape(len(pdf), dim_)
         w = pdf["weight"].to_numpy(dtype=np.float64)
         m = len(ids)
         block = 512
@@ -506,7 +512,7 @@ def _local_solver(k: int, z: float, alpha: float, dim: int, fixed_radius: float
         def dist_rows(rows, cols):
             diff = rows[:, None, 0] - cols[None, :, 0]
             acc = diff * diff
-            for j in range(1, dim):
+            for j in range(1, dim_):
                 diff = rows[:, None, j] - cols[None, :, j]
                 acc = acc + diff * diff
             return np.sqrt(acc)
@@ -631,7 +637,7 @@ def grouped_kcenter_outliers(points: DataFrame, k: int, z: int, parts: int, alph
     settings = [(kk, z) for kk in ks] if ks else [(k, zz) for zz in zs] if zs else [(k, z)]
     for kk, zz in settings:
         _check(k=kk, z=zz, parts=parts, alpha=alpha)
-    d = dim or infer_dim(points)
+    d = infer_dim(points) if dim is None else dim
     sizes = sorted({kk + zz + 1 for kk, zz in settings})
     parted = prepare(points, parts, group).persist(StorageLevel.MEMORY_AND_DISK)
     tr = None

@@ -119,7 +119,8 @@ def pickup_hotspots_job(spark: SparkSession, base: str, table: str = "pickup_hot
 
 def pickup_outliers_job(spark: SparkSession, base: str, table: str = "pickup_outliers") -> DataFrame:
     pts, res = hotspots(spark, base)
-    far = D.farthest_points(pts, res.center_vecs, HOTSPOT_Z)
+    # At most z rows, so the list is broadcast to the points, not the reverse.
+    far = F.broadcast(D.farthest_points(pts, res.center_vecs, HOTSPOT_Z))
     out = far.join(pts.select("point_id", F.col("vec")[0].alias("lat"), F.col("vec")[1].alias("lon")), "point_id") \
         .select("rank", "point_id", "lat", "lon", "dist")
     stored = write_table(out, table)
@@ -192,10 +193,8 @@ def kcenter_z_sweep_job(spark: SparkSession, base: str, k: int = 14, parts: int
 def pickup_hotspots_by_hour_job(spark: SparkSession, base: str, k: int = 5, z: int = 20, parts: int = 4,
                                 alpha: float = 2.0) -> DataFrame:
     """Hot spots of every hour of the day, all hours solved in the same jobs."""
-    pk = read_pickups(spark, base)
-    pts = pickup_points(pk)
-    hours = pk.groupBy("point_id").agg(utc_hour(F.first("pickup_ts")).alias("hour"))
-    hp = pts.join(hours, "point_id")
+    # The hour rides along the aggregation that folds re-sent copies.
+    hp = pickup_points(read_pickups(spark, base), extra={"hour": utc_hour(F.first("pickup_ts"))})
     solved = C.grouped_kcenter_outliers(hp, k, z, parts, alpha, group="hour", dim=2)
     out = solved.select(F.col("_grp").cast("int").alias("hour"), "rank", "point_id",
                         F.col("vec")[0].alias("lat"), F.col("vec")[1].alias("lon"))
@@ -307,21 +306,14 @@ def weighted_kcenter_outliers_job(spark: SparkSession, base: str, set_name: str
 
 def grouped_kcenter_job(spark: SparkSession, base: str, k: int = 5, z: int = 6, parts: int = 4,
                         alpha: float = 2.0) -> DataFrame:
-    """Two-round k-center with outliers for every point set, in shared jobs.
+    """Two-round k-center with outliers for every point set in one grouped run.
 
-    Sets differ in dimension, so each dimension is one grouped run."""
+    Sets differ in dimension; each group of the traversal and of round two
+    reads its own dimension from its vectors."""
     wp = read_weighted_points(spark, base).where(valid_weighted_point())
-    outs = []
-    for name, d in SET_DIMENSIONS.items():
-        one = wp.where(F.col("set_name") == name).select("point_id", "vec", "weight", "set_name")
-        if one.limit(1).count() == 0:
-            continue
-        solved = C.grouped_kcenter_outliers(one, k, z, parts, alpha, group="set_name", dim=d)
-        outs.append(solved.select(F.col("_grp").alias("set_name"), "rank", "point_id", "r_final"))
-    result = outs[0]
-    for o in outs[1:]:
-        result = result.unionByName(o)
-    return result
+    one = wp.select("point_id", "vec", "weight", "set_name")
+    solved = C.grouped_kcenter_outliers(one, k, z, parts, alpha, group="set_name", dim=C.PER_GROUP)
+    return solved.select(F.col("_grp").alias("set_name"), "rank", "point_id", "r_final")
 
 
 def _clustering_summary(spark, pts: DataFrame, dim: int, k: int, z: int, parts):

@@ -14,15 +14,18 @@ from meridian.functions.ranking import global_rank
 from meridian.functions.vectors import SET_DIMENSIONS, is_finite, valid_weighted_point
 
 
-def pickup_points(pickups: DataFrame) -> DataFrame:
+def pickup_points(pickups: DataFrame, extra: dict | None = None) -> DataFrame:
     """Pickups with finite lat and lon as points ``[lat, lon]`` of weight 1.
 
     Rows repeating a point_id are re-sent copies of one point, so one row
     per point_id is kept; the copies are equal, so any of them will do.
+    ``extra`` adds aggregate columns computed in the same aggregation.
     """
     ok = pickups.where(is_finite(F.col("lat")) & is_finite(F.col("lon")))
-    one = ok.groupBy("point_id").agg(F.first("lat").alias("lat"), F.first("lon").alias("lon"))
-    return one.select("point_id", F.array("lat", "lon").alias("vec"), F.lit(1.0).alias("weight"))
+    more = [c.alias(name) for name, c in (extra or {}).items()]
+    one = ok.groupBy("point_id").agg(F.first("lat").alias("lat"), F.first("lon").alias("lon"), *more)
+    return one.select("point_id", F.array("lat", "lon").alias("vec"), F.lit(1.0).alias("weight"),
+                      *[F.col(name) for name in (extra or {})])
 
 
 def weighted_set(points: DataFrame, set_name: str) -> DataFrame:

@@ -199,3 +199,32 @@ def test_greedy_cover_engines_agree(spark):
     a = C.greedy_cover(df, 4, 0.7, 1.0).collect()
     b = C.greedy_cover(df, 4, 0.7, 1.0, local_max=0).collect()
     assert [(r.rank, r.point_id, r.uncovered_weight) for r in a] == [(r.rank, r.point_id, r.uncovered_weight) for r in b]
+
+
+def test_grouped_sets_equal_separate_solves(spark, sf001):
+    from meridian.plans.point_jobs import grouped_kcenter_job
+    from meridian.sources.points import weighted_set
+    from meridian.sources.tables import read_weighted_points
+    from meridian.functions.vectors import SET_DIMENSIONS
+    got = {}
+    for r in grouped_kcenter_job(spark, sf001).collect():
+        got.setdefault(r.set_name, []).append((r.rank, r.point_id, r.r_final))
+    wp = read_weighted_points(spark, sf001)
+    for name, d in SET_DIMENSIONS.items():
+        res = C.kcenter_outliers(weighted_set(wp, name), 5, 6, 4, 2.0, dim=d)
+        want = [(i + 1, c, res.r_final) for i, c in enumerate(res.center_ids)]
+        assert sorted(got[name]) == want, name
+
+
+def test_hours_equal_separate_solves(spark, sf001):
+    from meridian.plans.point_jobs import pickup_hotspots_by_hour_job
+    from meridian.functions.time import utc_hour
+    from meridian.sources.points import pickup_points
+    from meridian.sources.tables import read_pickups
+    got = {}
+    for r in pickup_hotspots_by_hour_job(spark, sf001).collect():
+        got.setdefault(r.hour, []).append((r.rank, r.point_id))
+    pts = pickup_points(read_pickups(spark, sf001), extra={"hour": utc_hour(F.first("pickup_ts"))})
+    for hour in (0, 7, 13):
+        res = C.kcenter_outliers(pts.where(F.col("hour") == hour), 5, 20, 4, 2.0, dim=2)
+        assert sorted(got[hour]) == [(i + 1, c) for i, c in enumerate(res.center_ids)], hour

@@ -1,4 +1,7 @@
-"""Every job with reference SQL returns the same rows as DuckDB running it."""
+"""Every job with reference SQL returns the same rows as DuckDB running it,
+on the regular tables and on a copy with nulls, repeated rows and keys."""
+
+import os
 
 import pytest
 
@@ -67,10 +70,12 @@ def test_every_sql_has_a_job():
     assert set(SQL) <= set(JOBS)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_sql(spark, sf001, name):
-    got_df = JOBS[name](spark, sf001)
-    want_df = duck(SQL[name], sf001)
+def test_job_matches_sql(spark, data_root, folder, name):
+    base = os.path.join(data_root, folder)
+    got_df = JOBS[name](spark, base)
+    want_df = duck(SQL[name], base)
     cols = list(got_df.columns)
     assert sorted(cols) == sorted(want_df.columns)
     assert_same_rows(spark_rows(got_df, cols), rows_of(want_df, cols), ordered=name in ORDERED)
