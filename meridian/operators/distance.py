@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meridian.functions.ranking import small_rank
-from meridian.functions.vectors import covered_by_any, nearest_center, sq_dist_cols, sq_dist_to
+from meridian.functions.vectors import nearest_center, sq_dist_cols, sq_dist_to
 
 # Centers are compiled into expressions; past this many a plan would be unwieldy.
 MAX_CENTERS = 20000

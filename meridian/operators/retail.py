@@ -236,3 +236,19 @@ def popularity_consistency_check(tx: DataFrame, buckets: int = 16) -> DataFrame:
     return (by_distinct.join(by_pairs, "product_id", "full_outer")
             .join(by_buckets, "product_id", "full_outer")
             .select("product_id", "by_distinct", "by_pairs", "by_buckets"))
+
+
+def popularity_by_region(tx: DataFrame, countries: DataFrame, unknown: str = "Unknown") -> DataFrame:
+    """Distinct customers per (region, product) over kept rows of every country.
+
+    Regions come from the country list; spellings missing from it count
+    under ``unknown``. The list is a small reference table, so Spark
+    broadcasts it when its size estimate is under the broadcast threshold.
+    """
+    kept = filter_sales(tx, ALL).select(
+        "country", "product_id", F.coalesce(F.col("customer_id"), F.lit("")).alias("customer_id"))
+    regions = countries.select("country", "region").dropDuplicates(["country"])
+    tagged = kept.join(regions, "country", "left").withColumn(
+        "region", F.coalesce(F.col("region"), F.lit(unknown)))
+    return (tagged.groupBy("region", "product_id")
+            .agg(F.count_distinct("customer_id").alias("popularity")))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions.time import utc_hour
-from meridian.functions.vectors import DEFAULT_CENTERS, SET_DIMENSIONS, valid_weighted_point
+from meridian.functions.vectors import DEFAULT_CENTERS, SET_DIMENSIONS, nearest_center, valid_weighted_point
 from meridian.operators import clustering as C
 from meridian.operators import distance as D
 from meridian.plans.output import write_table
@@ -455,3 +455,36 @@ def ingest_point_files_job(spark: SparkSession, base: str, table: str = "points"
     parsed.unpersist()
     return stored.select("set_name", "file_name", "line_no", "id", "vec")
 
+
+
+def hotspot_drift(points: DataFrame, split, k: int = HOTSPOT_K, z: int = HOTSPOT_Z, parts: int = HOTSPOT_L,
+                  alpha: float = HOTSPOT_ALPHA) -> DataFrame:
+    """Hot spots before and after ``split`` (a timestamp column value) and how
+    far each later hot spot lies from the nearest earlier one.
+
+    Both periods are solved by two-round k-center with outliers in the same
+    grouped run (the period is the group); the earlier centers, at most k,
+    become literals of the distance expression for the later ones.
+    """
+    spark = points.sparkSession
+    tagged = points.withColumn("period", F.when(F.col("pickup_ts") < split, F.lit("before")).otherwise(F.lit("after")))
+    solved = C.grouped_kcenter_outliers(tagged, k, z, parts, alpha, group="period", dim=2)
+    rows = solved.select("_grp", "rank", "point_id", "vec").collect()
+    solved.unpersist()
+    before = sorted([r for r in rows if r["_grp"] == "before"], key=lambda r: r["rank"])
+    after = spark.createDataFrame(
+        [(r["rank"], r["point_id"], list(r["vec"])) for r in rows if r["_grp"] == "after"],
+        "rank int, point_id bigint, vec array<double>")
+    if not before:
+        return after.select("rank", "point_id", F.col("vec")[0].alias("lat"), F.col("vec")[1].alias("lon"),
+                            F.lit(None).cast("int").alias("earlier_rank"), F.lit(None).cast("double").alias("drift"))
+    near = nearest_center("vec", [list(r["vec"]) for r in before])
+    return after.select("rank", "point_id", F.col("vec")[0].alias("lat"), F.col("vec")[1].alias("lon"),
+                        near["rank"].cast("int").alias("earlier_rank"), F.sqrt(near["d2"]).alias("drift"))
+
+
+def hotspot_drift_job(spark: SparkSession, base: str, split: str = "2025-07-01") -> DataFrame:
+    """Hot spots of the second half of the pickups against those of the first half."""
+    from meridian.functions.time import utc_timestamp
+    pts = pickup_points(read_pickups(spark, base), extra={"pickup_ts": F.first("pickup_ts")})
+    return hotspot_drift(pts, utc_timestamp(split))

@@ -184,3 +184,8 @@ def purchase_line_quarantine_job(spark: SparkSession, base: str,
     """Malformed raw sales lines with the first rule each breaks, as a table."""
     return write_table(quarantine_lines(read_lines(spark, base, "purchase_lines"), full=True), table)
 
+
+
+def popularity_by_region_job(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct buyers per product in each region of the country list."""
+    return R.popularity_by_region(read_purchases(spark, base), read_countries(spark, base))

@@ -228,3 +228,20 @@ def test_hours_equal_separate_solves(spark, sf001):
     for hour in (0, 7, 13):
         res = C.kcenter_outliers(pts.where(F.col("hour") == hour), 5, 20, 4, 2.0, dim=2)
         assert sorted(got[hour]) == [(i + 1, c) for i, c in enumerate(res.center_ids)], hour
+
+
+def test_hotspot_drift_matches_separate_solves(spark, sf001):
+    from meridian.functions.time import utc_timestamp
+    from meridian.plans.point_jobs import hotspot_drift_job
+    from meridian.sources.points import pickup_points
+    from meridian.sources.tables import read_pickups
+    got = sorted(hotspot_drift_job(spark, sf001).collect(), key=lambda r: r.rank)
+    pts = pickup_points(read_pickups(spark, sf001), extra={"pickup_ts": F.first("pickup_ts")})
+    split = utc_timestamp("2025-07-01")
+    early = C.kcenter_outliers(pts.where(F.col("pickup_ts") < split), 14, 100, 8, 2.0, dim=2)
+    late = C.kcenter_outliers(pts.where(F.col("pickup_ts") >= split), 14, 100, 8, 2.0, dim=2)
+    assert [r.point_id for r in got] == late.center_ids
+    for r, v in zip(got, late.center_vecs):
+        best = min((math.dist(v, e), i + 1) for i, e in enumerate(early.center_vecs))
+        assert r.earlier_rank == best[1]
+        assert r.drift == pytest.approx(best[0], abs=1e-12)

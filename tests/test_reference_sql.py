@@ -26,6 +26,7 @@ JOBS = {
     "top_products": R.top_products_job,
     "list_products": R.list_products_job,
     "popularity_by_country": R.popularity_by_country_job,
+    "popularity_by_region": R.popularity_by_region_job,
     "top_products_per_country": R.top_products_per_country_job,
     "country_summary": R.country_summary_job,
     "customer_breadth": R.customer_breadth_job,

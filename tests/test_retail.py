@@ -5,7 +5,6 @@ orders differ."""
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from meridian.operators import retail as R
 from meridian.plans.retail_jobs import popularity_report, popularity_report_from_files
