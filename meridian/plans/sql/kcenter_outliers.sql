@@ -1,0 +1,669 @@
+WITH pk AS MATERIALIZED (SELECT point_id, any_value(lat) AS lat, any_value(lon) AS lon FROM pickups
+             WHERE lat IS NOT NULL AND lon IS NOT NULL AND isfinite(lat) AND isfinite(lon)
+             GROUP BY point_id),
+s0 AS MATERIALIZED (SELECT point_id, (point_id % 8)::INTEGER AS part, lat, lon, CAST('inf' AS DOUBLE) AS d2, 0 AS owner FROM pk),
+c1 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY point_id) AS rn FROM s0) WHERE rn = 1),
+s1 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 1 ELSE s.owner END AS owner
+    FROM s0 s LEFT JOIN c1 c ON c.part = s.part),
+c2 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s1) WHERE rn = 1 AND d2 > 0),
+s2 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 2 ELSE s.owner END AS owner
+    FROM s1 s LEFT JOIN c2 c ON c.part = s.part),
+c3 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s2) WHERE rn = 1 AND d2 > 0),
+s3 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 3 ELSE s.owner END AS owner
+    FROM s2 s LEFT JOIN c3 c ON c.part = s.part),
+c4 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s3) WHERE rn = 1 AND d2 > 0),
+s4 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 4 ELSE s.owner END AS owner
+    FROM s3 s LEFT JOIN c4 c ON c.part = s.part),
+c5 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s4) WHERE rn = 1 AND d2 > 0),
+s5 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 5 ELSE s.owner END AS owner
+    FROM s4 s LEFT JOIN c5 c ON c.part = s.part),
+c6 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s5) WHERE rn = 1 AND d2 > 0),
+s6 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 6 ELSE s.owner END AS owner
+    FROM s5 s LEFT JOIN c6 c ON c.part = s.part),
+c7 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s6) WHERE rn = 1 AND d2 > 0),
+s7 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 7 ELSE s.owner END AS owner
+    FROM s6 s LEFT JOIN c7 c ON c.part = s.part),
+c8 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s7) WHERE rn = 1 AND d2 > 0),
+s8 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 8 ELSE s.owner END AS owner
+    FROM s7 s LEFT JOIN c8 c ON c.part = s.part),
+c9 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s8) WHERE rn = 1 AND d2 > 0),
+s9 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 9 ELSE s.owner END AS owner
+    FROM s8 s LEFT JOIN c9 c ON c.part = s.part),
+c10 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s9) WHERE rn = 1 AND d2 > 0),
+s10 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 10 ELSE s.owner END AS owner
+    FROM s9 s LEFT JOIN c10 c ON c.part = s.part),
+c11 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s10) WHERE rn = 1 AND d2 > 0),
+s11 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 11 ELSE s.owner END AS owner
+    FROM s10 s LEFT JOIN c11 c ON c.part = s.part),
+c12 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s11) WHERE rn = 1 AND d2 > 0),
+s12 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 12 ELSE s.owner END AS owner
+    FROM s11 s LEFT JOIN c12 c ON c.part = s.part),
+c13 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s12) WHERE rn = 1 AND d2 > 0),
+s13 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 13 ELSE s.owner END AS owner
+    FROM s12 s LEFT JOIN c13 c ON c.part = s.part),
+c14 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s13) WHERE rn = 1 AND d2 > 0),
+s14 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 14 ELSE s.owner END AS owner
+    FROM s13 s LEFT JOIN c14 c ON c.part = s.part),
+c15 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s14) WHERE rn = 1 AND d2 > 0),
+s15 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 15 ELSE s.owner END AS owner
+    FROM s14 s LEFT JOIN c15 c ON c.part = s.part),
+c16 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s15) WHERE rn = 1 AND d2 > 0),
+s16 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 16 ELSE s.owner END AS owner
+    FROM s15 s LEFT JOIN c16 c ON c.part = s.part),
+c17 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s16) WHERE rn = 1 AND d2 > 0),
+s17 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 17 ELSE s.owner END AS owner
+    FROM s16 s LEFT JOIN c17 c ON c.part = s.part),
+c18 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s17) WHERE rn = 1 AND d2 > 0),
+s18 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 18 ELSE s.owner END AS owner
+    FROM s17 s LEFT JOIN c18 c ON c.part = s.part),
+c19 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s18) WHERE rn = 1 AND d2 > 0),
+s19 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 19 ELSE s.owner END AS owner
+    FROM s18 s LEFT JOIN c19 c ON c.part = s.part),
+c20 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s19) WHERE rn = 1 AND d2 > 0),
+s20 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 20 ELSE s.owner END AS owner
+    FROM s19 s LEFT JOIN c20 c ON c.part = s.part),
+c21 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s20) WHERE rn = 1 AND d2 > 0),
+s21 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 21 ELSE s.owner END AS owner
+    FROM s20 s LEFT JOIN c21 c ON c.part = s.part),
+c22 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s21) WHERE rn = 1 AND d2 > 0),
+s22 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 22 ELSE s.owner END AS owner
+    FROM s21 s LEFT JOIN c22 c ON c.part = s.part),
+c23 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s22) WHERE rn = 1 AND d2 > 0),
+s23 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 23 ELSE s.owner END AS owner
+    FROM s22 s LEFT JOIN c23 c ON c.part = s.part),
+c24 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s23) WHERE rn = 1 AND d2 > 0),
+s24 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 24 ELSE s.owner END AS owner
+    FROM s23 s LEFT JOIN c24 c ON c.part = s.part),
+c25 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s24) WHERE rn = 1 AND d2 > 0),
+s25 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 25 ELSE s.owner END AS owner
+    FROM s24 s LEFT JOIN c25 c ON c.part = s.part),
+c26 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s25) WHERE rn = 1 AND d2 > 0),
+s26 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 26 ELSE s.owner END AS owner
+    FROM s25 s LEFT JOIN c26 c ON c.part = s.part),
+c27 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s26) WHERE rn = 1 AND d2 > 0),
+s27 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 27 ELSE s.owner END AS owner
+    FROM s26 s LEFT JOIN c27 c ON c.part = s.part),
+c28 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s27) WHERE rn = 1 AND d2 > 0),
+s28 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 28 ELSE s.owner END AS owner
+    FROM s27 s LEFT JOIN c28 c ON c.part = s.part),
+c29 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s28) WHERE rn = 1 AND d2 > 0),
+s29 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 29 ELSE s.owner END AS owner
+    FROM s28 s LEFT JOIN c29 c ON c.part = s.part),
+c30 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s29) WHERE rn = 1 AND d2 > 0),
+s30 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 30 ELSE s.owner END AS owner
+    FROM s29 s LEFT JOIN c30 c ON c.part = s.part),
+c31 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s30) WHERE rn = 1 AND d2 > 0),
+s31 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 31 ELSE s.owner END AS owner
+    FROM s30 s LEFT JOIN c31 c ON c.part = s.part),
+c32 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s31) WHERE rn = 1 AND d2 > 0),
+s32 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 32 ELSE s.owner END AS owner
+    FROM s31 s LEFT JOIN c32 c ON c.part = s.part),
+c33 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s32) WHERE rn = 1 AND d2 > 0),
+s33 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 33 ELSE s.owner END AS owner
+    FROM s32 s LEFT JOIN c33 c ON c.part = s.part),
+c34 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s33) WHERE rn = 1 AND d2 > 0),
+s34 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 34 ELSE s.owner END AS owner
+    FROM s33 s LEFT JOIN c34 c ON c.part = s.part),
+c35 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s34) WHERE rn = 1 AND d2 > 0),
+s35 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 35 ELSE s.owner END AS owner
+    FROM s34 s LEFT JOIN c35 c ON c.part = s.part),
+c36 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s35) WHERE rn = 1 AND d2 > 0),
+s36 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 36 ELSE s.owner END AS owner
+    FROM s35 s LEFT JOIN c36 c ON c.part = s.part),
+c37 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s36) WHERE rn = 1 AND d2 > 0),
+s37 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 37 ELSE s.owner END AS owner
+    FROM s36 s LEFT JOIN c37 c ON c.part = s.part),
+c38 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s37) WHERE rn = 1 AND d2 > 0),
+s38 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 38 ELSE s.owner END AS owner
+    FROM s37 s LEFT JOIN c38 c ON c.part = s.part),
+c39 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s38) WHERE rn = 1 AND d2 > 0),
+s39 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 39 ELSE s.owner END AS owner
+    FROM s38 s LEFT JOIN c39 c ON c.part = s.part),
+c40 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s39) WHERE rn = 1 AND d2 > 0),
+s40 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 40 ELSE s.owner END AS owner
+    FROM s39 s LEFT JOIN c40 c ON c.part = s.part),
+c41 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s40) WHERE rn = 1 AND d2 > 0),
+s41 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 41 ELSE s.owner END AS owner
+    FROM s40 s LEFT JOIN c41 c ON c.part = s.part),
+c42 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s41) WHERE rn = 1 AND d2 > 0),
+s42 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 42 ELSE s.owner END AS owner
+    FROM s41 s LEFT JOIN c42 c ON c.part = s.part),
+c43 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s42) WHERE rn = 1 AND d2 > 0),
+s43 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 43 ELSE s.owner END AS owner
+    FROM s42 s LEFT JOIN c43 c ON c.part = s.part),
+c44 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s43) WHERE rn = 1 AND d2 > 0),
+s44 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 44 ELSE s.owner END AS owner
+    FROM s43 s LEFT JOIN c44 c ON c.part = s.part),
+c45 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s44) WHERE rn = 1 AND d2 > 0),
+s45 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 45 ELSE s.owner END AS owner
+    FROM s44 s LEFT JOIN c45 c ON c.part = s.part),
+c46 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s45) WHERE rn = 1 AND d2 > 0),
+s46 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 46 ELSE s.owner END AS owner
+    FROM s45 s LEFT JOIN c46 c ON c.part = s.part),
+c47 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s46) WHERE rn = 1 AND d2 > 0),
+s47 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 47 ELSE s.owner END AS owner
+    FROM s46 s LEFT JOIN c47 c ON c.part = s.part),
+c48 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s47) WHERE rn = 1 AND d2 > 0),
+s48 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 48 ELSE s.owner END AS owner
+    FROM s47 s LEFT JOIN c48 c ON c.part = s.part),
+c49 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s48) WHERE rn = 1 AND d2 > 0),
+s49 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 49 ELSE s.owner END AS owner
+    FROM s48 s LEFT JOIN c49 c ON c.part = s.part),
+c50 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s49) WHERE rn = 1 AND d2 > 0),
+s50 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 50 ELSE s.owner END AS owner
+    FROM s49 s LEFT JOIN c50 c ON c.part = s.part),
+c51 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s50) WHERE rn = 1 AND d2 > 0),
+s51 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 51 ELSE s.owner END AS owner
+    FROM s50 s LEFT JOIN c51 c ON c.part = s.part),
+c52 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s51) WHERE rn = 1 AND d2 > 0),
+s52 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 52 ELSE s.owner END AS owner
+    FROM s51 s LEFT JOIN c52 c ON c.part = s.part),
+c53 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s52) WHERE rn = 1 AND d2 > 0),
+s53 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 53 ELSE s.owner END AS owner
+    FROM s52 s LEFT JOIN c53 c ON c.part = s.part),
+c54 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s53) WHERE rn = 1 AND d2 > 0),
+s54 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 54 ELSE s.owner END AS owner
+    FROM s53 s LEFT JOIN c54 c ON c.part = s.part),
+c55 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s54) WHERE rn = 1 AND d2 > 0),
+s55 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 55 ELSE s.owner END AS owner
+    FROM s54 s LEFT JOIN c55 c ON c.part = s.part),
+c56 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s55) WHERE rn = 1 AND d2 > 0),
+s56 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 56 ELSE s.owner END AS owner
+    FROM s55 s LEFT JOIN c56 c ON c.part = s.part),
+c57 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s56) WHERE rn = 1 AND d2 > 0),
+s57 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 57 ELSE s.owner END AS owner
+    FROM s56 s LEFT JOIN c57 c ON c.part = s.part),
+c58 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s57) WHERE rn = 1 AND d2 > 0),
+s58 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 58 ELSE s.owner END AS owner
+    FROM s57 s LEFT JOIN c58 c ON c.part = s.part),
+c59 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s58) WHERE rn = 1 AND d2 > 0),
+s59 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 59 ELSE s.owner END AS owner
+    FROM s58 s LEFT JOIN c59 c ON c.part = s.part),
+c60 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s59) WHERE rn = 1 AND d2 > 0),
+s60 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 60 ELSE s.owner END AS owner
+    FROM s59 s LEFT JOIN c60 c ON c.part = s.part),
+c61 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s60) WHERE rn = 1 AND d2 > 0),
+s61 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 61 ELSE s.owner END AS owner
+    FROM s60 s LEFT JOIN c61 c ON c.part = s.part),
+c62 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s61) WHERE rn = 1 AND d2 > 0),
+s62 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 62 ELSE s.owner END AS owner
+    FROM s61 s LEFT JOIN c62 c ON c.part = s.part),
+c63 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s62) WHERE rn = 1 AND d2 > 0),
+s63 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 63 ELSE s.owner END AS owner
+    FROM s62 s LEFT JOIN c63 c ON c.part = s.part),
+c64 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s63) WHERE rn = 1 AND d2 > 0),
+s64 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 64 ELSE s.owner END AS owner
+    FROM s63 s LEFT JOIN c64 c ON c.part = s.part),
+c65 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s64) WHERE rn = 1 AND d2 > 0),
+s65 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 65 ELSE s.owner END AS owner
+    FROM s64 s LEFT JOIN c65 c ON c.part = s.part),
+c66 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s65) WHERE rn = 1 AND d2 > 0),
+s66 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 66 ELSE s.owner END AS owner
+    FROM s65 s LEFT JOIN c66 c ON c.part = s.part),
+c67 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s66) WHERE rn = 1 AND d2 > 0),
+s67 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 67 ELSE s.owner END AS owner
+    FROM s66 s LEFT JOIN c67 c ON c.part = s.part),
+c68 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s67) WHERE rn = 1 AND d2 > 0),
+s68 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 68 ELSE s.owner END AS owner
+    FROM s67 s LEFT JOIN c68 c ON c.part = s.part),
+c69 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s68) WHERE rn = 1 AND d2 > 0),
+s69 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 69 ELSE s.owner END AS owner
+    FROM s68 s LEFT JOIN c69 c ON c.part = s.part),
+c70 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s69) WHERE rn = 1 AND d2 > 0),
+s70 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 70 ELSE s.owner END AS owner
+    FROM s69 s LEFT JOIN c70 c ON c.part = s.part),
+c71 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s70) WHERE rn = 1 AND d2 > 0),
+s71 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 71 ELSE s.owner END AS owner
+    FROM s70 s LEFT JOIN c71 c ON c.part = s.part),
+c72 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s71) WHERE rn = 1 AND d2 > 0),
+s72 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 72 ELSE s.owner END AS owner
+    FROM s71 s LEFT JOIN c72 c ON c.part = s.part),
+c73 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s72) WHERE rn = 1 AND d2 > 0),
+s73 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 73 ELSE s.owner END AS owner
+    FROM s72 s LEFT JOIN c73 c ON c.part = s.part),
+c74 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s73) WHERE rn = 1 AND d2 > 0),
+s74 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 74 ELSE s.owner END AS owner
+    FROM s73 s LEFT JOIN c74 c ON c.part = s.part),
+c75 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s74) WHERE rn = 1 AND d2 > 0),
+s75 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 75 ELSE s.owner END AS owner
+    FROM s74 s LEFT JOIN c75 c ON c.part = s.part),
+c76 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s75) WHERE rn = 1 AND d2 > 0),
+s76 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 76 ELSE s.owner END AS owner
+    FROM s75 s LEFT JOIN c76 c ON c.part = s.part),
+c77 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s76) WHERE rn = 1 AND d2 > 0),
+s77 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 77 ELSE s.owner END AS owner
+    FROM s76 s LEFT JOIN c77 c ON c.part = s.part),
+c78 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s77) WHERE rn = 1 AND d2 > 0),
+s78 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 78 ELSE s.owner END AS owner
+    FROM s77 s LEFT JOIN c78 c ON c.part = s.part),
+c79 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s78) WHERE rn = 1 AND d2 > 0),
+s79 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 79 ELSE s.owner END AS owner
+    FROM s78 s LEFT JOIN c79 c ON c.part = s.part),
+c80 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s79) WHERE rn = 1 AND d2 > 0),
+s80 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 80 ELSE s.owner END AS owner
+    FROM s79 s LEFT JOIN c80 c ON c.part = s.part),
+c81 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s80) WHERE rn = 1 AND d2 > 0),
+s81 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 81 ELSE s.owner END AS owner
+    FROM s80 s LEFT JOIN c81 c ON c.part = s.part),
+c82 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s81) WHERE rn = 1 AND d2 > 0),
+s82 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 82 ELSE s.owner END AS owner
+    FROM s81 s LEFT JOIN c82 c ON c.part = s.part),
+c83 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s82) WHERE rn = 1 AND d2 > 0),
+s83 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 83 ELSE s.owner END AS owner
+    FROM s82 s LEFT JOIN c83 c ON c.part = s.part),
+c84 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s83) WHERE rn = 1 AND d2 > 0),
+s84 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 84 ELSE s.owner END AS owner
+    FROM s83 s LEFT JOIN c84 c ON c.part = s.part),
+c85 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s84) WHERE rn = 1 AND d2 > 0),
+s85 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 85 ELSE s.owner END AS owner
+    FROM s84 s LEFT JOIN c85 c ON c.part = s.part),
+c86 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s85) WHERE rn = 1 AND d2 > 0),
+s86 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 86 ELSE s.owner END AS owner
+    FROM s85 s LEFT JOIN c86 c ON c.part = s.part),
+c87 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s86) WHERE rn = 1 AND d2 > 0),
+s87 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 87 ELSE s.owner END AS owner
+    FROM s86 s LEFT JOIN c87 c ON c.part = s.part),
+c88 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s87) WHERE rn = 1 AND d2 > 0),
+s88 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 88 ELSE s.owner END AS owner
+    FROM s87 s LEFT JOIN c88 c ON c.part = s.part),
+c89 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s88) WHERE rn = 1 AND d2 > 0),
+s89 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 89 ELSE s.owner END AS owner
+    FROM s88 s LEFT JOIN c89 c ON c.part = s.part),
+c90 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s89) WHERE rn = 1 AND d2 > 0),
+s90 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 90 ELSE s.owner END AS owner
+    FROM s89 s LEFT JOIN c90 c ON c.part = s.part),
+c91 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s90) WHERE rn = 1 AND d2 > 0),
+s91 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 91 ELSE s.owner END AS owner
+    FROM s90 s LEFT JOIN c91 c ON c.part = s.part),
+c92 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s91) WHERE rn = 1 AND d2 > 0),
+s92 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 92 ELSE s.owner END AS owner
+    FROM s91 s LEFT JOIN c92 c ON c.part = s.part),
+c93 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s92) WHERE rn = 1 AND d2 > 0),
+s93 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 93 ELSE s.owner END AS owner
+    FROM s92 s LEFT JOIN c93 c ON c.part = s.part),
+c94 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s93) WHERE rn = 1 AND d2 > 0),
+s94 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 94 ELSE s.owner END AS owner
+    FROM s93 s LEFT JOIN c94 c ON c.part = s.part),
+c95 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s94) WHERE rn = 1 AND d2 > 0),
+s95 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 95 ELSE s.owner END AS owner
+    FROM s94 s LEFT JOIN c95 c ON c.part = s.part),
+c96 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s95) WHERE rn = 1 AND d2 > 0),
+s96 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 96 ELSE s.owner END AS owner
+    FROM s95 s LEFT JOIN c96 c ON c.part = s.part),
+c97 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s96) WHERE rn = 1 AND d2 > 0),
+s97 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 97 ELSE s.owner END AS owner
+    FROM s96 s LEFT JOIN c97 c ON c.part = s.part),
+c98 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s97) WHERE rn = 1 AND d2 > 0),
+s98 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 98 ELSE s.owner END AS owner
+    FROM s97 s LEFT JOIN c98 c ON c.part = s.part),
+c99 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s98) WHERE rn = 1 AND d2 > 0),
+s99 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 99 ELSE s.owner END AS owner
+    FROM s98 s LEFT JOIN c99 c ON c.part = s.part),
+c100 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s99) WHERE rn = 1 AND d2 > 0),
+s100 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 100 ELSE s.owner END AS owner
+    FROM s99 s LEFT JOIN c100 c ON c.part = s.part),
+c101 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s100) WHERE rn = 1 AND d2 > 0),
+s101 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 101 ELSE s.owner END AS owner
+    FROM s100 s LEFT JOIN c101 c ON c.part = s.part),
+c102 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s101) WHERE rn = 1 AND d2 > 0),
+s102 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 102 ELSE s.owner END AS owner
+    FROM s101 s LEFT JOIN c102 c ON c.part = s.part),
+c103 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s102) WHERE rn = 1 AND d2 > 0),
+s103 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 103 ELSE s.owner END AS owner
+    FROM s102 s LEFT JOIN c103 c ON c.part = s.part),
+c104 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s103) WHERE rn = 1 AND d2 > 0),
+s104 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 104 ELSE s.owner END AS owner
+    FROM s103 s LEFT JOIN c104 c ON c.part = s.part),
+c105 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s104) WHERE rn = 1 AND d2 > 0),
+s105 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 105 ELSE s.owner END AS owner
+    FROM s104 s LEFT JOIN c105 c ON c.part = s.part),
+c106 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s105) WHERE rn = 1 AND d2 > 0),
+s106 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 106 ELSE s.owner END AS owner
+    FROM s105 s LEFT JOIN c106 c ON c.part = s.part),
+c107 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s106) WHERE rn = 1 AND d2 > 0),
+s107 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 107 ELSE s.owner END AS owner
+    FROM s106 s LEFT JOIN c107 c ON c.part = s.part),
+c108 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s107) WHERE rn = 1 AND d2 > 0),
+s108 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 108 ELSE s.owner END AS owner
+    FROM s107 s LEFT JOIN c108 c ON c.part = s.part),
+c109 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s108) WHERE rn = 1 AND d2 > 0),
+s109 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 109 ELSE s.owner END AS owner
+    FROM s108 s LEFT JOIN c109 c ON c.part = s.part),
+c110 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s109) WHERE rn = 1 AND d2 > 0),
+s110 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 110 ELSE s.owner END AS owner
+    FROM s109 s LEFT JOIN c110 c ON c.part = s.part),
+c111 AS MATERIALIZED (SELECT part, point_id, lat, lon FROM (SELECT *, row_number() OVER (PARTITION BY part ORDER BY d2 DESC, point_id) AS rn FROM s110) WHERE rn = 1 AND d2 > 0),
+s111 AS MATERIALIZED (SELECT s.point_id, s.part, s.lat, s.lon,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) ELSE s.d2 END AS d2,
+        CASE WHEN c.point_id IS NOT NULL AND (s.lat - c.lat) * (s.lat - c.lat) + (s.lon - c.lon) * (s.lon - c.lon) < s.d2 THEN 111 ELSE s.owner END AS owner
+    FROM s110 s LEFT JOIN c111 c ON c.part = s.part),
+picks AS (SELECT 1 AS rank, part, point_id, lat, lon FROM c1 UNION ALL SELECT 2 AS rank, part, point_id, lat, lon FROM c2 UNION ALL SELECT 3 AS rank, part, point_id, lat, lon FROM c3 UNION ALL SELECT 4 AS rank, part, point_id, lat, lon FROM c4 UNION ALL SELECT 5 AS rank, part, point_id, lat, lon FROM c5 UNION ALL SELECT 6 AS rank, part, point_id, lat, lon FROM c6 UNION ALL SELECT 7 AS rank, part, point_id, lat, lon FROM c7 UNION ALL SELECT 8 AS rank, part, point_id, lat, lon FROM c8 UNION ALL SELECT 9 AS rank, part, point_id, lat, lon FROM c9 UNION ALL SELECT 10 AS rank, part, point_id, lat, lon FROM c10 UNION ALL SELECT 11 AS rank, part, point_id, lat, lon FROM c11 UNION ALL SELECT 12 AS rank, part, point_id, lat, lon FROM c12 UNION ALL SELECT 13 AS rank, part, point_id, lat, lon FROM c13 UNION ALL SELECT 14 AS rank, part, point_id, lat, lon FROM c14 UNION ALL SELECT 15 AS rank, part, point_id, lat, lon FROM c15 UNION ALL SELECT 16 AS rank, part, point_id, lat, lon FROM c16 UNION ALL SELECT 17 AS rank, part, point_id, lat, lon FROM c17 UNION ALL SELECT 18 AS rank, part, point_id, lat, lon FROM c18 UNION ALL SELECT 19 AS rank, part, point_id, lat, lon FROM c19 UNION ALL SELECT 20 AS rank, part, point_id, lat, lon FROM c20 UNION ALL SELECT 21 AS rank, part, point_id, lat, lon FROM c21 UNION ALL SELECT 22 AS rank, part, point_id, lat, lon FROM c22 UNION ALL SELECT 23 AS rank, part, point_id, lat, lon FROM c23 UNION ALL SELECT 24 AS rank, part, point_id, lat, lon FROM c24 UNION ALL SELECT 25 AS rank, part, point_id, lat, lon FROM c25 UNION ALL SELECT 26 AS rank, part, point_id, lat, lon FROM c26 UNION ALL SELECT 27 AS rank, part, point_id, lat, lon FROM c27 UNION ALL SELECT 28 AS rank, part, point_id, lat, lon FROM c28 UNION ALL SELECT 29 AS rank, part, point_id, lat, lon FROM c29 UNION ALL SELECT 30 AS rank, part, point_id, lat, lon FROM c30 UNION ALL SELECT 31 AS rank, part, point_id, lat, lon FROM c31 UNION ALL SELECT 32 AS rank, part, point_id, lat, lon FROM c32 UNION ALL SELECT 33 AS rank, part, point_id, lat, lon FROM c33 UNION ALL SELECT 34 AS rank, part, point_id, lat, lon FROM c34 UNION ALL SELECT 35 AS rank, part, point_id, lat, lon FROM c35 UNION ALL SELECT 36 AS rank, part, point_id, lat, lon FROM c36 UNION ALL SELECT 37 AS rank, part, point_id, lat, lon FROM c37 UNION ALL SELECT 38 AS rank, part, point_id, lat, lon FROM c38 UNION ALL SELECT 39 AS rank, part, point_id, lat, lon FROM c39 UNION ALL SELECT 40 AS rank, part, point_id, lat, lon FROM c40 UNION ALL SELECT 41 AS rank, part, point_id, lat, lon FROM c41 UNION ALL SELECT 42 AS rank, part, point_id, lat, lon FROM c42 UNION ALL SELECT 43 AS rank, part, point_id, lat, lon FROM c43 UNION ALL SELECT 44 AS rank, part, point_id, lat, lon FROM c44 UNION ALL SELECT 45 AS rank, part, point_id, lat, lon FROM c45 UNION ALL SELECT 46 AS rank, part, point_id, lat, lon FROM c46 UNION ALL SELECT 47 AS rank, part, point_id, lat, lon FROM c47 UNION ALL SELECT 48 AS rank, part, point_id, lat, lon FROM c48 UNION ALL SELECT 49 AS rank, part, point_id, lat, lon FROM c49 UNION ALL SELECT 50 AS rank, part, point_id, lat, lon FROM c50 UNION ALL SELECT 51 AS rank, part, point_id, lat, lon FROM c51 UNION ALL SELECT 52 AS rank, part, point_id, lat, lon FROM c52 UNION ALL SELECT 53 AS rank, part, point_id, lat, lon FROM c53 UNION ALL SELECT 54 AS rank, part, point_id, lat, lon FROM c54 UNION ALL SELECT 55 AS rank, part, point_id, lat, lon FROM c55 UNION ALL SELECT 56 AS rank, part, point_id, lat, lon FROM c56 UNION ALL SELECT 57 AS rank, part, point_id, lat, lon FROM c57 UNION ALL SELECT 58 AS rank, part, point_id, lat, lon FROM c58 UNION ALL SELECT 59 AS rank, part, point_id, lat, lon FROM c59 UNION ALL SELECT 60 AS rank, part, point_id, lat, lon FROM c60 UNION ALL SELECT 61 AS rank, part, point_id, lat, lon FROM c61 UNION ALL SELECT 62 AS rank, part, point_id, lat, lon FROM c62 UNION ALL SELECT 63 AS rank, part, point_id, lat, lon FROM c63 UNION ALL SELECT 64 AS rank, part, point_id, lat, lon FROM c64 UNION ALL SELECT 65 AS rank, part, point_id, lat, lon FROM c65 UNION ALL SELECT 66 AS rank, part, point_id, lat, lon FROM c66 UNION ALL SELECT 67 AS rank, part, point_id, lat, lon FROM c67 UNION ALL SELECT 68 AS rank, part, point_id, lat, lon FROM c68 UNION ALL SELECT 69 AS rank, part, point_id, lat, lon FROM c69 UNION ALL SELECT 70 AS rank, part, point_id, lat, lon FROM c70 UNION ALL SELECT 71 AS rank, part, point_id, lat, lon FROM c71 UNION ALL SELECT 72 AS rank, part, point_id, lat, lon FROM c72 UNION ALL SELECT 73 AS rank, part, point_id, lat, lon FROM c73 UNION ALL SELECT 74 AS rank, part, point_id, lat, lon FROM c74 UNION ALL SELECT 75 AS rank, part, point_id, lat, lon FROM c75 UNION ALL SELECT 76 AS rank, part, point_id, lat, lon FROM c76 UNION ALL SELECT 77 AS rank, part, point_id, lat, lon FROM c77 UNION ALL SELECT 78 AS rank, part, point_id, lat, lon FROM c78 UNION ALL SELECT 79 AS rank, part, point_id, lat, lon FROM c79 UNION ALL SELECT 80 AS rank, part, point_id, lat, lon FROM c80 UNION ALL SELECT 81 AS rank, part, point_id, lat, lon FROM c81 UNION ALL SELECT 82 AS rank, part, point_id, lat, lon FROM c82 UNION ALL SELECT 83 AS rank, part, point_id, lat, lon FROM c83 UNION ALL SELECT 84 AS rank, part, point_id, lat, lon FROM c84 UNION ALL SELECT 85 AS rank, part, point_id, lat, lon FROM c85 UNION ALL SELECT 86 AS rank, part, point_id, lat, lon FROM c86 UNION ALL SELECT 87 AS rank, part, point_id, lat, lon FROM c87 UNION ALL SELECT 88 AS rank, part, point_id, lat, lon FROM c88 UNION ALL SELECT 89 AS rank, part, point_id, lat, lon FROM c89 UNION ALL SELECT 90 AS rank, part, point_id, lat, lon FROM c90 UNION ALL SELECT 91 AS rank, part, point_id, lat, lon FROM c91 UNION ALL SELECT 92 AS rank, part, point_id, lat, lon FROM c92 UNION ALL SELECT 93 AS rank, part, point_id, lat, lon FROM c93 UNION ALL SELECT 94 AS rank, part, point_id, lat, lon FROM c94 UNION ALL SELECT 95 AS rank, part, point_id, lat, lon FROM c95 UNION ALL SELECT 96 AS rank, part, point_id, lat, lon FROM c96 UNION ALL SELECT 97 AS rank, part, point_id, lat, lon FROM c97 UNION ALL SELECT 98 AS rank, part, point_id, lat, lon FROM c98 UNION ALL SELECT 99 AS rank, part, point_id, lat, lon FROM c99 UNION ALL SELECT 100 AS rank, part, point_id, lat, lon FROM c100 UNION ALL SELECT 101 AS rank, part, point_id, lat, lon FROM c101 UNION ALL SELECT 102 AS rank, part, point_id, lat, lon FROM c102 UNION ALL SELECT 103 AS rank, part, point_id, lat, lon FROM c103 UNION ALL SELECT 104 AS rank, part, point_id, lat, lon FROM c104 UNION ALL SELECT 105 AS rank, part, point_id, lat, lon FROM c105 UNION ALL SELECT 106 AS rank, part, point_id, lat, lon FROM c106 UNION ALL SELECT 107 AS rank, part, point_id, lat, lon FROM c107 UNION ALL SELECT 108 AS rank, part, point_id, lat, lon FROM c108 UNION ALL SELECT 109 AS rank, part, point_id, lat, lon FROM c109 UNION ALL SELECT 110 AS rank, part, point_id, lat, lon FROM c110 UNION ALL SELECT 111 AS rank, part, point_id, lat, lon FROM c111),
+wt AS (SELECT part, owner, count(*)::DOUBLE AS weight FROM s111 GROUP BY part, owner),
+pts AS MATERIALIZED (SELECT p.part * 100000 + p.rank AS key, p.point_id AS input_id, [p.lat, p.lon] AS vec,
+                 coalesce(w.weight, 0.0) AS weight FROM picks p LEFT JOIN wt w ON w.part = p.part AND w.owner = p.rank),
+first_ AS (SELECT * FROM pts ORDER BY key LIMIT 111),
+dv AS (SELECT vec, min(key) AS key FROM pts GROUP BY vec ORDER BY 2 LIMIT 111),
+r0 AS MATERIALIZED (SELECT coalesce(
+                 (SELECT min(sqrt((a.vec[1] - b.vec[1]) * (a.vec[1] - b.vec[1]) + (a.vec[2] - b.vec[2]) * (a.vec[2] - b.vec[2]))) FROM first_ a JOIN first_ b ON a.key < b.key WHERE sqrt((a.vec[1] - b.vec[1]) * (a.vec[1] - b.vec[1]) + (a.vec[2] - b.vec[2]) * (a.vec[2] - b.vec[2])) > 0),
+                 (SELECT min(sqrt((a.vec[1] - b.vec[1]) * (a.vec[1] - b.vec[1]) + (a.vec[2] - b.vec[2]) * (a.vec[2] - b.vec[2]))) FROM dv a JOIN dv b ON a.key < b.key WHERE sqrt((a.vec[1] - b.vec[1]) * (a.vec[1] - b.vec[1]) + (a.vec[2] - b.vec[2]) * (a.vec[2] - b.vec[2])) > 0),
+                 0.0) / 2 AS r),
+g AS (SELECT range AS g, (SELECT r FROM r0) * pow(2, range) AS r FROM range(12)),
+pairs AS MATERIALIZED (SELECT a.key AS a_id, b.key AS b_id, b.weight AS w, sqrt((a.vec[1] - b.vec[1]) * (a.vec[1] - b.vec[1]) + (a.vec[2] - b.vec[2]) * (a.vec[2] - b.vec[2])) AS dist FROM pts a, pts b WHERE sqrt((a.vec[1] - b.vec[1]) * (a.vec[1] - b.vec[1]) + (a.vec[2] - b.vec[2]) * (a.vec[2] - b.vec[2])) <= (1 + 2 * 2.0) * (SELECT max(r) FROM g)),
+u0 AS MATERIALIZED (SELECT g.g, p.key, p.vec, p.weight FROM g, pts p),
+c_1 AS MATERIALIZED (SELECT g, key FROM (
+          SELECT g.g, p.a_id AS key, fsum(p.w) AS bw,
+                 row_number() OVER (PARTITION BY g.g ORDER BY fsum(p.w) DESC, p.a_id) AS rn
+          FROM g JOIN pairs p ON p.dist <= (1 + 2 * 2.0) * g.r
+                 JOIN u0 u ON u.g = g.g AND u.key = p.b_id
+          GROUP BY g.g, p.a_id) WHERE rn = 1 AND bw > 0),
+u1 AS MATERIALIZED (SELECT u.* FROM u0 u WHERE NOT EXISTS (
+          SELECT 1 FROM c_1 JOIN pts c ON c.key = c_1.key JOIN g ON g.g = c_1.g
+          WHERE c_1.g = u.g AND sqrt((u.vec[1] - c.vec[1]) * (u.vec[1] - c.vec[1]) + (u.vec[2] - c.vec[2]) * (u.vec[2] - c.vec[2])) <= (3 + 4 * 2.0) * g.r)),
+c_2 AS MATERIALIZED (SELECT g, key FROM (
+          SELECT g.g, p.a_id AS key, fsum(p.w) AS bw,
+                 row_number() OVER (PARTITION BY g.g ORDER BY fsum(p.w) DESC, p.a_id) AS rn
+          FROM g JOIN pairs p ON p.dist <= (1 + 2 * 2.0) * g.r
+                 JOIN u1 u ON u.g = g.g AND u.key = p.b_id
+          GROUP BY g.g, p.a_id) WHERE rn = 1 AND bw > 0),
+u2 AS MATERIALIZED (SELECT u.* FROM u1 u WHERE NOT EXISTS (
+          SELECT 1 FROM c_2 JOIN pts c ON c.key = c_2.key JOIN g ON g.g = c_2.g
+          WHERE c_2.g = u.g AND sqrt((u.vec[1] - c.vec[1]) * (u.vec[1] - c.vec[1]) + (u.vec[2] - c.vec[2]) * (u.vec[2] - c.vec[2])) <= (3 + 4 * 2.0) * g.r)),
+c_3 AS MATERIALIZED (SELECT g, key FROM (
+          SELECT g.g, p.a_id AS key, fsum(p.w) AS bw,
+                 row_number() OVER (PARTITION BY g.g ORDER BY fsum(p.w) DESC, p.a_id) AS rn
+          FROM g JOIN pairs p ON p.dist <= (1 + 2 * 2.0) * g.r
+                 JOIN u2 u ON u.g = g.g AND u.key = p.b_id
+          GROUP BY g.g, p.a_id) WHERE rn = 1 AND bw > 0),
+u3 AS MATERIALIZED (SELECT u.* FROM u2 u WHERE NOT EXISTS (
+          SELECT 1 FROM c_3 JOIN pts c ON c.key = c_3.key JOIN g ON g.g = c_3.g
+          WHERE c_3.g = u.g AND sqrt((u.vec[1] - c.vec[1]) * (u.vec[1] - c.vec[1]) + (u.vec[2] - c.vec[2]) * (u.vec[2] - c.vec[2])) <= (3 + 4 * 2.0) * g.r)),
+c_4 AS MATERIALIZED (SELECT g, key FROM (
+          SELECT g.g, p.a_id AS key, fsum(p.w) AS bw,
+                 row_number() OVER (PARTITION BY g.g ORDER BY fsum(p.w) DESC, p.a_id) AS rn
+          FROM g JOIN pairs p ON p.dist <= (1 + 2 * 2.0) * g.r
+                 JOIN u3 u ON u.g = g.g AND u.key = p.b_id
+          GROUP BY g.g, p.a_id) WHERE rn = 1 AND bw > 0),
+u4 AS MATERIALIZED (SELECT u.* FROM u3 u WHERE NOT EXISTS (
+          SELECT 1 FROM c_4 JOIN pts c ON c.key = c_4.key JOIN g ON g.g = c_4.g
+          WHERE c_4.g = u.g AND sqrt((u.vec[1] - c.vec[1]) * (u.vec[1] - c.vec[1]) + (u.vec[2] - c.vec[2]) * (u.vec[2] - c.vec[2])) <= (3 + 4 * 2.0) * g.r)),
+c_5 AS MATERIALIZED (SELECT g, key FROM (
+          SELECT g.g, p.a_id AS key, fsum(p.w) AS bw,
+                 row_number() OVER (PARTITION BY g.g ORDER BY fsum(p.w) DESC, p.a_id) AS rn
+          FROM g JOIN pairs p ON p.dist <= (1 + 2 * 2.0) * g.r
+                 JOIN u4 u ON u.g = g.g AND u.key = p.b_id
+          GROUP BY g.g, p.a_id) WHERE rn = 1 AND bw > 0),
+u5 AS MATERIALIZED (SELECT u.* FROM u4 u WHERE NOT EXISTS (
+          SELECT 1 FROM c_5 JOIN pts c ON c.key = c_5.key JOIN g ON g.g = c_5.g
+          WHERE c_5.g = u.g AND sqrt((u.vec[1] - c.vec[1]) * (u.vec[1] - c.vec[1]) + (u.vec[2] - c.vec[2]) * (u.vec[2] - c.vec[2])) <= (3 + 4 * 2.0) * g.r)),
+c_6 AS MATERIALIZED (SELECT g, key FROM (
+          SELECT g.g, p.a_id AS key, fsum(p.w) AS bw,
+                 row_number() OVER (PARTITION BY g.g ORDER BY fsum(p.w) DESC, p.a_id) AS rn
+          FROM g JOIN pairs p ON p.dist <= (1 + 2 * 2.0) * g.r
+                 JOIN u5 u ON u.g = g.g AND u.key = p.b_id
+          GROUP BY g.g, p.a_id) WHERE rn = 1 AND bw > 0),
+u6 AS MATERIALIZED (SELECT u.* FROM u5 u WHERE NOT EXISTS (
+          SELECT 1 FROM c_6 JOIN pts c ON c.key = c_6.key JOIN g ON g.g = c_6.g
+          WHERE c_6.g = u.g AND sqrt((u.vec[1] - c.vec[1]) * (u.vec[1] - c.vec[1]) + (u.vec[2] - c.vec[2]) * (u.vec[2] - c.vec[2])) <= (3 + 4 * 2.0) * g.r)),
+c_7 AS MATERIALIZED (SELECT g, key FROM (
+          SELECT g.g, p.a_id AS key, fsum(p.w) AS bw,
+                 row_number() OVER (PARTITION BY g.g ORDER BY fsum(p.w) DESC, p.a_id) AS rn
+          FROM g JOIN pairs p ON p.dist <= (1 + 2 * 2.0) * g.r
+                 JOIN u6 u ON u.g = g.g AND u.key = p.b_id
+          GROUP BY g.g, p.a_id) WHERE rn = 1 AND bw > 0),
+u7 AS MATERIALIZED (SELECT u.* FROM u6 u WHERE NOT EXISTS (
+          SELECT 1 FROM c_7 JOIN pts c ON c.key = c_7.key JOIN g ON g.g = c_7.g
+          WHERE c_7.g = u.g AND sqrt((u.vec[1] - c.vec[1]) * (u.vec[1] - c.vec[1]) + (u.vec[2] - c.vec[2]) * (u.vec[2] - c.vec[2])) <= (3 + 4 * 2.0) * g.r)),
+c_8 AS MATERIALIZED (SELECT g, key FROM (
+          SELECT g.g, p.a_id AS key, fsum(p.w) AS bw,
+                 row_number() OVER (PARTITION BY g.g ORDER BY fsum(p.w) DESC, p.a_id) AS rn
+          FROM g JOIN pairs p ON p.dist <= (1 + 2 * 2.0) * g.r
+                 JOIN u7 u ON u.g = g.g AND u.key = p.b_id
+          GROUP BY g.g, p.a_id) WHERE rn = 1 AND bw > 0),
+u8 AS MATERIALIZED (SELECT u.* FROM u7 u WHERE NOT EXISTS (
+          SELECT 1 FROM c_8 JOIN pts c ON c.key = c_8.key JOIN g ON g.g = c_8.g
+          WHERE c_8.g = u.g AND sqrt((u.vec[1] - c.vec[1]) * (u.vec[1] - c.vec[1]) + (u.vec[2] - c.vec[2]) * (u.vec[2] - c.vec[2])) <= (3 + 4 * 2.0) * g.r)),
+c_9 AS MATERIALIZED (SELECT g, key FROM (
+          SELECT g.g, p.a_id AS key, fsum(p.w) AS bw,
+                 row_number() OVER (PARTITION BY g.g ORDER BY fsum(p.w) DESC, p.a_id) AS rn
+          FROM g JOIN pairs p ON p.dist <= (1 + 2 * 2.0) * g.r
+                 JOIN u8 u ON u.g = g.g AND u.key = p.b_id
+          GROUP BY g.g, p.a_id) WHERE rn = 1 AND bw > 0),
+u9 AS MATERIALIZED (SELECT u.* FROM u8 u WHERE NOT EXISTS (
+          SELECT 1 FROM c_9 JOIN pts c ON c.key = c_9.key JOIN g ON g.g = c_9.g
+          WHERE c_9.g = u.g AND sqrt((u.vec[1] - c.vec[1]) * (u.vec[1] - c.vec[1]) + (u.vec[2] - c.vec[2]) * (u.vec[2] - c.vec[2])) <= (3 + 4 * 2.0) * g.r)),
+c_10 AS MATERIALIZED (SELECT g, key FROM (
+          SELECT g.g, p.a_id AS key, fsum(p.w) AS bw,
+                 row_number() OVER (PARTITION BY g.g ORDER BY fsum(p.w) DESC, p.a_id) AS rn
+          FROM g JOIN pairs p ON p.dist <= (1 + 2 * 2.0) * g.r
+                 JOIN u9 u ON u.g = g.g AND u.key = p.b_id
+          GROUP BY g.g, p.a_id) WHERE rn = 1 AND bw > 0),
+u10 AS MATERIALIZED (SELECT u.* FROM u9 u WHERE NOT EXISTS (
+          SELECT 1 FROM c_10 JOIN pts c ON c.key = c_10.key JOIN g ON g.g = c_10.g
+          WHERE c_10.g = u.g AND sqrt((u.vec[1] - c.vec[1]) * (u.vec[1] - c.vec[1]) + (u.vec[2] - c.vec[2]) * (u.vec[2] - c.vec[2])) <= (3 + 4 * 2.0) * g.r)),
+chosen AS (SELECT g, 1 AS rank, key FROM c_1 UNION ALL SELECT g, 2 AS rank, key FROM c_2 UNION ALL SELECT g, 3 AS rank, key FROM c_3 UNION ALL SELECT g, 4 AS rank, key FROM c_4 UNION ALL SELECT g, 5 AS rank, key FROM c_5 UNION ALL SELECT g, 6 AS rank, key FROM c_6 UNION ALL SELECT g, 7 AS rank, key FROM c_7 UNION ALL SELECT g, 8 AS rank, key FROM c_8 UNION ALL SELECT g, 9 AS rank, key FROM c_9 UNION ALL SELECT g, 10 AS rank, key FROM c_10),
+left_ AS (SELECT g.g, coalesce((SELECT fsum(weight) FROM u10 u WHERE u.g = g.g), 0.0) AS unc FROM g),
+best AS (SELECT min(g) AS g FROM left_ WHERE unc <= 100),
+sol AS (SELECT c.rank::INTEGER AS rank, p.input_id AS point_id, p.vec, (SELECT r FROM r0) AS r_initial, g.r AS r_final,
+                 (g.g + 1)::INTEGER AS n_guesses, l.unc AS uncovered_weight
+               FROM chosen c JOIN best ON c.g = best.g JOIN g ON g.g = c.g JOIN left_ l ON l.g = c.g JOIN pts p ON p.key = c.key)
+SELECT rank, point_id, r_initial, r_final, n_guesses, uncovered_weight FROM sol
