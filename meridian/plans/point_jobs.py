@@ -139,7 +139,8 @@ def cluster_radii_job(spark: SparkSession, base: str) -> DataFrame:
     pts, res = hotspots(spark, base)
     lab = labelled_points(pts, res.center_vecs, HOTSPOT_Z).where(~F.col("is_outlier"))
     stats = lab.groupBy(F.col("center_rank").alias("rank")).agg(
-        F.count(F.lit(1)).alias("n_points"), F.max("dist").alias("max_dist"), F.avg("dist").alias("mean_dist"))
+        F.count(F.lit(1)).alias("n_points"), F.max("dist").alias("max_dist"),
+        (D.exact_sum(F.col("dist")) / F.count(F.lit(1))).alias("mean_dist"))
     ranks = spark.range(1, len(res.center_ids) + 1).select(F.col("id").cast("int").alias("rank"))
     out = ranks.join(F.broadcast(stats), "rank", "left").select(
         "rank", F.coalesce("n_points", F.lit(0).cast("long")).alias("n_points"), "max_dist", "mean_dist")
@@ -359,7 +360,7 @@ def point_set_summary_job(spark: SparkSession, base: str) -> DataFrame:
     counts = wp.groupBy("set_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(F.when(ok, 1).otherwise(0)).cast("long").alias("n_valid"),
-        F.sum(F.when(ok, F.col("weight"))).alias("total_weight"))
+        D.exact_sum(F.when(ok, F.col("weight"))).alias("total_weight"))
     boxes = []
     for name, d in SET_DIMENSIONS.items():
         valid = wp.where((F.col("set_name") == name) & ok)
