@@ -20,6 +20,8 @@ def lines_frame(spark, files):
 
 
 def test_ingest_once_and_skip_resent(spark, scratch_dir):
+    # Made-up drop files: a re-sent copy, a re-sent name without an original,
+    # and a line whose invoice time names no real day.
     files = {
         "drops/2025-01-02/a.csv": [GOOD, "2,P2,,4,2025-01-02 11:00,2,,France", "3,P3,x,1,2025-02-30 10:00,1,C,Italy"],
         "drops/2025-01-02/a-resent.csv": [GOOD, "2,P2,,4,2025-01-02 11:00,2,,France",

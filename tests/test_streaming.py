@@ -16,6 +16,8 @@ from .helpers import assert_same_rows, spark_rows
 
 
 def sales_rows():
+    # Made-up sales rows: late arrivals, null and empty customers, a padded
+    # lower-case country, non-positive quantities and one re-sent row.
     t0 = dt.datetime(2025, 5, 1, 10, 0)
     rows = []
     for i in range(60):
