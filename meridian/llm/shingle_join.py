@@ -6,9 +6,9 @@ sets:
 
 * Equal sets are one class and take part once.
 * Similar sets share answers. Sets that agree on hashed minima are compared
-  with one leader; those linked to it form one star, and from then on a list
-  that holds only members of that star is skipped as a whole, since its pairs
-  can add nothing to the group that the leader already connects.
+  with a leader or two; sets connected by such links form one star, and from
+  then on a list that holds only members of that star is skipped as a whole,
+  since its pairs can add nothing to the group that is already connected.
 * Lists are skipped by position. Every set's shingles stand in one global
   order, rare ones first, and only the first quarter (for 0.75) enters the
   lists, because two linked sets must meet there. The positions at which two
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meridian.llm.components import connected_components
@@ -34,6 +34,8 @@ from meridian.llm.storage import stored
 from meridian.llm.words import mixed, shingles, word_hashes
 
 BANDS = 8
+LEADERS = 2
+LIKELIEST = 8
 BLOCK_SHINGLES = 4_000_000
 MAX_FREQUENT = 2_000_000
 FILTER_BITS = 26
@@ -140,9 +142,11 @@ def _meetings(threshold: float):
     share = threshold / (1 + threshold)
 
     def pairs(cls, star, n, pos) -> Iterator[tuple]:
+        # The smaller set of a pair must meet the other in a still shorter part.
+        short = n - np.ceil(2 * share * n - 1e-6) + 1
         # Sorted by size: partners of a set end where sizes exceed n / threshold.
         last = np.searchsorted(n, np.floor(n / threshold + 1e-9), side="right")
-        for i in range(len(n) - 1):
+        for i in np.flatnonzero(pos < short):
             j = slice(i + 1, last[i])
             bound = (np.minimum(pos[i], pos[j]) + 1 + np.minimum(n[i] - pos[i] - 1, n[j] - pos[j] - 1))
             ok = (star[j] != star[i]) & (bound + 1e-6 >= share * (n[i] + n[j]))
@@ -237,6 +241,46 @@ def _linked(pairs: DataFrame, texts: DataFrame, width: int, threshold: float) ->
             .mapInPandas(_overlaps(width, threshold), "a long, b long"))
 
 
+def _centres(links: DataFrame, connected: DataFrame) -> DataFrame:
+    """The ``centre`` of the star of each linked ``class``: its leader with the most links."""
+    most = (links.groupBy("a").agg(F.count("*").alias("n")).join(connected, F.col("a") == F.col("node"))
+            .groupBy("root").agg(F.max(F.struct("n", "a"))["a"].alias("centre")))
+    return connected.join(stored(most, "centres"), "root").select(F.col("node").alias("class"), "centre")
+
+
+def _stars(keys: DataFrame, texts: DataFrame, width: int, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Links of classes with leaders of their keys, and the stars that these links connect.
+
+    At first the leader of a key is its smallest class; in the second round it
+    is the centre of a star that has the key, so that stragglers find the crowd
+    they belong to. A class is compared with the leaders that most of its keys name.
+    """
+    stars = connected = None
+    for _ in range(2):
+        star = F.lit(None).cast("long") if connected is None else F.col("centre")
+        rows = keys if connected is None else keys.join(_centres(stars, connected), "class", "left")
+        rows = rows.select("class", "key", star.alias("star"))
+        leaders = stored(rows.groupBy("key").agg(F.coalesce(F.min("star"), F.min("class")).alias("leader")), "leaders")
+        votes = (rows.join(leaders, "key").where(F.coalesce("star", "class") != F.col("leader"))
+                 .groupBy("class", "leader").agg(F.count("*").alias("votes")))
+        first = Window.partitionBy("class").orderBy(F.desc("votes"), "leader")
+        compared = stored(votes.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= LEADERS)
+                          .select(F.col("class").alias("b"), F.col("leader").alias("a")), "compared")
+        found = _linked(compared, texts, width, threshold)
+        stars = stored(found if stars is None else stars.union(found), "stars")
+        connected = stored(connected_components(stars), "connected")
+    return stars, connected
+
+
+def _apart(pairs: DataFrame, connected: DataFrame) -> DataFrame:
+    """The pairs whose classes aren't connected yet, with the star of each."""
+    pairs = pairs.select("a", "b", "met")
+    for side in ("a", "b"):
+        roots = connected.select(F.col("node").alias(side), F.col("root").alias("_root"))
+        pairs = pairs.join(roots, side, "left").withColumn(f"star_{side}", F.coalesce("_root", side)).drop("_root")
+    return pairs.where("star_a <> star_b")
+
+
 def near_copy_groups(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
     """Group texts connected by links of Jaccard similarity ``threshold`` or more.
 
@@ -257,49 +301,55 @@ def near_copy_groups(docs: DataFrame, width: int = 5, threshold: float = 0.75) -
         F.min("row_key").alias("row_key"), F.min("doc_id").alias("least_id"),
         F.max("n").alias("n"), F.count("*").alias("copies")), "classes")
 
-    # Stars: the leader of a key is the smallest class that has it; each class
-    # is compared with the leader that most of its keys name.
     keys = profile.where("n > 0").select("class", F.explode("bands").alias("key"))
-    leaders = stored(keys.groupBy("key").agg(F.min("class").alias("leader"), F.max("class").alias("most"))
-                     .where("leader <> most").drop("most"), "leaders")
-    votes = (keys.join(leaders, "key").groupBy("class", "leader").agg(F.count("*").alias("votes"))
-             .groupBy("class").agg(F.max(F.struct("votes", "leader")).alias("best")))
-    compared = stored(votes.select(F.col("class").alias("b"), F.col("best.leader").alias("a"))
-                      .where("a <> b"), "compared")
-    named = compared.select(F.col("a").alias("class")).union(compared.select(F.col("b").alias("class"))).distinct()
+    shared = stored(keys.groupBy("key").agg(F.min("class").alias("one"), F.max("class").alias("other"))
+                    .where("one <> other").select("key"), "shared")
+    keys = stored(keys.join(shared, "key").distinct(), "keys")
+    named = keys.select("class").distinct()
 
     # Texts that have copies or a leader are few; they are set apart by a filter of fixed size.
     crowd_rows = profile.join(classes.where("copies > 1").select("class").union(named).distinct(), "class")
     in_crowd = _row_filter(crowd_rows)
     crowd = stored(rows.where(in_crowd("row_key")).select("row_key", "text").join(
         classes.select("row_key", "class"), "row_key").dropDuplicates(["row_key"]), "crowd")
-    stars = stored(_linked(compared, crowd, width, threshold), "stars")
+    stars, connected = _stars(keys, crowd, width, threshold)
 
     total = profile.agg(F.sum("n")).first()[0] or 0
     frequent = spark.sparkContext.broadcast(frequent_shingles(rows, width, total))
     alone = rows.where(~in_crowd("row_key")).select("text", F.lit(None).cast("string").alias("leader"))
-    starred = crowd.join(stars.select(F.col("b").alias("class"), F.col("a").cast("string").alias("leader")),
+    starred = crowd.join(connected.select(F.col("node").alias("class"), F.col("root").cast("string").alias("leader")),
                          "class", "left").select("text", "leader")
     schema = "token long, class long, star long, n int, pos int"
     entries = alone.union(starred).mapInPandas(_entries(width, threshold, frequent), schema)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    meetings = (entries.repartition(parts, "token").sortWithinPartitions("token", "n")
+    meetings = (entries.repartition(parts, "token").sortWithinPartitions("token", "n", "class")
                 .mapInPandas(_meetings(threshold), "a long, b long, na int, nb int, pa int, pb int"))
     share = threshold / (1 + threshold)
     hopeful = stored(meetings.groupBy("a", "b").agg(
         F.count("*").alias("met"), F.max("na").alias("na"), F.max("nb").alias("nb"),
         F.max("pa").alias("pa"), F.max("pb").alias("pb"))
         .where(F.expr(f"met + least(na - pa - 1, nb - pb - 1) + 1e-6 >= {share} * (na + nb)"))
-        .select("a", "b"), "pairs")
-    wanted = classes.join(hopeful.select(F.col("a").alias("class")).union(
-        hopeful.select(F.col("b").alias("class"))).distinct(), "class").select("row_key", "class")
-    wanted = stored(wanted, "wanted")
-    texts = stored(rows.where(_row_filter(wanted)("row_key")).select("row_key", "text")
-                   .join(wanted, "row_key").dropDuplicates(["row_key"]), "texts")
-    links = stars.union(_linked(hopeful, texts, width, threshold))
-
-    roots = connected_components(links)
-    grouped = classes.join(roots.withColumnRenamed("node", "class"), "class", "left").select(
+        .select("a", "b", (F.col("met") / (F.col("na") + F.col("nb"))).alias("met")), "pairs")
+
+    # One link joins a set to a star, so the likeliest pairs of each come
+    # first, and pairs that it connects need no comparison.
+    links = stars
+    for likeliest in (True, False):
+        hopeful = stored(_apart(hopeful, connected), "apart")
+        tried = hopeful
+        if likeliest:
+            for one, star in (("a", "star_b"), ("b", "star_a")):
+                best = Window.partitionBy(one, star).orderBy(F.desc("met"), "a", "b")
+                tried = tried.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= LIKELIEST).drop("_rank")
+        tried = tried.select("a", "b")
+        wanted = stored(classes.join(tried.select(F.col("a").alias("class")).union(
+            tried.select(F.col("b").alias("class"))).distinct(), "class").select("row_key", "class"), "wanted")
+        texts = stored(rows.where(_row_filter(wanted)("row_key")).select("row_key", "text")
+                       .join(wanted, "row_key").dropDuplicates(["row_key"]), "texts")
+        links = stored(links.union(_linked(tried, texts, width, threshold)), "linked")
+        connected = stored(connected_components(links), "connected")
+
+    grouped = classes.join(connected.withColumnRenamed("node", "class"), "class", "left").select(
         "class", "least_id", "row_key", F.coalesce("root", "class").alias("root"))
     least = grouped.groupBy("root").agg(F.min("least_id").alias("component_id"),
                                         F.min("row_key").alias("component_row"))
