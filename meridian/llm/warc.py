@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meridian.llm.storage import stored
+
 END = b"\r\n\r\n"
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 RECORDS_PER_FILE = 5_000
@@ -39,9 +41,10 @@ def archive_records(pages: DataFrame, least_revisit: int = 0, date: str = "2025-
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url",
                          F.coalesce("html", F.lit("")).alias("html"))
     hashed = pages.withColumn("hash", F.sha1(F.encode("html", "UTF-8")))
-    # Only payloads that occur more than once are looked up.
-    firsts = (hashed.where(F.octet_length("html") >= least_revisit).groupBy("hash")
-              .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    # Only payloads that occur more than once are looked up. Stored, their size
+    # is known before the join, so a short list doesn't make the pages move.
+    firsts = stored(hashed.where(F.octet_length("html") >= least_revisit).groupBy("hash")
+              .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "firsts")
 
     def record(page_id, url, page, first) -> str:
         payload = page.encode("utf-8", "replace")
