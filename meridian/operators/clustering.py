@@ -468,6 +468,9 @@ def weighted_kcenter_outliers(points: DataFrame, k: int, z: float, alpha: float
             keyed = pts.select(F.lit("").alias("_grp"), F.col("point_id").alias("key"), "point_id", "vec", "weight")
             rows = sorted(keyed.groupBy("_grp").applyInPandas(_local_solver(k, z, alpha, d), SOLVED_SCHEMA)
                           .collect(), key=lambda r: r["rank"])
+            if not rows:
+                # No point, or no weight to cover.
+                return KCenterResult([], [], 0.0, 0.0, 0, 0.0)
             head = rows[0]
             return KCenterResult([r["point_id"] for r in rows], [list(r["vec"]) for r in rows],
                                  head["r_initial"], head["r_final"], head["n_guesses"], head["uncovered_weight"])
@@ -569,7 +572,7 @@ def _local_solver(k: int, z: float, alpha: float, dim: int, fixed_radius: float
                     top = balls[c]
                     if not whole:
                         near = np.nonzero(balls >= top - 1e-9 * max(1.0, abs(top)))[0]
-                        if 1 < len(near) <= 256 and np.any(balls[near] != top):
+                        if len(near) > 1 and np.any(balls[near] != top):
                             sums = [exact(w[(G[i] <= gg) & unc]) for i in near]
                             c = int(near[int(np.argmax(sums))])
                     picks.append(c)
@@ -684,6 +687,8 @@ def kcenter_outliers(points: DataFrame, k: int, z: int, parts: int, alpha: float
     solved = grouped_kcenter_outliers(points, k, z, parts, alpha, None, seed, dim, method)
     rows = sorted(solved.collect(), key=lambda r: r["rank"])
     solved.unpersist()
+    if not rows:
+        return KCenterResult([], [], 0.0, 0.0, 0, 0.0, 0)
     head = rows[0]
     return KCenterResult([r["point_id"] for r in rows], [list(r["vec"]) for r in rows],
                          head["r_initial"], head["r_final"], head["n_guesses"], head["uncovered_weight"],

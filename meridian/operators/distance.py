@@ -188,13 +188,14 @@ def radius_join(left: DataFrame, right: DataFrame, radius: float, dim: int | Non
         joined = a.join(b, F.col("a_vec") == F.col("b_vec"))
     else:
         g = _grid_dims(d)
-        # A cell never narrower than the radius; widened when coordinates are
+        # A cell slightly wider than the radius, so that rounding can't put a
+        # pair on the bound two cells apart; widened further when coordinates are
         # so large that cell numbers would not fit a bigint.
         if cell_floor is None:
             spans = [side.select(F.max(F.greatest(*[F.abs(F.col("vec")[i]) for i in range(g)]))).first()[0]
                      for side in (left, right)]
             cell_floor = max(x or 0.0 for x in spans) / float(1 << 40)
-        cell = max(r, cell_floor)
+        cell = max(r * (1 + 1e-9), cell_floor)
         offsets = F.array(*[F.array(*[F.lit(o) for o in combo]) for combo in _offsets(g)])
         a_cells = a.withColumn("_off", F.explode(offsets)).select(
             "a_id", "a_vec", *[(F.floor(F.col("a_vec")[i] / F.lit(cell)) + F.col("_off")[i]).alias(f"_c{i}")

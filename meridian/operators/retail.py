@@ -104,7 +104,7 @@ def top_products(popularity: DataFrame, h: int) -> DataFrame:
 def list_products(popularity: DataFrame) -> DataFrame:
     """Every product in binary string order of product_id, ranked 1, 2, ..."""
     ranked = global_rank(popularity, [F.col("product_id").asc()])
-    return ranked.select("rank", "product_id", "popularity")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "product_id", "popularity")
 
 
 def popularity_by_country(tx: DataFrame) -> DataFrame:

@@ -81,6 +81,13 @@ def weighted_coreset_job(spark: SparkSession, base: str, size: int = 111, parts:
     return C.weighted_coreset(_pickups(spark, base), size, parts, dim=2).select("part", "rank", "point_id", "weight")
 
 
+def weighted_coreset_seeded_job(spark: SparkSession, base: str, size: int = 111, parts: int = 8,
+                                seed: int = 1) -> DataFrame:
+    """The coreset from a seeded first pick in each part, to see how much a solution depends on the start."""
+    return C.weighted_coreset(_pickups(spark, base), size, parts, seed, dim=2).select(
+        "part", "rank", "point_id", "weight")
+
+
 def kcenter_outliers_job(spark: SparkSession, base: str, k: int = 10, z: int = 100, parts: int = 8,
                          alpha: float = 2.0) -> DataFrame:
     C._check(k=k, z=z, parts=parts, alpha=alpha)

@@ -3,7 +3,6 @@ drop files exactly once, and a running popularity table merged day by day."""
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,10 +58,6 @@ def dedup_purchases_job(spark: SparkSession, base: str, table: str = "purchases_
 # ---------------------------------------------------------------- exactly-once loading
 
 
-def _batch_id(names: list[str]) -> str:
-    return hashlib.sha1("\n".join(sorted(names)).encode()).hexdigest()[:16]
-
-
 def ingest_purchase_files(lines: DataFrame, table: str) -> DataFrame:
     """Load the lines of files not loaded before into the sales table ``table``.
 
@@ -70,9 +65,10 @@ def ingest_purchase_files(lines: DataFrame, table: str) -> DataFrame:
     lines, both partitioned by ``batch``; ``table/ledger`` lists loaded files
     with their batch and is the commit point. A batch is the set of new
     files of one run, named by a hash of its file names, so a run stopped
-    before its ledger entry is redone under the same name and overwrites
-    its own partial output; rows of batches absent from the ledger are never
-    read. Re-sent copies of a file (same lines under '-resent.csv') are
+    before its ledger entries is redone under the same name and overwrites
+    its own partial output. A row counts only if the ledger names its file
+    with its batch, so a run stopped while it wrote the ledger loses and
+    repeats nothing either. Re-sent copies of a file (same lines under '-resent.csv') are
     skipped. Returns the committed rows.
     """
     spark = lines.sparkSession
@@ -81,24 +77,24 @@ def ingest_purchase_files(lines: DataFrame, table: str) -> DataFrame:
     fresh = without_resent(lines)
     if ledger is not None:
         fresh = fresh.join(ledger.select("file_name"), "file_name", "left_anti")
-    names = [r[0] for r in fresh.select("file_name").distinct().collect()]
-    if names:
-        batch = _batch_id(names)
-        todo = fresh.where(F.col("file_name").isin(names))
-        (typed_sales_lines(todo).withColumn("batch", F.lit(batch))
+    files = fresh.select("file_name").distinct()
+    batch = files.agg(F.sum(F.xxhash64("file_name").cast("decimal(38,0)"))).first()[0]
+    if batch is not None:
+        batch = f"files_{batch}"
+        (typed_sales_lines(fresh).withColumn("batch", F.lit(batch))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
          .parquet(rows_path))
-        bad = classify_sales_lines(todo, full=True).where(F.col("reason").isNotNull())
+        bad = classify_sales_lines(fresh, full=True).where(F.col("reason").isNotNull())
         (bad.select("file_name", "line_no", "reason", "line", F.lit(batch).alias("batch"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
          .parquet(bad_path))
-        entries = spark.createDataFrame([(n, batch) for n in names], "file_name string, batch string")
-        entries.write.mode("append").parquet(ledger_path)
-    committed = spark.read.parquet(ledger_path).select("batch").distinct()
-    loaded = read_if_exists(spark, rows_path)
-    if loaded is None:
+        (files.withColumn("batch", F.lit(batch)).checkpoint(eager=True)
+         .write.mode("append").parquet(ledger_path))
+    ledger, loaded = read_if_exists(spark, ledger_path), read_if_exists(spark, rows_path)
+    if ledger is None or loaded is None:
         return typed_sales_lines(lines.limit(0))
-    return loaded.join(F.broadcast(committed), "batch").drop("batch")
+    committed = ledger.select("file_name", "batch").distinct()
+    return loaded.join(committed, ["file_name", "batch"], "left_semi").drop("batch")
 
 
 def ingest_purchase_files_job(spark: SparkSession, base: str, table: str = "sales_loaded") -> DataFrame:
@@ -132,8 +128,11 @@ def merge_days(tx: DataFrame, table: str, days: list | None = None) -> DataFrame
     kept = R.filter_sales(tx, R.ALL).select(
         "product_id", F.coalesce(F.col("customer_id"), F.lit("")).alias("customer_id"),
         utc_date("received_ts").alias("day"))
+    merged = read_if_exists(spark, seen_path)
     if days is not None:
         kept = kept.where(F.col("day").isin(list(days)))
+    elif merged is not None:
+        kept = kept.join(merged.select("day").distinct(), "day", "left_anti").checkpoint(eager=True)
     pairs_now = read_if_exists(spark, pairs_path)
     new_days = [r[0] for r in kept.select("day").distinct().collect()]
     if new_days:
@@ -158,7 +157,9 @@ def merge_days(tx: DataFrame, table: str, days: list | None = None) -> DataFrame
     seen_all = read_if_exists(spark, seen_path)
     if pairs_all is None or seen_all is None:
         return spark.createDataFrame([], "product_id string, popularity bigint, first_day date, last_day date")
-    pop = pairs_all.groupBy("product_id").agg(F.count(F.lit(1)).alias("popularity"))
+    # Days merged out of order leave a pair under several days.
+    buyers = pairs_all.select("product_id", "customer_id").distinct()
+    pop = buyers.groupBy("product_id").agg(F.count(F.lit(1)).alias("popularity"))
     span = seen_all.groupBy("product_id").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     products = pop.join(span, "product_id").select("product_id", "popularity", "first_day", "last_day")
     products.write.mode("overwrite").parquet(out_path)

@@ -10,7 +10,6 @@ checkpoint folder. A folder is only chosen here when the session has none.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.ansi.enabled": "true",
@@ -66,11 +66,10 @@ def warehouse_path(spark: SparkSession, *parts: str) -> str:
 
 
 def stream_checkpoint(spark: SparkSession, name: str) -> str:
-    """Checkpoint location of a named streaming query under the shared folder."""
-    root = checkpoint_root(spark)
-    return os.path.join(root, "streams", name)
-
+    """Checkpoint location of a named streaming query, the same for every application.
 
-def scratch_name(prefix: str) -> str:
-    """A fresh, unique name for intermediate tables of one run."""
-    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+    It lies in the configured folder itself: the folder that Spark makes in it
+    for ``checkpoint()`` is a new one for each application.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or warehouse_path(spark, "_checkpoints")
+    return os.path.join(root, "streams", name)

@@ -62,15 +62,9 @@ JOBS = {
     "validate_points": P.validate_points_job,
     "farthest_first": P.farthest_first_job,
     "plain_kcenter": P.plain_kcenter_job,
-    "weighted_coreset": P.weighted_coreset_job,
     "greedy_cover": P.greedy_cover_job,
     "weighted_kcenter_outliers": P.weighted_kcenter_outliers_job,
     "clustering_report": P.clustering_report_job,
-    "kcenter_outliers": P.kcenter_outliers_job,
-    "pickup_hotspots": P.pickup_hotspots_job,
-    "pickup_outliers": P.pickup_outliers_job,
-    "label_points": P.label_points_job,
-    "cluster_radii": P.cluster_radii_job,
     "point_set_summary": P.point_set_summary_job,
     "ingest_point_files": P.ingest_point_files_job,
     "two_round_clustering_job": P.two_round_clustering_job,

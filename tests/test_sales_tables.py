@@ -1,6 +1,8 @@
 """Loading drop files exactly once, and the running popularity table."""
 
 import datetime as dt
+import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -67,3 +69,27 @@ def test_quality_report_and_dedup(spark):
     assert q.n_nonpositive == sum(1 for r in rows if r[3] <= 0)
     assert q.n_late == sum(1 for r in rows if r[8] > r[4] + dt.timedelta(hours=24))
     assert dedup_purchases(df).count() == len(rows) - 1
+
+
+def test_days_merged_out_of_order_count_a_buyer_once(spark, scratch_dir):
+    # Made-up sales: one customer buys the same product on two days.
+    rows = [("1", "A", 1, "c1", "Italy", f"2025-01-0{d} 10:00:00") for d in (3, 5)]
+    tx = spark.createDataFrame(rows, "invoice_no string, product_id string, quantity long, customer_id string, "
+                                     "country string, received string")
+    tx = tx.withColumn("received_ts", F.to_timestamp("received"))
+    merge_days(tx, f"{scratch_dir}/t", [dt.date(2025, 1, 5)])
+    got = merge_days(tx, f"{scratch_dir}/t").collect()
+    assert [(r.product_id, r.popularity) for r in got] == [("A", 1)]
+
+
+def test_half_written_ledger_repeats_no_line(spark, scratch_dir):
+    line = "1,A,name,2,2025-01-03 10:00,1.5,c1,Italy"
+    files = lines_frame(spark, {"drops/a.csv": [line], "drops/b.csv": [line.replace("c1", "c2")]})
+    table = f"{scratch_dir}/sales"
+    assert ingest_purchase_files(files, table).count() == 2
+    ledger = spark.read.parquet(f"{table}/ledger").where("file_name like '%a.csv'").collect()
+    spark.createDataFrame(ledger).write.parquet(f"{scratch_dir}/half/ledger")
+    for part in ("rows", "quarantine"):
+        if os.path.exists(f"{table}/{part}"):
+            shutil.copytree(f"{table}/{part}", f"{scratch_dir}/half/{part}")
+    assert ingest_purchase_files(files, f"{scratch_dir}/half").count() == 2
