@@ -4,8 +4,9 @@ A graph links every vector to close ones. It starts from blocks of vectors that
 random directions place side by side, and improves by joins: a neighbour of a
 neighbour is likely a neighbour. Each round sends every vector to the nodes
 that it is linked with, compares what meets there, and keeps the best links.
-Queries walk the graph greedily: from a few entry points, the links of the best
-nodes found so far are followed until these no longer change.
+Queries walk the graph greedily: from a few entry points, the links of the
+nearest nodes not yet followed are followed, some at a time, until all of the
+best nodes found are. Nodes that nearer ones push out are never followed.
 
 Equal vectors are one node, so a crowd of copies takes one place in the graph
 and comes back whole in the answers. Vectors travel in half precision; the
@@ -26,8 +27,9 @@ from meridian.llm.storage import stored
 LINKS = 24                # links kept for each node
 BLOCK = 256               # vectors compared at the start
 STARTS = 3                # orders from which blocks are cut
-ROUNDS = 5
-BEAM = 192                # nodes that a query keeps
+ROUNDS = 8
+BEAM = 384                # nodes that a query keeps
+WAVE = 128                # nodes whose links a query follows in one step
 ENTRIES = 32
 MOST_STEPS = 12
 
@@ -124,6 +126,18 @@ def _top(links: DataFrame, by: str, most: int) -> DataFrame:
     return links.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= most).drop("_rank")
 
 
+def _improved(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The links after one round in which neighbours of neighbours meet."""
+    # A popular node hears from its closest admirers only, which bounds what meets anywhere.
+    ends = links.select(F.col("a").alias("at"), F.col("b").alias("node")).union(
+        _top(links, "b", LINKS).select(F.col("b").alias("at"), F.col("a").alias("node"))).distinct()
+    ends = ends.union(nodes.select(F.col("node").alias("at"), "node"))
+    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sent = ends.join(nodes.select("node", "x"), "node").repartition(parts, "at").sortWithinPartitions("at")
+    better = sent.select("at", "node", "x").mapInPandas(_met, "a long, b long, near float")
+    return stored(_top(links.union(better).groupBy("a", "b").agg(F.max("near").alias("near")), "a", LINKS), "graph")
+
+
 def build_graph(nodes: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Links ``a`` -> ``b`` of similarity ``near`` between ``nodes`` (``node``, ``x``, ``places``)."""
     spark = nodes.sparkSession
@@ -136,19 +150,13 @@ def build_graph(nodes: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         found = ordered.select("node", "x").mapInPandas(_block_links, schema)
         links = found if links is None else links.union(found)
     links = stored(_top(links.distinct(), "a", LINKS), "graph")
-    vectors = nodes.select("node", "x")
     for _ in range(rounds):
-        # A popular node hears from its closest admirers only, which bounds what meets anywhere.
-        ends = links.select(F.col("a").alias("at"), F.col("b").alias("node")).union(
-            _top(links, "b", LINKS).select(F.col("b").alias("at"), F.col("a").alias("node"))).distinct()
-        ends = ends.union(nodes.select(F.col("node").alias("at"), "node"))
-        sent = ends.join(vectors, "node").repartition(parts, "at").sortWithinPartitions("at")
-        better = sent.select("at", "node", "x").mapInPandas(_met, schema)
-        links = stored(_top(links.union(better).groupBy("a", "b").agg(F.max("near").alias("near")), "a", LINKS), "graph")
+        links = _improved(links, nodes)
     return links
 
 
-def search_graph(links: DataFrame, nodes: DataFrame, queries: DataFrame, beam: int = BEAM) -> DataFrame:
+def search_graph(links: DataFrame, nodes: DataFrame, queries: DataFrame, beam: int = BEAM,
+                 wave: int = WAVE) -> DataFrame:
     """The nodes that greedy search finds for ``queries`` (``query``, ``x``): ``query``, ``node``, ``near``."""
     both = links.select("a", "b").union(_top(links, "b", LINKS).select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = stored(both.distinct(), "graph")
@@ -168,16 +176,19 @@ def search_graph(links: DataFrame, nodes: DataFrame, queries: DataFrame, beam: i
     best = scored(queries.select("query").crossJoin(F.broadcast(entries)).union(own).distinct()).withColumn(
         "open", F.lit(True))
     order = Window.partitionBy("query").orderBy(F.desc("near"), "node")
+    opened = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for _ in range(MOST_STEPS):
         best = stored(best.groupBy("query", "node").agg(F.max("near").alias("near"), F.min("open").alias("open"))
-                      .withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= beam).drop("_rank"), "beam")
-        front = best.where("open")
+                      .withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= beam).drop("_rank")
+                      .withColumn("next", F.col("open") & (F.count_if("open").over(opened) <= wave)), "beam")
+        front = best.where("next")
         if front.isEmpty():
             break
         reached = (front.select("query", F.col("node").alias("a")).join(both, "a")
                    .select("query", F.col("b").alias("node")).distinct()
                    .join(best.select("query", "node"), ["query", "node"], "left_anti"))
-        best = best.withColumn("open", F.lit(False)).union(scored(reached).withColumn("open", F.lit(True)))
+        best = best.select("query", "node", "near", F.expr("open and not next").alias("open")).union(
+            scored(reached).withColumn("open", F.lit(True)))
     return best.select("query", "node", "near").distinct()
 
 
