@@ -36,6 +36,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -238,9 +239,12 @@ def traverse(parted: DataFrame, size: int, snapshots=None, dim: int | None = Non
     if method == "grouped":
         return _traverse_grouped(parted, size, snaps, d, seed)
     if method == "rounds":
-        if d == PER_GROUP:
-            raise ValueError("problems of different dimensions need the grouped traversal")
-        return _traverse_rounds(parted, size, snaps, d, seed)
+        if d != PER_GROUP:
+            return _traverse_rounds(parted, size, snaps, d, seed)
+        # Problems of one dimension share their jobs.
+        dims = sorted(r[0] for r in parted.select(F.size("vec")).distinct().collect())
+        found = [_traverse_rounds(parted.where(F.size("vec") == n), size, snaps, n, seed) for n in dims]
+        return reduce(DataFrame.unionByName, found)
     raise ValueError(f"unknown method {method!r}")
 
 

@@ -245,3 +245,16 @@ def test_hotspot_drift_matches_separate_solves(spark, sf001):
         best = min((math.dist(v, e), i + 1) for i, e in enumerate(early.center_vecs))
         assert r.earlier_rank == best[1]
         assert r.drift == pytest.approx(best[0], abs=1e-12)
+
+
+def test_sets_of_any_size_and_dimension_together(spark):
+    sets = {"line": random_points(30, 1, 4), "space": random_points(25, 3, 5), "one": [(2.0, 7.0)]}
+    rows = [(name, i, [float(x) for x in p], 1.0) for name, pts in sets.items() for i, p in enumerate(pts)]
+    points = spark.createDataFrame(rows, "set_name string, point_id long, vec array<double>, weight double")
+    found = {}
+    for method in ("auto", "grouped", "rounds"):
+        solved = C.grouped_kcenter_outliers(points, 3, 2, 4, group="set_name", dim=C.PER_GROUP, method=method)
+        found[method] = sorted((r["_grp"], r["rank"], r["point_id"], round(r["r_final"], 9)) for r in solved.collect())
+        solved.unpersist()
+    assert found["auto"] == found["grouped"] == found["rounds"]
+    assert {row[0] for row in found["auto"]} == set(sets)
