@@ -5,6 +5,8 @@ least the threshold. The join is exact and skips work by the relations between
 sets:
 
 * Equal sets are one class and take part once.
+* Most list entries meet no set of similar size. Entries travel packed, and
+  only those that do meet one go on.
 * Similar sets share answers. Sets that agree on hashed minima are compared
   with a leader or two; sets connected by such links form one star, and from
   then on a list that holds only members of that star is skipped as a whole,
@@ -12,8 +14,9 @@ sets:
 * Lists are skipped by position. Every set's shingles stand in one global
   order, rare ones first, and only the first quarter (for 0.75) enters the
   lists, because two linked sets must meet there. The positions at which two
-  sets meet, and how often they do, bound their overlap; pairs whose bound is
-  too low are dropped without reading the sets.
+  sets meet, and how often they do, bound their overlap; so does a bitmap that
+  travels with every entry, since sets differ at least where their bitmaps do.
+  Pairs whose bound is too low are dropped without reading the sets.
 
 What is left is compared on the whole sets. Classes are named by a 64-bit
 hash of the set together with its size; two different sets of the same size share a name with a
@@ -39,6 +42,8 @@ LIKELIEST = 8
 BLOCK_SHINGLES = 4_000_000
 MAX_FREQUENT = 2_000_000
 FILTER_BITS = 26
+ENTRY = np.dtype([("token", np.uint64), ("class", np.int64), ("n", np.int32), ("pos", np.int32)])
+BITMAP_BITS = 256
 
 
 def _band_keys(tokens: np.ndarray) -> np.ndarray:
@@ -58,16 +63,22 @@ def _set_name(tokens: np.ndarray) -> np.int64:
     return mixed(np.array([mixed(tokens).sum(dtype=np.uint64) + np.uint64(len(tokens))])).view(np.int64)[0]
 
 
+def _bitmap(tokens: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each bit; one more or less changes one bit."""
+    odd = np.bincount((tokens % np.uint64(BITMAP_BITS)).view(np.int64), minlength=BITMAP_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
 def _profiles(width: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
             for words in word_hashes(pdf["text"]):
                 tokens = shingles(words, width)
-                rows.append((len(tokens), _set_name(tokens), _band_keys(tokens).view(np.int64)))
+                rows.append((len(tokens), _set_name(tokens), _bitmap(tokens), _band_keys(tokens).view(np.int64)))
             yield pd.DataFrame({"doc_id": pdf["doc_id"], "row_key": pdf["row_key"],
                                 "n": [r[0] for r in rows], "class": [r[1] for r in rows],
-                                "bands": [r[2] for r in rows]})
+                                "bits": [r[2] for r in rows], "bands": [r[3] for r in rows]})
     return run
 
 
@@ -108,32 +119,66 @@ def frequent_shingles(texts: DataFrame, width: int, total: int) -> tuple[np.ndar
     return tokens[order], found["n"].to_numpy()[order]
 
 
-def _entries(width: int, threshold: float, frequent):
-    """List entries of a text: the first shingles of its set in the global order."""
+def _first_shingles(tokens: np.ndarray, threshold: float, frequent) -> np.ndarray:
+    """The first shingles of a set in the global order; linked sets share one of them."""
+    common, counts = frequent
+    n = len(tokens)
+    if len(common) and n:
+        at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
+        rank = np.where(common[at] == tokens, counts[at], 0)
+        tokens = tokens[np.argsort(rank, kind="stable")]
+    return tokens[:n - int(np.ceil(threshold * n - 1e-9)) + 1] if n else tokens
+
+
+def _packed_entries(width: int, threshold: float, frequent, buckets: int):
+    """List entries, many to a row, dealt into buckets of lists; equal sets of a task give theirs once."""
+    def dealt(parts: list[np.ndarray]) -> pd.DataFrame:
+        entries = np.concatenate(parts)
+        bucket = (entries["token"] % np.uint64(buckets)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        filled, starts = np.unique(bucket[order], return_index=True)
+        return pd.DataFrame({"bucket": filled, "entries": [
+            e.tobytes() for e in np.split(entries[order], starts[1:])]})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        common, counts = frequent.value
+        seen: set[int] = set()
+        parts: list[np.ndarray] = []
+        size = 0
         for pdf in batches:
-            parts, ns, names = [], [], []
             for words in word_hashes(pdf["text"]):
                 tokens = shingles(words, width)
-                n = len(tokens)
-                names.append(_set_name(tokens))
-                if len(common) and n:
-                    at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
-                    rank = np.where(common[at] == tokens, counts[at], 0)
-                    tokens = tokens[np.argsort(rank, kind="stable")]
-                parts.append(tokens[:n - int(np.ceil(threshold * n - 1e-9)) + 1] if n else tokens)
-                ns.append(n)
-            lengths = [len(p) for p in parts]
-            if sum(lengths):
-                names = np.array(names, np.int64)
-                star = [name if leader is None else int(leader) for name, leader in zip(names, pdf["leader"])]
-                yield pd.DataFrame({
-                    "token": np.concatenate(parts).view(np.int64),
-                    "class": np.repeat(names, lengths),
-                    "star": np.repeat(np.array(star, np.int64), lengths),
-                    "n": np.repeat(np.array(ns, np.int32), lengths),
-                    "pos": np.concatenate([np.arange(k, dtype=np.int32) for k in lengths])})
+                name = int(_set_name(tokens))
+                if name in seen or not len(tokens):
+                    continue
+                seen.add(name)
+                first = _first_shingles(tokens, threshold, frequent.value)
+                entries = np.empty(len(first), ENTRY)
+                entries["token"], entries["class"], entries["n"] = first, name, len(tokens)
+                entries["pos"] = np.arange(len(first))
+                parts.append(entries)
+                size += len(entries)
+                if size >= BLOCK_SHINGLES:
+                    yield dealt(parts)
+                    parts, size = [], 0
+        if parts:
+            yield dealt(parts)
+    return run
+
+
+def _meeting_entries(threshold: float):
+    """The entries of a bucket that share a list with another set of similar size."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        entries = np.frombuffer(b"".join(pdf["entries"]), ENTRY)
+        entries = entries[np.lexsort((entries["class"], entries["n"], entries["token"]))]
+        new = np.ones(len(entries), bool)
+        new[1:] = (entries["token"][1:] != entries["token"][:-1]) | (entries["class"][1:] != entries["class"][:-1])
+        entries = entries[new]
+        token, n = entries["token"], entries["n"]
+        # Sorted by size, so a set whose neighbours aren't similar in size has no similar one at all.
+        near = (token[1:] == token[:-1]) & (n[:-1] >= threshold * n[1:] - 1e-9)
+        entries = entries[np.append(near, False) | np.insert(near, 0, False)]
+        return pd.DataFrame({"token": entries["token"].view(np.int64) if len(entries) else np.empty(0, np.int64),
+                             **{c: entries[c] for c in ("class", "n", "pos")}})
     return run
 
 
@@ -141,7 +186,7 @@ def _meetings(threshold: float):
     """Pairs of sets of different stars that meet in a list and may still overlap enough."""
     share = threshold / (1 + threshold)
 
-    def pairs(cls, star, n, pos) -> Iterator[tuple]:
+    def pairs(cls, star, n, pos, bits) -> Iterator[tuple]:
         # The smaller set of a pair must meet the other in a still shorter part.
         short = n - np.ceil(2 * share * n - 1e-6) + 1
         # Sorted by size: partners of a set end where sizes exceed n / threshold.
@@ -150,8 +195,11 @@ def _meetings(threshold: float):
             j = slice(i + 1, last[i])
             bound = (np.minimum(pos[i], pos[j]) + 1 + np.minimum(n[i] - pos[i] - 1, n[j] - pos[j] - 1))
             ok = (star[j] != star[i]) & (bound + 1e-6 >= share * (n[i] + n[j]))
-            if ok.any():
-                k = np.flatnonzero(ok) + i + 1
+            k = np.flatnonzero(ok) + i + 1
+            if len(k):
+                apart = np.bitwise_count(bits[k] ^ bits[i]).sum(axis=1, dtype=np.int32)
+                k = k[(n[i] + n[k] - apart) / 2 + 1e-6 >= share * (n[i] + n[k])]
+            if len(k):
                 yield np.full(len(k), cls[i]), cls[k], np.full(len(k), n[i]), n[k], np.full(len(k), pos[i]), pos[k]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -187,6 +235,7 @@ def _meetings(threshold: float):
 
         for pdf in batches:
             cols = [pdf[c].to_numpy() for c in ("token", "class", "star", "n", "pos")]
+            cols.append(np.frombuffer(b"".join(pdf["bits"]), np.uint64).reshape(len(pdf), -1))
             if rest is not None:
                 cols = [np.concatenate([r, c]) for r, c in zip(rest, cols)]
             if not len(cols[0]):
@@ -296,32 +345,30 @@ def near_copy_groups(docs: DataFrame, width: int = 5, threshold: float = 0.75) -
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                        F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row_key"))
     profile = stored(rows.mapInPandas(
-        _profiles(width), "doc_id long, row_key long, n int, class long, bands array<long>"), "profiles")
+        _profiles(width), "doc_id long, row_key long, n int, class long, bits binary, bands array<long>"), "profiles")
     classes = stored(profile.where("n > 0").groupBy("class").agg(
         F.min("row_key").alias("row_key"), F.min("doc_id").alias("least_id"),
-        F.max("n").alias("n"), F.count("*").alias("copies")), "classes")
-
-    keys = profile.where("n > 0").select("class", F.explode("bands").alias("key"))
-    shared = stored(keys.groupBy("key").agg(F.min("class").alias("one"), F.max("class").alias("other"))
-                    .where("one <> other").select("key"), "shared")
-    keys = stored(keys.join(shared, "key").distinct(), "keys")
-    named = keys.select("class").distinct()
-
-    # Texts that have copies or a leader are few; they are set apart by a filter of fixed size.
-    crowd_rows = profile.join(classes.where("copies > 1").select("class").union(named).distinct(), "class")
-    in_crowd = _row_filter(crowd_rows)
-    crowd = stored(rows.where(in_crowd("row_key")).select("row_key", "text").join(
-        classes.select("row_key", "class"), "row_key").dropDuplicates(["row_key"]), "crowd")
-    stars, connected = _stars(keys, crowd, width, threshold)
+        F.min("bits").alias("bits")), "classes")
 
     total = profile.agg(F.sum("n")).first()[0] or 0
     frequent = spark.sparkContext.broadcast(frequent_shingles(rows, width, total))
-    alone = rows.where(~in_crowd("row_key")).select("text", F.lit(None).cast("string").alias("leader"))
-    starred = crowd.join(connected.select(F.col("node").alias("class"), F.col("root").cast("string").alias("leader")),
-                         "class", "left").select("text", "leader")
-    schema = "token long, class long, star long, n int, pos int"
-    entries = alone.union(starred).mapInPandas(_entries(width, threshold, frequent), schema)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(4 * parts, total // BLOCK_SHINGLES)
+    lists = stored(rows.select("text").mapInPandas(_packed_entries(width, threshold, frequent, buckets),
+                                                   "bucket int, entries binary").groupBy("bucket")
+                   .applyInPandas(_meeting_entries(threshold), "token long, class long, n int, pos int"), "lists")
+    wanted = stored(classes.join(lists.select("class").distinct(), "class").select("row_key", "class"), "meeting")
+    texts = stored(rows.where(_row_filter(wanted)("row_key")).select("row_key", "text")
+                   .join(wanted, "row_key").dropDuplicates(["row_key"]), "texts")
+
+    keys = stored(profile.join(wanted.select("row_key", "class"), ["row_key", "class"])
+                  .select("class", F.explode("bands").alias("key")).distinct(), "keys")
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    stars, connected = _stars(stored(keys.join(shared, "key"), "keys"), texts, width, threshold)
+
+    starred = stored(classes.join(connected.withColumnRenamed("node", "class"), "class", "left").select(
+        "class", "bits", F.coalesce("root", "class").alias("star")), "starred")
+    entries = lists.join(starred, "class")
     meetings = (entries.repartition(parts, "token").sortWithinPartitions("token", "n", "class")
                 .mapInPandas(_meetings(threshold), "a long, b long, na int, nb int, pa int, pb int"))
     share = threshold / (1 + threshold)
@@ -341,12 +388,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, threshold: float = 0.75) -
             for one, star in (("a", "star_b"), ("b", "star_a")):
                 best = Window.partitionBy(one, star).orderBy(F.desc("met"), "a", "b")
                 tried = tried.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= LIKELIEST).drop("_rank")
-        tried = tried.select("a", "b")
-        wanted = stored(classes.join(tried.select(F.col("a").alias("class")).union(
-            tried.select(F.col("b").alias("class"))).distinct(), "class").select("row_key", "class"), "wanted")
-        texts = stored(rows.where(_row_filter(wanted)("row_key")).select("row_key", "text")
-                       .join(wanted, "row_key").dropDuplicates(["row_key"]), "texts")
-        links = stored(links.union(_linked(tried, texts, width, threshold)), "linked")
+        links = stored(links.union(_linked(tried.select("a", "b"), texts, width, threshold)), "linked")
         connected = stored(connected_components(links), "connected")
 
     grouped = classes.join(connected.withColumnRenamed("node", "class"), "class", "left").select(
@@ -354,7 +396,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, threshold: float = 0.75) -
     least = grouped.groupBy("root").agg(F.min("least_id").alias("component_id"),
                                         F.min("row_key").alias("component_row"))
     answer = stored(grouped.select("class", "root").join(least, "root").drop("root"), "answer")
-    return profile.drop("bands").join(answer, "class", "left").select(
+    return profile.drop("bits", "bands").join(answer, "class", "left").select(
         "doc_id", "row_key", F.col("n").cast("long").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
         F.when(F.col("n") > 0, F.col("component_row")).otherwise(F.col("row_key")).alias("component_row"))
