@@ -43,7 +43,8 @@ BLOCK_SHINGLES = 4_000_000
 MAX_FREQUENT = 2_000_000
 FILTER_BITS = 26
 ENTRY = np.dtype([("token", np.uint64), ("class", np.int64), ("n", np.int32), ("pos", np.int32)])
-BITMAP_BITS = 256
+BITMAP_BITS = 256         # travels with every list entry
+WIDE_BITS = 4096          # compared once for each pair, for longer texts
 
 
 def _band_keys(tokens: np.ndarray) -> np.ndarray:
@@ -63,9 +64,9 @@ def _set_name(tokens: np.ndarray) -> np.int64:
     return mixed(np.array([mixed(tokens).sum(dtype=np.uint64) + np.uint64(len(tokens))])).view(np.int64)[0]
 
 
-def _bitmap(tokens: np.ndarray) -> np.ndarray:
+def _bitmap(tokens: np.ndarray, width: int = BITMAP_BITS) -> bytes:
     """Whether an odd number of shingles falls on each bit; one more or less changes one bit."""
-    odd = np.bincount((tokens % np.uint64(BITMAP_BITS)).view(np.int64), minlength=BITMAP_BITS) & 1
+    odd = np.bincount((tokens % np.uint64(width)).view(np.int64), minlength=width) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
@@ -235,7 +236,7 @@ def _meetings(threshold: float):
 
         for pdf in batches:
             cols = [pdf[c].to_numpy() for c in ("token", "class", "star", "n", "pos")]
-            cols.append(np.frombuffer(b"".join(pdf["bits"]), np.uint64).reshape(len(pdf), -1))
+            cols.append(np.frombuffer(b"".join(pdf["bits"]), np.uint64).reshape(-1, BITMAP_BITS // 64))
             if rest is not None:
                 cols = [np.concatenate([r, c]) for r, c in zip(rest, cols)]
             if not len(cols[0]):
@@ -270,6 +271,26 @@ def _row_filter(rows: DataFrame):
     return passes
 
 
+def _wide_bitmaps(width: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            sets = [shingles(words, width) for words in word_hashes(pdf["text"])]
+            yield pd.DataFrame({"class": pdf["class"], "n": [len(s) for s in sets],
+                                "bits": [_bitmap(s, WIDE_BITS) for s in sets]})
+    return run
+
+
+def _close_bitmaps(threshold: float):
+    """Keep the pairs whose wide bitmaps allow enough overlap."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            a, b = (np.frombuffer(b"".join(pdf[c]), np.uint64).reshape(-1, WIDE_BITS // 64) for c in ("bits_a", "bits_b"))
+            both = (pdf["n_a"] + pdf["n_b"]).to_numpy()
+            apart = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+            yield pdf.loc[(both - apart) / 2 + 1e-6 >= threshold / (1 + threshold) * both, ["a", "b", "met"]]
+    return run
+
+
 def _overlaps(width: int, threshold: float):
     """Keep the pairs whose whole sets are similar enough."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -378,6 +399,12 @@ def near_copy_groups(docs: DataFrame, width: int = 5, threshold: float = 0.75) -
         .where(F.expr(f"met + least(na - pa - 1, nb - pb - 1) + 1e-6 >= {share} * (na + nb)"))
         .select("a", "b", (F.col("met") / (F.col("na") + F.col("nb"))).alias("met")), "pairs")
 
+    bitmaps = stored(texts.mapInPandas(_wide_bitmaps(width), "class long, n int, bits binary"), "bitmaps")
+    for side in ("a", "b"):
+        hopeful = hopeful.join(bitmaps.select(
+            F.col("class").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), side)
+    hopeful = stored(hopeful.mapInPandas(_close_bitmaps(threshold), "a long, b long, met double"), "close")
+
     # One link joins a set to a star, so the likeliest pairs of each come
     # first, and pairs that it connects need no comparison.
     links = stars
@@ -388,7 +415,9 @@ def near_copy_groups(docs: DataFrame, width: int = 5, threshold: float = 0.75) -
             for one, star in (("a", "star_b"), ("b", "star_a")):
                 best = Window.partitionBy(one, star).orderBy(F.desc("met"), "a", "b")
                 tried = tried.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= LIKELIEST).drop("_rank")
-        links = stored(links.union(_linked(tried.select("a", "b"), texts, width, threshold)), "linked")
+        tried = stored(tried.select("a", "b"), "tried")
+        hopeful = hopeful.join(tried, ["a", "b"], "left_anti")
+        links = stored(links.union(_linked(tried, texts, width, threshold)), "linked")
         connected = stored(connected_components(links), "connected")
 
     grouped = classes.join(connected.withColumnRenamed("node", "class"), "class", "left").select(
