@@ -2,15 +2,19 @@
 
 Texts and items are turned into templates: numbers, units after numbers and
 names become typed placeholders, other words are lower-cased. Runs of template
-tokens are hashed and joined with those of the items. Along one alignment of a
-text with an item the replaced values must be consistent: where the item
-repeats a value, the text repeats one too. Enough consistent runs make a match.
+tokens are hashed and joined with those of the items; runs with few literal
+words are too general for that and keep their values. An item's runs are
+counted together over neighbouring alignments, so that words put in or left out
+don't part a copy. The replaced values must be consistent: runs with a value
+that the item repeats and the text doesn't are left out. Enough runs make a match.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,71 +29,131 @@ UNITS = set("mm cm m km inch inches ft feet yard yards mile miles mg g kg lb lbs
             "kilograms ton tons ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours "
             "day days week weeks month months year years dollar dollars euro euros cent cents degree degrees percent "
             "meter meters metre metres kilometer kilometers".split()) | set("%$€£°")
-WINDOW = 8                # template tokens in a run
-LITERAL = 4               # of them, words that stand for themselves
+WINDOW = 8                # template tokens in a run; a shorter item is one run
+SHORTEST = 3              # items of one or two tokens stand in ordinary texts everywhere
 COVERED = 0.5             # share of an item's runs that a text must hold
+NAME_WORDS = 4            # words that one name may have
 FILTER_BITS = 24
-
-
-def template(text: str | None) -> tuple[list[str], list[str]]:
-    """Template tokens, and the value behind each placeholder (empty for other tokens)."""
-    tokens, values = [], []
-    start, number = True, False
-    for t in TOKEN.findall(text or ""):
-        if t in ".!?\n":
-            start, number = True, False
-            continue
-        low = t.lower()
-        if t[0].isdigit():
-            tokens.append("0")
-            values.append(t)
-            start, number = False, True
+LITERAL, NUMBER, UNIT, NAME, START = range(5)
+PLACEHOLDERS = mixed(np.arange(5, dtype=np.uint64))
+
+
+@lru_cache(1 << 16)
+def _kind(token: str) -> tuple[int, str]:
+    low = token.lower()
+    if token in ".!?\n":
+        return START, low
+    if token[0].isdigit():
+        return NUMBER, low
+    return UNIT if low in UNITS else NAME if low != token else LITERAL, low
+
+
+def template(text: str | None) -> tuple[list[str], list[int], list[int]]:
+    """Words in small letters, the kinds of placeholder they stand for, and their places in the text."""
+    words, kinds, places = [], [], []
+    before, place, name = START, 0, 0
+    for token in TOKEN.findall(text or ""):
+        kind, low = _kind(token)
+        if kind == START:
+            before = START
             continue
-        if low in UNITS and (number or low in "%$€£°"):
-            tokens.append("1")
-            values.append(low)
-        elif low != t and not start:
-            tokens.append("2")
-            values.append(t)
+        if kind == UNIT and before != NUMBER and low not in "%$€£°":
+            kind = NAME if low != token else LITERAL
+        if kind == NAME and before == START:
+            kind = LITERAL
+        if kind == NAME and before == NAME and name < NAME_WORDS:
+            words[-1] += "_" + low
+            name += 1
         else:
-            tokens.append(low)
-            values.append("")
-        start = number = False
-    return tokens, values
-
-
-def runs(words: np.ndarray, values: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Start positions and hashes of the runs of ``WINDOW`` tokens with enough literal words."""
-    n = len(words) - WINDOW + 1
+            words.append(low)
+            kinds.append(kind)
+            places.append(place)
+            name = 1
+        before = kind
+        place += 1
+    return words, kinds, places
+
+
+def runs(hashes: np.ndarray, kinds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``width`` tokens, and which have enough literal words to stand for any values."""
+    n = len(hashes) - width + 1
     if n <= 0:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    total = np.zeros(n, np.uint64)
-    for i in range(WINDOW):
-        total = total * np.uint64(BASE) + words[i:n + i]
-    literal = np.cumsum([0] + [not v for v in values])
-    at = np.flatnonzero(literal[WINDOW:] - literal[:-WINDOW] >= LITERAL)
-    return at, mixed(total[at])
-
-
-def _run_rows(wanted):
-    """Runs of each text with their values; with ``wanted``, a filter of fixed size, only those that may match."""
+        return np.empty(0, np.uint64), np.empty(0, bool)
+    literal = np.cumsum(np.append(0, kinds == LITERAL))
+    literal = literal[width:] - literal[:-width]
+    general = (2 * literal >= width) & (literal >= SHORTEST)
+    open_words = np.where(kinds == LITERAL, hashes, PLACEHOLDERS[kinds])
+    total, exact = np.full(n, width, np.uint64), np.full(n, width, np.uint64)
+    for i in range(width):
+        total = total * np.uint64(BASE) + open_words[i:n + i]
+        exact = exact * np.uint64(BASE) + hashes[i:n + i]
+    return mixed(np.where(general, total, exact)), general
+
+
+def _templates(texts) -> Iterator[tuple]:
+    made = [template(t) for t in texts]
+    for (words, kinds, places), hashes in zip(made, word_hashes([" ".join(m[0]) for m in made])):
+        yield words, np.array(kinds, np.int64), places, hashes
+
+
+def _slots(words: list[str], kinds: np.ndarray, at: int, width: int) -> list[str]:
+    """The values behind the placeholders of a run, empty for literal words."""
+    return [w if k else "" for w, k in zip(words[at:at + width], kinds[at:at + width].tolist())]
+
+
+def _item_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The distinct runs of each item, those that keep their values only if there are no others."""
+    for pdf in batches:
+        out = []
+        for item, (words, kinds, places, hashes) in zip(pdf["item_id"], _templates(pdf["text"])):
+            width = min(WINDOW, len(words))
+            if width < SHORTEST:
+                continue
+            keys, general = runs(hashes, kinds, width)
+            found = {}
+            for i in np.flatnonzero(general if general.any() else ~general).tolist():
+                slots = _slots(words, kinds, i, width)
+                found.setdefault((int(keys[i].view(np.int64)), *slots), (places[i], slots))
+            out += [(item, key[0], at, width, len(found), places[-1] + 1, slots)
+                    for key, (at, slots) in found.items()]
+        yield pd.DataFrame(out, columns=["item_id", "key", "item_at", "width", "runs", "length", "item_slots"])
+
+
+def _text_rows(wanted):
+    """Runs of each text that pass a filter of fixed size, with their values."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bits, widths = wanted.value
         for pdf in batches:
-            made = [template(t) for t in pdf["text"]]
             out = []
-            for row, (tokens, values), words in zip(pdf["row"], made, word_hashes([" ".join(m[0]) for m in made])):
-                at, keys = runs(words, values)
-                total = len(at)
-                if wanted is not None and total:
+            for row, (words, kinds, places, hashes) in zip(pdf["row"], _templates(pdf["text"])):
+                for width in widths:
+                    keys, _ = runs(hashes, kinds, width)
                     slot = keys & np.uint64((1 << FILTER_BITS) - 1)
-                    hit = (wanted.value[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1
-                    at, keys = at[hit == 1], keys[hit == 1]
-                out += [(row, key, i, total, values[i:i + WINDOW]) for i, key in zip(at.tolist(), keys.view(np.int64).tolist())]
-            yield pd.DataFrame(out, columns=["row", "key", "at", "runs", "slots"])
+                    hit = (bits[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1
+                    out += [(row, int(keys[i].view(np.int64)), places[i], _slots(words, kinds, i, width))
+                            for i in np.flatnonzero(hit).tolist()]
+            yield pd.DataFrame(out, columns=["row", "key", "at", "slots"])
     return run
 
 
-RUNS = "row long, key long, at int, runs int, slots array<string>"
+def consistent_runs(hits) -> tuple[int, bool]:
+    """Number of an item's runs that a text holds with consistent values, and whether no value differs.
+
+    A hit has the place of a run in the text and in the item and the values of
+    both. The alignment with most runs comes first, others fill its gaps.
+    """
+    sizes = Counter(h["at"] - h["item_at"] for h in hits)
+    taken, in_text, in_item = [], set(), set()
+    for h in sorted(hits, key=lambda h: (-sizes[h["at"] - h["item_at"]], h["at"] - h["item_at"], h["at"])):
+        if h["at"] not in in_text and h["item_at"] not in in_item:
+            in_text.add(h["at"])
+            in_item.add(h["item_at"])
+            taken.append([(a, b) for a, b in zip(h["item_slots"], h["slots"]) if a])
+    given = defaultdict(set)
+    for a, b in (pair for pairs in taken for pair in pairs):
+        given[a].add(b)
+    kept = [pairs for pairs in taken if all(len(given[a]) == 1 for a, _ in pairs)]
+    return len(kept), all(b == {a} for a, b in given.items())
 
 
 def match_templates(docs: DataFrame, items: DataFrame, covered: float = COVERED) -> DataFrame:
@@ -98,34 +162,40 @@ def match_templates(docs: DataFrame, items: DataFrame, covered: float = COVERED)
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
     ``text``. Returns ``doc_id``, ``row_key`` (hash of id and text, as texts
     may share an id), ``item_id``, ``covered`` (share of the item's runs found
-    along the best alignment) and ``exact`` (no value differs). Null and empty
-    texts match nothing, nor do items of fewer than ``WINDOW`` tokens or
-    without a run of enough literal words. Repeated rows give one result.
+    close together with consistent values) and ``exact`` (no value differs).
+    Null and empty texts match nothing, nor do items of fewer than ``SHORTEST``
+    tokens. Repeated rows give one result.
     """
+    @F.pandas_udf("n int, exact boolean")
+    def judged(found: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([consistent_runs(hits) for hits in found], columns=["n", "exact"])
+
     spark = docs.sparkSession
-    known = stored(items.where("item_id is not null").select(F.col("item_id").cast("long").alias("row"), "text")
-                   .mapInPandas(_run_rows(None), RUNS), "item_runs")
+    known = stored(items.where("item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
+                   .mapInPandas(_item_rows, "item_id long, key long, item_at int, width int, runs int, length int, "
+                                            "item_slots array<string>"), "item_runs")
     # One bit per possible slot: the filter never grows with the benchmark.
     slots = known.select(F.expr(f"cast(key & {(1 << FILTER_BITS) - 1} as int)").alias("slot")).distinct().toArrow()
     bits = np.zeros(1 << FILTER_BITS, np.uint8)
     bits[slots["slot"].to_numpy()] = 1
-    wanted = spark.sparkContext.broadcast(np.packbits(bits, bitorder="little"))
+    widths = sorted(r[0] for r in known.select("width").distinct().collect())
+    wanted = spark.sparkContext.broadcast((np.packbits(bits, bitorder="little"), widths))
 
     keyed = docs.select(F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row"), "text")
-    hits = keyed.mapInPandas(_run_rows(wanted), RUNS).drop("runs").dropDuplicates(["row", "at"])
-    known = known.select(F.col("row").alias("item_id"), "key", F.col("at").alias("item_at"), "runs",
-                         F.col("slots").alias("item_slots"))
-    aligned = hits.join(known, "key").withColumn("shift", F.col("at") - F.col("item_at"))
-    pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"] != "")
-    by = ["row", "item_id", "shift"]
-    # An item has few runs, so the values gathered for one alignment are bounded.
-    found = aligned.groupBy(*by).agg(F.countDistinct("item_at").alias("n"), F.max("runs").alias("runs"),
-                                     F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values"))
-    consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda p: p["item_slots"])))
-    matches = (found.where(consistent & (F.col("n") >= F.col("runs") * covered))
-               .groupBy("row", "item_id").agg(
-                   F.max(F.col("n") / F.col("runs")).alias("covered"),
-                   F.max(F.forall("values", lambda p: p["item_slots"] == p["slots"])).alias("exact")))
+    hits = keyed.mapInPandas(_text_rows(wanted), "row long, key long, at int, slots array<string>").dropDuplicates(
+        ["row", "at", "key"])
+    # Alignments up to half an item's length apart share a band, whole copies one after the other don't.
+    reach = F.greatest(F.lit(1), F.floor(F.col("length") / 2))
+    band = F.floor((F.col("at") - F.col("item_at")) / reach)
+    aligned = hits.join(known.drop("width"), "key").withColumn("band", F.explode(F.array(band, band - 1)))
+    # An item has few runs, so the hits gathered for one band are bounded.
+    found = aligned.groupBy("row", "item_id", "band").agg(
+        F.max("runs").alias("runs"), F.collect_list(F.struct("at", "item_at", "item_slots", "slots")).alias("hits"))
+    enough = F.size(F.array_distinct(F.col("hits.item_at"))) >= F.col("runs") * covered
+    matches = (found.where(enough).select("row", "item_id", "runs", judged("hits").alias("judged"))
+               .where(F.col("judged.n") >= F.greatest(F.lit(1), F.col("runs") * covered))
+               .groupBy("row", "item_id").agg(F.max(F.col("judged.n") / F.col("runs")).alias("covered"),
+                                              F.max("judged.exact").alias("exact")))
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                       F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row")).distinct()
     return ids.join(matches, "row").select("doc_id", F.col("row").alias("row_key"), "item_id", "covered", "exact")

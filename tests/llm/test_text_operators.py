@@ -102,6 +102,17 @@ def test_templates_find_changed_values_if_consistent(spark):
     assert got == {1: True, 2: False}
 
 
+def test_templates_find_items_with_words_put_in_and_short_items(spark):
+    words = [f"{a}{b}" for a in "bdfgklm" for b in ("ana", "elo", "iru", "osk", "upe", "yth")][:40]
+    docs = spark.createDataFrame([
+        (1, " ".join(words[:20] + ["extra"] + words[20:]), None), (2, " ".join(words[:8] + words[30:]), None),
+        (3, "so what is 23 times 7 then", None),
+        (4, "we hear that Eva Maria Lund pays 9 euros for the tea", None)], SCHEMA)
+    items = spark.createDataFrame([(7, " ".join(words)), (8, "What is 17 times 24?"), (9, "so that Ann pays 5 euros for the tea")],
+                                  "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in match_templates(docs, items).collect()} == {(1, 7), (3, 8), (4, 9)}
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     texts = ["card 4495114827612972 twice 4495114827612972", "card 4495114827612973", "on 2024-02-29", "at 10.1.2.3 now",
              "+1 (274) 555-9629", "mail ann.b@mail.example.com", "version 2.0 of 2024", None, ""]
