@@ -29,6 +29,13 @@ UNITS = set("mm cm m km inch inches ft feet yard yards mile miles mg g kg lb lbs
             "kilograms ton tons ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours "
             "day days week weeks month months year years dollar dollars euro euros cent cents degree degrees percent "
             "meter meters metre metres kilometer kilometers".split()) | set("%$€£°")
+#: Words that are no names when capitalised; any other capitalised word counts as one, also where it opens a sentence.
+PLAIN = set("a an the this that these those i you he she it we they me him her us them my your his its our their who whom "
+            "whose what which when where why how if then so and or but nor as at by for from in into of on onto over to "
+            "under until with without after before during since while because although though there here is are was were "
+            "be been am do does did has have had can could will would shall should may might must not no yes each every "
+            "all both some any many much more most few one two three four five six seven eight nine ten".split())
+OPENING = re.compile(r"(?:^|[.!?\n])\W*\w")
 WINDOW = 8                # template tokens in a run; a shorter item is one run
 SHORTEST = 3              # items of one or two tokens stand in ordinary texts everywhere
 COVERED = 0.5             # share of an item's runs that a text must hold
@@ -45,7 +52,7 @@ def _kind(token: str) -> tuple[int, str]:
         return START, low
     if token[0].isdigit():
         return NUMBER, low
-    return UNIT if low in UNITS else NAME if low != token else LITERAL, low
+    return UNIT if low in UNITS else NAME if low != token and low not in PLAIN else LITERAL, low
 
 
 def template(text: str | None) -> tuple[list[str], list[int], list[int]]:
@@ -59,8 +66,6 @@ def template(text: str | None) -> tuple[list[str], list[int], list[int]]:
             continue
         if kind == UNIT and before != NUMBER and low not in "%$€£°":
             kind = NAME if low != token else LITERAL
-        if kind == NAME and before == START:
-            kind = LITERAL
         if kind == NAME and before == NAME and name < NAME_WORDS:
             words[-1] += "_" + low
             name += 1
@@ -102,21 +107,32 @@ def _slots(words: list[str], kinds: np.ndarray, at: int, width: int) -> list[str
 
 
 def _item_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The distinct runs of each item, those that keep their values only if there are no others."""
+    """The distinct runs of each item, those that keep their values only if there are no others.
+
+    A run also has the keys it gets in texts that write the first words of
+    sentences, or all words, in small letters.
+    """
     for pdf in batches:
-        out = []
-        for item, (words, kinds, places, hashes) in zip(pdf["item_id"], _templates(pdf["text"])):
-            width = min(WINDOW, len(words))
-            if width < SHORTEST:
-                continue
-            keys, general = runs(hashes, kinds, width)
+        out = set()
+        texts = pdf["text"].fillna("")
+        small = texts.map(lambda t: OPENING.sub(lambda m: m[0].lower(), t))
+        for item, first, *others in zip(pdf["item_id"], *map(_templates, (texts, small, texts.str.lower()))):
             found = {}
-            for i in np.flatnonzero(general if general.any() else ~general).tolist():
-                slots = _slots(words, kinds, i, width)
-                found.setdefault((int(keys[i].view(np.int64)), *slots), (places[i], slots))
-            out += [(item, key[0], at, width, len(found), places[-1] + 1, slots)
-                    for key, (at, slots) in found.items()]
-        yield pd.DataFrame(out, columns=["item_id", "key", "item_at", "width", "runs", "length", "item_slots"])
+            for words, kinds, places, hashes in (first, *others):
+                width = min(WINDOW, len(words))
+                if width < SHORTEST:
+                    continue
+                keys, general = runs(hashes, kinds, width)
+                made = [(places[i], int(keys[i].view(np.int64)), width, tuple(_slots(words, kinds, i, width)))
+                        for i in np.flatnonzero(general if general.any() else ~general).tolist()]
+                if words is first[0]:
+                    for run in made:
+                        found.setdefault(run[1:], run[0])
+                    kept = set(found.values())
+                    length = places[-1] + 1
+                if found:
+                    out |= {(item, key, at, width, len(kept), length, slots) for at, key, width, slots in made if at in kept}
+        yield pd.DataFrame(list(out), columns=["item_id", "key", "item_at", "width", "runs", "length", "item_slots"])
 
 
 def _text_rows(wanted):

@@ -113,6 +113,17 @@ def test_templates_find_items_with_words_put_in_and_short_items(spark):
     assert {(r.doc_id, r.item_id) for r in match_templates(docs, items).collect()} == {(1, 7), (3, 8), (4, 9)}
 
 
+def test_templates_find_names_that_open_sentences_and_one_changed_value(spark):
+    item = "Tom has 12 apples and gives 5 to Anna. Tom then buys 7 more. How many apples does Tom have now?"
+    long = " ".join(f"the {w} has {n} of them and keeps it" for w, n in zip(
+        ("dog", "cat", "cow", "hen", "pig", "fox"), (31, 31, 4, 5, 6, 7)))
+    docs = spark.createDataFrame([(1, item.replace("Tom", "Ben"), None), (2, long.replace("31", "30", 1), None),
+                                  (3, item.lower(), None)], SCHEMA)
+    items = spark.createDataFrame([(7, item), (8, long)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.exact for r in match_templates(docs, items).collect()}
+    assert got == {(1, 7): False, (2, 8): False, (3, 7): True}
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     texts = ["card 4495114827612972 twice 4495114827612972", "card 4495114827612973", "on 2024-02-29", "at 10.1.2.3 now",
              "+1 (274) 555-9629", "mail ann.b@mail.example.com", "version 2.0 of 2024", None, ""]
