@@ -1,16 +1,17 @@
 """Main text of web pages by the distribution of text over lines.
 
-Markup is stripped so that every block of text becomes a line and the parts
-around an article become empty lines. Text lengths are then summed over a
-sliding window of lines. Where the sum rises past a threshold the article
-begins (surge), where it falls to nothing it ends (dive), and the lines between
-are kept, short ones too.
+Markup is stripped so that every block of text becomes a line; the page's own
+empty lines stay, and so do lines that held only markup. Text lengths are then
+summed over a sliding window of lines. Where the sum rises past a threshold a
+part begins (surge), where it falls to nothing it ends (dive). The large parts
+are kept with what lies between them; article and main elements are a hint.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -19,39 +20,66 @@ from pyspark.sql import functions as F
 
 WINDOW = 3                # lines summed
 SURGE = 80                # characters in a window where an article may begin
+LARGE = 0.1               # of the largest part, for the first and last parts kept
+LARGE_OUTSIDE = 0.5       # the same outside article and main elements, if the largest part is in one
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[/a-zA-Z!?][^>]*>""", re.S)
 #: Elements whose content is never text of the page; their end is searched as raw text.
 RAW = {"script", "style", "noscript", "template", "textarea", "select", "svg", "iframe", "head", "title", "object",
        "button", "canvas", "audio", "video", "math"}
-APART = {"nav", "footer", "aside", "form", "dialog", "menu"}
+APART = {"nav", "footer", "aside"}
+#: Elements that are left out like those with marking words, unless they hold most of the text.
+MARKED = {"form", "dialog", "menu"}
 CENTRE = {"article", "main"}
 BLOCK = {"address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset",
          "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li",
          "main", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "tfoot", "thead", "tr", "ul", "aside"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+#: Elements whose tags stand on lines of their own, which are empty without markup.
+FRAME = {"article", "body", "center", "div", "dl", "fieldset", "footer", "form", "header", "hr", "main", "nav", "ol",
+         "section", "table", "ul", "aside"}
 SPACED = {"br", "td", "th", "img"}
-#: Words in class, id or role that mark parts which don't belong to the article.
-ASIDE_WORDS = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|adverts?|advertisements?|adsbygoogle|sponsor(?:ed)?|promos?|
-    banners?|cookies?|consent|gdpr|notices?|alerts?|popups?|modals?|overlay|newsletter|subscribe|paywall|
-    sidebars?|side-bar|widgets?|menus?|nav|navbar|navigation|breadcrumbs?|toolbar|pagination|pager|
-    footer|site-header|masthead|topbar|comments?|commentlist|disqus|replies|respond|share|sharing|social|related|
-    recommended|skip-link|complementary|contentinfo|search)(?![a-z])""", re.I | re.X)
-
-
-def text_lines(page: str) -> list[tuple[str, bool, bool]]:
-    """Lines of a page: text (empty where a part begins or ends), inside an article or main element, all links."""
-    lines: list[tuple[str, bool, bool]] = []
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Whole names in class, id or role that mark parts which don't belong to the article.
+ASIDE_NAMES = re.compile(
+    r"""(?:[a-z]+[-_])?(?:ads?|adverts?|advertisements?|adsbygoogle|sponsor(?:ed)?|promos?|banners?|cookies?|consent|gdpr|
+    notices?|alerts?|popups?|modals?|overlay|newsletter|subscribe|paywall|widgets?|menus?|nav|navbar|navigation|
+    breadcrumbs?|toolbar|pagination|pager|footer|masthead|topbar|comments?|commentlist|disqus|replies|respond|share|
+    sharing|related|recommended|complementary|contentinfo|search)(?:[-_](?:\d+|bar|box|area|list|section|wrapper|
+    container|banner|links?|buttons?|posts?|articles?|form|notice|menu|slot|unit))?
+    |sidebars?|side-bar|(?:left|right|site|page|main)-sidebar|social|social-(?:share|links|icons|media|bar)|
+    site-header|page-header|skip-link""", re.I | re.X)
+#: First parts of names that tell what a container has or is next to, not what it is.
+STATES = ("has-", "with-", "no-", "category-", "tag-", "is-", "have-", "hide-", "show-", "without-")
+
+
+def set_apart(attributes: str) -> bool:
+    """Whether a whole name in the attributes marks a part outside the article."""
+    return any(ASIDE_NAMES.fullmatch(name) and not name.lower().startswith(STATES)
+               for values in NAMES.findall(attributes) for name in "".join(values).split())
+
+
+def text_lines(page: str) -> list[tuple[str, bool]]:
+    """Lines of a page, empty where only markup or parts left out stood, and whether in an article or main element."""
+    lines: list[tuple[str, bool, tuple[int, ...]]] = []
     parts: list[str] = []
-    linked = centre = in_link = 0
+    open_marks: list[list] = []         # name, depth and number of the marked elements around
+    linked = centre = in_link = marks = 0
+    frames = ends = 0                   # tags of frames and line ends since the last text
     skipped, depth = "", 0
     at = 0
 
     def end_line() -> None:
-        nonlocal linked
-        text = " ".join(html.unescape("".join(parts)).split())
+        nonlocal linked, frames, ends
+        raw = "".join(parts)
+        text = " ".join(html.unescape(raw).split())
+        before = raw[:len(raw) - len(raw.lstrip())].count("\n") if text else raw.count("\n")
+        ends += before
         if text:
-            lines.append((text, centre > 0, linked >= 0.9 * sum(len(p.strip()) for p in parts)))
+            around = tuple(m[2] for m in open_marks)
+            lines.extend([("", False, around)] * min(WINDOW, max(frames, ends - 1)))
+            all_links = linked >= 0.9 * sum(len(p.strip()) for p in parts)
+            lines.append(("" if all_links and not centre else text, centre > 0, around))
+            frames, ends = 0, raw[len(raw.rstrip()):].count("\n")
         parts.clear()
         linked = 0
 
@@ -78,8 +106,6 @@ def text_lines(page: str) -> list[tuple[str, bool, bool]]:
         if skipped:
             if name == skipped and not alone:
                 depth += -1 if closing else 1
-            elif skipped == "p" and name in BLOCK:
-                depth, at = 0, tag.start()
             if depth == 0:
                 skipped = ""
             continue
@@ -89,36 +115,77 @@ def text_lines(page: str) -> list[tuple[str, bool, bool]]:
             in_link = int(not closing)
         if name in BLOCK:
             end_line()
-        if not closing and not alone and name not in ("html", "body") and (
-                name in APART or name == "header" and not centre or ASIDE_WORDS.search(attributes)):
-            if name == "p" or re.compile(rf"</{name}\s*>", re.I).search(page, at):
-                skipped, depth = name, 1
-                continue
+            frames += name in FRAME
+        if open_marks and not alone:
+            if open_marks[-1][0] == "p" and name in BLOCK:
+                open_marks.pop()
+            for i, mark in enumerate(open_marks):
+                if mark[0] == name:
+                    mark[1] += -1 if closing else 1
+                    if mark[1] == 0:
+                        end_line()
+                        frames -= name in FRAME
+                        del open_marks[i:]
+                        break
+        if not closing and not alone and name not in ("html", "body") and name not in CENTRE:
+            apart = name in APART or name == "header" and not centre
+            if (apart or name in MARKED or set_apart(attributes)) and (
+                    name == "p" or re.compile(rf"</{name}\s*>", re.I).search(page, at)):
+                if apart:
+                    skipped, depth = name, 1
+                    continue
+                if name not in BLOCK:
+                    end_line()
+                marks += 1
+                open_marks.append([name, 1, marks])
         if name in CENTRE:
-            lines += [("", False, False)] * WINDOW
             centre = max(0, centre + (-1 if closing else 1))
+            if centre == int(not closing):
+                frames += WINDOW
     end_line()
-    return lines
+
+    # A marked element stays if it holds most of the text and no article stands outside it.
+    held, articles = Counter(), Counter()
+    for text, inside, around in lines:
+        for mark in (0, *around):
+            held[mark] += len(text)
+            articles[mark] += len(text) if inside else 0
+    left_out = {m for m in held if m and (2 * held[m] <= held[0] or articles[m] < articles[0])}
+    kept, was_out = [], False
+    for text, inside, around in lines:
+        out = bool(left_out.intersection(around))
+        if not out:
+            kept.append((text, inside))
+        elif not was_out:               # one empty line for the whole part
+            kept.append(("", False))
+        was_out = out
+    return kept
 
 
 def main_text(page: str | None) -> str:
     """The article of a page, one line for each block; empty if there is no text."""
     lines = text_lines(page or "")
-    inside = any(centre and text for text, centre, _ in lines)
-    kept = [text if (centre if inside else not links) else "" for text, centre, links in lines]
-    lengths = [len(t) for t in kept] + [0] * WINDOW
-    sums = [sum(lengths[i:i + WINDOW]) for i in range(len(kept))]
+    lengths = [len(text) for text, _ in lines] + [0] * WINDOW
+    sums = [sum(lengths[i:i + WINDOW]) for i in range(len(lines))]
     threshold = min(SURGE, max(sums, default=0))
-    found: list[str] = []
+    found = []                          # size, inside an article element, surge and lines of each part
     start = 0
-    while start < len(kept):
+    while start < len(lines):
         end = start
-        while end < len(kept) and sums[end]:
+        while end < len(lines) and sums[end]:
             end += 1
-        if end > start and max(sums[start:end]) >= threshold:
-            found += [t for t in kept[start:end] if t]
+        if end > start:
+            part = [line for line in lines[start:end] if line[0]]
+            found.append((sum(lengths[start:end]), any(inside for _, inside in part),
+                          max(sums[start:end]) >= threshold, [text for text, _ in part]))
         start = end + 1
-    return "\n".join(found)
+    if not found:
+        return ""
+    largest, hinted, *_ = max(found, key=lambda p: p[:2])
+    large = [i for i, (size, inside, surge, _) in enumerate(found)
+             if hinted and inside or surge and size >= largest * (LARGE_OUTSIDE if hinted else LARGE)]
+    return "\n".join(text for i, (_, inside, surge, texts) in enumerate(found)
+                     if i in large or not hinted and surge and large[0] < i < large[-1] for text in texts)
 
 
 def extract_main_text(pages: DataFrame, column: str = "html") -> DataFrame:

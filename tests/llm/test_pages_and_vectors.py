@@ -20,6 +20,27 @@ def test_main_text_keeps_the_article_only():
     assert main_text(None) == main_text("") == main_text("<p></p>") == ""
 
 
+LONG = "A sentence of the article that goes on for long enough to count as its text, and then some more of it."
+
+
+def test_main_text_is_chosen_by_its_lines():
+    body = f"<p>{LONG}</p>" * 5
+    cards = "<article><h3>Teaser</h3></article>" * 3
+    assert main_text(f"<div><div><h1>Title</h1>{body}</div></div><div>{cards}</div>") == "\n".join(["Title"] + [LONG] * 5)
+    assert main_text(f"<main><h1>Title</h1><article>{body}</article></main>") == "\n".join(["Title"] + [LONG] * 5)
+    notice = "<div><div><div>All rights reserved.</div></div></div>"
+    assert main_text(f"<div><div>{body}</div></div>{notice}") == "\n".join([LONG] * 5)
+    assert main_text(f"<p>{LONG}</p>\n\n\n\n\n<p>Imprint</p>") == LONG
+
+
+def test_containers_of_the_article_stay():
+    body = f"<p>{LONG}</p>" * 3
+    for start, end in (('<div class="content has-sidebar">', "</div>"), ('<article class="post category-social">', "</article>"),
+                       ('<article class="post comments-open">', "</article>"), ('<div class="widget">', "</div>"),
+                       ("<form id=page>", "</form>")):
+        assert main_text(f'{start}{body}<div class="ad">Buy</div>{end}<div class="sidebar">More</div>') == "\n".join([LONG] * 3)
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p>aé</p>")], "page_id long, html string")
     assert [(r.text, r.n_chars) for r in extract_main_text(pages).orderBy("page_id").collect()] == [
