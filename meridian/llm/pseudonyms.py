@@ -15,20 +15,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 3
+#: Length of an account number by country; other countries' numbers end where their groups do.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+KNOWN_IBAN = "|".join(rf"(?:{c.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_LENGTHS.items())
+MONTH = ("(?:Jan(?:uary)?|Feb(?:ruary)?|Mar(?:ch)?|Apr(?:il)?|May|June?|July?|Aug(?:ust)?|Sep(?:tember)?|Oct(?:ober)?"
+         "|Nov(?:ember)?|Dec(?:ember)?)")
+DAY, YEAR = r"(?:[0-2]?\d|3[01])", r"(?:19|20)\d\d"
 #: Patterns of the values, tried in this order at each place of a text.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++(?<!\.)@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++",
     "secret": r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])"
               r"|(?<=(?:password|passwd|token|secret|api_key)[ ]{0,2}[=:][ ]{0,2}[\"']{0,1})[0-9A-Za-z_+/-]{8,}+",
-    "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+    "iban": rf"(?<!\w)(?:{KNOWN_IBAN})(?!\w)"
+            r"|(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
-    "date": r"(?<![\w.-])(?:19|20)\d\d-[01]\d-[0-3]\d(?!\w|-)",
+    "date": r"(?<![\w.-])(?:19|20)\d\d-[01]\d-[0-3]\d(?!\w|-)"
+            rf"|(?<![\w./-])(?:{YEAR}/[01]\d/[0-3]\d|{DAY}(?:\.{DAY}\.|/{DAY}/|-{DAY}-){YEAR}"
+            rf"|{DAY} {MONTH} {YEAR}|{MONTH} {DAY},? {YEAR})(?!\w|[./-]\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}"
              r"|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4})(?!\w)",
     "ssn": r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+DAY_FIRST = r"^(?:1[3-9]|[23]\d)[/-]\d{1,2}[/-]"
+DATE_TURNS = 32
 FIRST_DAY, DATE_SIDE = "1900-01-01", 270      # dates move within 270 * 270 days
 
 
@@ -123,12 +138,40 @@ def _ip(value: Column, key: str) -> Column:
         ".", F.floor(p["l"] / 256), p["l"] % 256, F.floor(p["r"] / 256), p["r"] % 256)), 1)
 
 
-def _date(value: Column, key: str) -> Column:
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
+def _date_format(value: Column) -> Column:
+    """The format of a date. With / or - the month comes first unless that number is above 12."""
+    day, month = (F.when(value.rlike(r"^\d\d\D\d\d\D"), F.lit(2 * c)).otherwise(F.lit(c)) for c in "dM")
+    mark = F.substr(F.regexp_extract(value, r"\d([./-])", 1), F.lit(1), F.lit(1))
+    written = F.when(value.rlike("[A-Za-z]{4}"), F.lit("MMMM")).otherwise(F.lit("MMM"))
+    return (F.when(value.rlike(r"^\d{4}"), F.concat(F.lit("yyyy"), mark, F.lit("MM"), mark, F.lit("dd")))
+            .when(value.rlike("^[A-Za-z]"), F.concat(written, F.lit(" "), F.lit("d"), F.when(
+                value.contains(","), F.lit(",")).otherwise(F.lit("")), F.lit(" yyyy")))
+            .when(value.contains(" "), F.concat(F.when(value.startswith("0"), F.lit("dd")).otherwise(F.lit("d")), F.lit(" "),
+                                                written, F.lit(" yyyy")))
+            .when(value.rlike(DAY_FIRST) | (mark == "."), F.concat(day, mark, month, mark, F.lit("yyyy")))
+            .otherwise(F.concat(month, mark, day, mark, F.lit("yyyy"))))
+
+
+def _moved_day(day: Column, key: str) -> Column:
     pair = _number_pair(F.floor(day / DATE_SIDE), day % DATE_SIDE, DATE_SIDE, key)
-    moved = F.element_at(F.transform(F.array(pair), lambda p: F.date_add(
-        F.lit(FIRST_DAY).cast("date"), (p["l"] * DATE_SIDE + p["r"]).cast("int")).cast("string")), 1)
-    return F.when(day.between(0, DATE_SIDE**2 - 1), moved).otherwise(value)
+    return F.element_at(F.transform(F.array(pair), lambda p: (p["l"] * DATE_SIDE + p["r"]).cast("int")), 1)
+
+
+def _date(value: Column, key: str) -> Column:
+    """A date of the same format; equal dates in different formats stay equal."""
+    first = F.lit(FIRST_DAY).cast("date")
+
+    def moved(p: Column) -> Column:
+        # A date that shows its order by a day above 12 moves on until it does so again.
+        last = F.aggregate(F.array(*map(F.lit, range(DATE_TURNS))), p["day"], lambda day, i: F.when(
+            (i == 0) | p["day_first"] & (F.dayofmonth(F.date_add(first, day)) <= 12), _moved_day(day, key)).otherwise(day))
+        return F.when(p["day"].between(0, DATE_SIDE**2 - 1),
+                      F.call_function("date_format", F.date_add(first, last), p["format"])).otherwise(value)
+
+    parts = F.transform(F.array(_date_format(value)), lambda f: F.struct(
+        f.alias("format"), value.rlike(DAY_FIRST).alias("day_first"),
+        F.datediff(F.call_function("try_to_date", value, f), first).alias("day")))
+    return F.element_at(F.transform(parts, moved), 1)
 
 
 def pseudonym(value: Column, key: str) -> Column:

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -136,6 +137,17 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert [got[i].text for i in (1, 6, 7, 8)] == [texts[i] for i in (1, 6, 7, 8)]
 
 
+def test_pseudonyms_of_dates_in_usual_formats_and_of_accounts_before_words(spark):
+    shapes = {"14.03.1985": r"\d\d\.\d\d\.\d{4}", "03/14/1985": r"[01]\d/\d\d/\d{4}", "14/03/1985": r"(1[3-9]|[23]\d)/[01]\d/\d{4}",
+              "1.3.1985": r"\d+\.\d+\.\d{4}", "14 March 1985": r"\d+ [A-Z][a-z]+ \d{4}", "Mar 14, 1985": r"[A-Z][a-z]{2} \d+, \d{4}",
+              "1985/03/14": r"\d{4}/\d\d/\d\d",
+              "ES91 2100 0418 4502 0005 1332": r"ES\d\d( \d{4}){5}"}
+    docs = spark.createDataFrame([(i, f"born {v} BIC", None) for i, v in enumerate(shapes)], SCHEMA)
+    got = {r.doc_id: r for r in replace_personal_data(docs, "key").collect()}
+    for i, (value, shape) in enumerate(shapes.items()):
+        assert re.fullmatch(f"born {shape} BIC", got[i].text) and value not in got[i].text and got[i].n_replaced == 1, got[i]
+
+
 def test_permutations_are_one_to_one(spark):
     numbers = spark.range(1000).select(permuted(F.lpad(F.col("id").cast("string"), 3, "0"), "k").alias("p"))
     assert numbers.distinct().count() == 1000
