@@ -113,12 +113,13 @@ def ingest_purchase_files_job(spark: SparkSession, base: str, table: str = "sale
 
 
 def merge_days(tx: DataFrame, table: str, days: list | None = None) -> DataFrame:
-    """Merge the kept rows of the given received days (all new days when
-    None) into the running popularity table at ``table``.
+    """Merge the kept rows of the given received days (when None, all days
+    that are new or whose rows have changed) into the running popularity table at ``table``.
 
     What later merges need is kept beside the table, partitioned by day:
     ``pairs`` holds each (product, customer) under the day it was first
-    seen, ``seen`` the products with a kept row that day. Merging a day
+    seen, ``seen`` the products with a kept row that day, ``merged`` the
+    number and checksum of the rows each day was merged from. Merging a day
     rewrites exactly its own partitions from rows of earlier days, so doing
     it again changes nothing. The product table (popularity, first and
     last day) is then rebuilt from those two and written in place.
@@ -128,13 +129,23 @@ def merge_days(tx: DataFrame, table: str, days: list | None = None) -> DataFrame
     kept = R.filter_sales(tx, R.ALL).select(
         "product_id", F.coalesce(F.col("customer_id"), F.lit("")).alias("customer_id"),
         utc_date("received_ts").alias("day"))
-    merged = read_if_exists(spark, seen_path)
+    merged_path = f"{table}/merged"
     if days is not None:
         kept = kept.where(F.col("day").isin(list(days)))
-    elif merged is not None:
-        kept = kept.join(merged.select("day").distinct(), "day", "left_anti").checkpoint(eager=True)
+    state = kept.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("product_id", "customer_id").cast("decimal(20,0)")).cast("string").alias("checksum"))
+    merged = read_if_exists(spark, merged_path)
+    if days is None and merged is not None:
+        before = merged.select(*(F.col(c).alias(f"_{c}") for c in ("day", "n", "checksum")))
+        state = state.join(before, F.col("day").eqNullSafe(F.col("_day")) & (F.col("n") == F.col("_n"))
+                           & (F.col("checksum") == F.col("_checksum")), "left_anti")
+    state = state.checkpoint(eager=True)
+    if days is None and merged is not None:
+        changed = state.select(F.col("day").alias("_day"))
+        kept = kept.join(changed, F.col("day").eqNullSafe(F.col("_day")), "left_semi").checkpoint(eager=True)
     pairs_now = read_if_exists(spark, pairs_path)
-    new_days = [r[0] for r in kept.select("day").distinct().collect()]
+    new_days = [r[0] for r in state.select("day").collect()]
     if new_days:
         first_seen = kept.groupBy("product_id", "customer_id").agg(F.min("day").alias("day"))
         if pairs_now is not None:
@@ -153,6 +164,9 @@ def merge_days(tx: DataFrame, table: str, days: list | None = None) -> DataFrame
         seen = kept.select("product_id", "day").distinct().repartitionByRange("day", "product_id")
         (seen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(seen_path))
+        # Written last, so that a run stopped before is done again.
+        (state.repartitionByRange("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(merged_path))
     pairs_all = read_if_exists(spark, pairs_path)
     seen_all = read_if_exists(spark, seen_path)
     if pairs_all is None or seen_all is None:

@@ -82,6 +82,18 @@ def test_days_merged_out_of_order_count_a_buyer_once(spark, scratch_dir):
     assert [(r.product_id, r.popularity) for r in got] == [("A", 1)]
 
 
+def test_rows_loaded_later_for_a_merged_day_count(spark, scratch_dir):
+    # Made-up sales: a second customer's row of the same day arrives after the first merge.
+    rows = [("1", "A", 1, c, "Italy", "2025-01-03 10:00:00") for c in ("c1", "c2")]
+    tx = spark.createDataFrame(rows, "invoice_no string, product_id string, quantity long, customer_id string, "
+                                     "country string, received string")
+    tx = tx.withColumn("received_ts", F.to_timestamp("received"))
+    merge_days(tx.where("customer_id = 'c1'"), f"{scratch_dir}/t")
+    for _ in range(2):
+        got = merge_days(tx, f"{scratch_dir}/t").collect()
+        assert [(r.product_id, r.popularity) for r in got] == [("A", 2)]
+
+
 def test_half_written_ledger_repeats_no_line(spark, scratch_dir):
     line = "1,A,name,2,2025-01-03 10:00,1.5,c1,Italy"
     files = lines_frame(spark, {"drops/a.csv": [line], "drops/b.csv": [line.replace("c1", "c2")]})
