@@ -45,9 +45,9 @@ ASIDE_NAMES = re.compile(
     notices?|alerts?|popups?|modals?|overlay|newsletter|subscribe|paywall|widgets?|menus?|nav|navbar|navigation|
     breadcrumbs?|toolbar|pagination|pager|footer|masthead|topbar|comments?|commentlist|disqus|replies|respond|share|
     sharing|related|recommended|complementary|contentinfo|search)(?:[-_](?:\d+|bar|box|area|list|section|wrapper|
-    container|banner|links?|buttons?|posts?|articles?|form|notice|menu|slot|unit))?
+    container|banner|links?|buttons?|posts?|articles?|form|notice|menu|slot|unit|inner|text|info|signup|copyright|widgets?))?
     |sidebars?|side-bar|(?:left|right|site|page|main)-sidebar|social|social-(?:share|links|icons|media|bar)|
-    site-header|page-header|skip-link""", re.I | re.X)
+    site-header|skip-link""", re.I | re.X)
 #: First parts of names that tell what a container has or is next to, not what it is.
 STATES = ("has-", "with-", "no-", "category-", "tag-", "is-", "have-", "hide-", "show-", "without-")
 

@@ -41,6 +41,11 @@ def test_containers_of_the_article_stay():
         assert main_text(f'{start}{body}<div class="ad">Buy</div>{end}<div class="sidebar">More</div>') == "\n".join([LONG] * 3)
 
 
+def test_headings_in_page_headers_stay():
+    page = f'<div class="page-header"><h1>Title</h1></div><p>{LONG}</p><div class="newsletter-signup">Join</div>'
+    assert main_text(page) == f"Title\n{LONG}"
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p>aé</p>")], "page_id long, html string")
     assert [(r.text, r.n_chars) for r in extract_main_text(pages).orderBy("page_id").collect()] == [
