@@ -11,14 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.llm.html_text import extract_main_text
+from meridian.llm.infilling import fill_in_middle, original_text
 from meridian.llm.language_id import fit_languages, predict_language
 from meridian.llm.neighbour_graph import nearest_vectors
 from meridian.llm.pseudonyms import replace_personal_data
+from meridian.llm.quality import fit_quality, score_quality
 from meridian.llm.recurrent_lm import score_texts
 from meridian.llm.shingle_join import near_copy_groups
 from meridian.llm.source_mixing import mix_sources
 from meridian.llm.template_match import match_templates
 from meridian.llm.toxicity import fit_toxicity, score_toxicity
+from meridian.llm.zone_clusters import cluster_vectors
 
 #: Default key of the pseudonyms; a production run passes its own secret.
 PSEUDONYM_KEY = "meridian"
@@ -97,3 +100,25 @@ def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_texts(docs.where(fold() != 1), docs)
     return scored.select("doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster around eight centroids, after ten rounds."""
+    return cluster_vectors(table(spark, folder, "embeddings"), clusters=8, rounds=10)
+
+
+def infilling_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle form and of the text restored from it."""
+    made = fill_in_middle(table(spark, folder, "documents").select("doc_id", "text"))
+    return made.select("doc_id", F.col("fim_units").alias("n"), F.col("fim_form").alias("form"), "prefix_chars",
+                       "middle_chars", F.sha2(F.col("fim_text").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(original_text().cast("binary"), 256).alias("restored_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the labels outside fold 0."""
+    docs = table(spark, folder, "documents")
+    weights = fit_quality(docs, table(spark, folder, "labels").where(fold() != 0))
+    scored = score_quality(docs.select("doc_id", "text"), weights)
+    return scored.select("doc_id", (fold() == 0).alias("held_out"), F.col("quality_score").alias("score"),
+                         (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))
