@@ -25,13 +25,14 @@ from meridian.llm.samples import bounded_sample
 from meridian.llm.storage import stored
 from meridian.llm.words import BASE, mixed, word_hashes
 
-SLOT_BITS = 18
+SLOT_BITS = 16
 BIAS = 1 << SLOT_BITS     # a slot of its own, on in every text
 MAX_LABELLED = 20_000
 SHARD_ROWS = 4_000
 PASSES = 5
 ALPHA, BETA = 1.0, 1.0    # learning rate and how late it falls
 L1, L2 = 0.01, 0.02
+STEP = 2.0 ** -24         # states are averaged in whole steps, so that no order of summing matters
 
 #: Classes of bytes in a word's shape: 0 small or non-ASCII letter, 1 capital, 2 digit; marks stay.
 SHAPE = bytes(49 if 65 <= b <= 90 else 50 if 48 <= b <= 57 else 48 if b >= 128 or 97 <= b <= 122 else b
@@ -124,15 +125,20 @@ def _one_pass(rows: DataFrame, learner: Learner, shards: int, turn: int) -> Lear
         for pdf in batches:
             for slots, values, label in zip(pdf["slots"], pdf["values"], pdf["quality"]):
                 own.learn(slots, values, label)
-        changed = np.flatnonzero((own.z != shared.value.z) | (own.n != shared.value.n))
-        yield pd.DataFrame({"slot": changed, "z": (own.z - shared.value.z)[changed], "n": (own.n - shared.value.n)[changed]})
+        z, n = (np.round((mine - common) / STEP).astype(np.int64) for mine, common in
+                ((own.z, shared.value.z), (own.n, shared.value.n)))
+        changed = np.flatnonzero((z != 0) | (n != 0))
+        yield pd.DataFrame({"slot": changed, "z": z[changed], "n": n[changed]})
 
     # Sorted, so that reruns learn in the same order.
     steps = (rows.repartition(shards, "shard").sortWithinPartitions("shard", F.xxhash64("key", F.lit(turn)), "key")
-             .groupBy("shard").applyInPandas(run, "slot int, z double, n double").toPandas())
-    z = np.bincount(steps["slot"], steps["z"], BIAS + 1) / shards
-    n = np.bincount(steps["slot"], steps["n"], BIAS + 1) / shards
-    return Learner(learner.z + z, learner.n + n)
+             .groupBy("shard").applyInPandas(run, "slot int, z long, n long")
+             .groupBy("slot").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow())
+    slots = steps["slot"].to_numpy()
+    mean = Learner(learner.z.copy(), learner.n.copy())
+    mean.z[slots] += steps["z"].to_numpy() * (STEP / shards)
+    mean.n[slots] += steps["n"].to_numpy() * (STEP / shards)
+    return mean
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
