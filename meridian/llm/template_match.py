@@ -6,11 +6,13 @@ tokens are hashed and joined with those of the items; runs with few literal
 words are too general for that and keep their values. An item's runs are
 counted together over neighbouring alignments, so that words put in or left out
 don't part a copy. The replaced values must be consistent: runs with a value
-that the item repeats and the text doesn't are left out. Enough runs make a match.
+that the item repeats and the text doesn't are left out. Runs that several items
+have in common tell nothing. Enough of an item's other runs make a match.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -40,6 +42,7 @@ WINDOW = 8                # template tokens in a run; a shorter item is one run
 SHORTEST = 3              # items of one or two tokens stand in ordinary texts everywhere
 COVERED = 0.5             # share of an item's runs that a text must hold
 NAME_WORDS = 4            # words that one name may have
+PIECE_TOKENS = 50_000     # tokens whose templates are held at once
 FILTER_BITS = 24
 LITERAL, NUMBER, UNIT, NAME, START = range(5)
 PLACEHOLDERS = mixed(np.arange(5, dtype=np.uint64))
@@ -55,11 +58,16 @@ def _kind(token: str) -> tuple[int, str]:
     return UNIT if low in UNITS else NAME if low != token and low not in PLAIN else LITERAL, low
 
 
-def template(text: str | None) -> tuple[list[str], list[int], list[int]]:
-    """Words in small letters, the kinds of placeholder they stand for, and their places in the text."""
+def templates(text: str | None, most: float) -> Iterator[tuple[list[str], list[int], list[int]]]:
+    """The template of a text in pieces of about ``most`` tokens; no run is parted.
+
+    A piece has words in small letters, the kinds of placeholder they stand
+    for, and their places in the text.
+    """
     words, kinds, places = [], [], []
     before, place, name = START, 0, 0
-    for token in TOKEN.findall(text or ""):
+    for match in TOKEN.finditer(text or ""):
+        token = match[0]
         kind, low = _kind(token)
         if kind == START:
             before = START
@@ -70,13 +78,16 @@ def template(text: str | None) -> tuple[list[str], list[int], list[int]]:
             words[-1] += "_" + low
             name += 1
         else:
+            if len(words) > most:
+                yield words, kinds, places
+                words, kinds, places = (x[1 - WINDOW:] for x in (words, kinds, places))
             words.append(low)
             kinds.append(kind)
             places.append(place)
             name = 1
         before = kind
         place += 1
-    return words, kinds, places
+    yield words, kinds, places
 
 
 def runs(hashes: np.ndarray, kinds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,12 +106,16 @@ def runs(hashes: np.ndarray, kinds: np.ndarray, width: int) -> tuple[np.ndarray,
     return mixed(np.where(general, total, exact)), general
 
 
-def _templates(texts) -> Iterator[tuple]:
-    made = [template(t) for t in texts]
-    for (words, kinds, places), hashes in zip(made, word_hashes([" ".join(m[0]) for m in made])):
+def _hashed(pieces: list[tuple]) -> Iterator[tuple]:
+    """Pieces of templates with the hashes of their words."""
+    for (words, kinds, places), hashes in zip(pieces, word_hashes([" ".join(p[0]) for p in pieces])):
         yield words, np.array(kinds, np.int64), places, hashes
 
 
+def _whole(texts) -> Iterator[tuple]:
+    return _hashed([next(templates(t, math.inf)) for t in texts])
+
+
 def _slots(words: list[str], kinds: np.ndarray, at: int, width: int) -> list[str]:
     """The values behind the placeholders of a run, empty for literal words."""
     return [w if k else "" for w, k in zip(words[at:at + width], kinds[at:at + width].tolist())]
@@ -116,7 +131,7 @@ def _item_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = set()
         texts = pdf["text"].fillna("")
         small = texts.map(lambda t: OPENING.sub(lambda m: m[0].lower(), t))
-        for item, first, *others in zip(pdf["item_id"], *map(_templates, (texts, small, texts.str.lower()))):
+        for item, first, *others in zip(pdf["item_id"], *map(_whole, (texts, small, texts.str.lower()))):
             found = {}
             for words, kinds, places, hashes in (first, *others):
                 width = min(WINDOW, len(words))
@@ -131,27 +146,56 @@ def _item_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     kept = set(found.values())
                     length = places[-1] + 1
                 if found:
-                    out |= {(item, key, at, width, len(kept), length, slots) for at, key, width, slots in made if at in kept}
-        yield pd.DataFrame(list(out), columns=["item_id", "key", "item_at", "width", "runs", "length", "item_slots"])
+                    out |= {(item, key, at, width, length, slots) for at, key, width, slots in made if at in kept}
+        yield pd.DataFrame(list(out), columns=["item_id", "key", "item_at", "width", "length", "item_slots"])
 
 
 def _text_rows(wanted):
     """Runs of each text that pass a filter of fixed size, with their values."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def hits(pieces: list[tuple]) -> pd.DataFrame:
         bits, widths = wanted.value
+        out = []
+        for (row, _), (words, kinds, places, hashes) in zip(pieces, _hashed([p for _, p in pieces])):
+            for width in widths:
+                keys, _ = runs(hashes, kinds, width)
+                slot = keys & np.uint64((1 << FILTER_BITS) - 1)
+                hit = (bits[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1
+                out += [(row, int(keys[i].view(np.int64)), places[i], _slots(words, kinds, i, width))
+                        for i in np.flatnonzero(hit).tolist()]
+        return pd.DataFrame(out, columns=["row", "key", "at", "slots"])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Templates take many times the memory of their texts, so only a few are held at once.
+        held, size = [], 0
         for pdf in batches:
-            out = []
-            for row, (words, kinds, places, hashes) in zip(pdf["row"], _templates(pdf["text"])):
-                for width in widths:
-                    keys, _ = runs(hashes, kinds, width)
-                    slot = keys & np.uint64((1 << FILTER_BITS) - 1)
-                    hit = (bits[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1
-                    out += [(row, int(keys[i].view(np.int64)), places[i], _slots(words, kinds, i, width))
-                            for i in np.flatnonzero(hit).tolist()]
-            yield pd.DataFrame(out, columns=["row", "key", "at", "slots"])
+            for row, text in zip(pdf["row"], pdf["text"]):
+                for piece in templates(text, PIECE_TOKENS):
+                    held.append((row, piece))
+                    size += len(piece[0])
+                    if size >= PIECE_TOKENS:
+                        yield hits(held)
+                        held, size = [], 0
+        yield hits(held)
     return run
 
 
+def telling_runs(known: DataFrame) -> DataFrame:
+    """The runs by which items are known, with ``runs``, their number, and ``shared``.
+
+    Runs that differing items have in common, such as a usual opening, say
+    nothing about an item and are left out. An item without any run of its own
+    keeps all (``shared``), and must then be found as a whole. Items that
+    differ in values only don't count as differing.
+    """
+    item = known.groupBy("item_id").agg(F.xxhash64(F.array_sort(F.collect_set("key"))).alias("sort"))
+    spread = known.join(item, "item_id").groupBy("key").agg((F.min("sort") != F.max("sort")).alias("spread"))
+    places = known.join(spread, "key").groupBy("item_id", "item_at").agg(F.max("spread").alias("shared"))
+    kept = places.groupBy("item_id").agg(F.count_if(~F.col("shared")).alias("own"), F.count("*").alias("all"))
+    told = places.join(kept, "item_id").where(~F.col("shared") | (F.col("own") == 0))
+    return known.join(told.select("item_id", "item_at", "shared", F.when(F.col("shared"), F.col("all"))
+                                  .otherwise(F.col("own")).cast("int").alias("runs")), ["item_id", "item_at"])
+
+
 def consistent_runs(hits) -> tuple[int, bool]:
     """Number of an item's runs that a text holds with consistent values, and whether no value differs.
 
@@ -177,8 +221,8 @@ def match_templates(docs: DataFrame, items: DataFrame, covered: float = COVERED)
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
     ``text``. Returns ``doc_id``, ``row_key`` (hash of id and text, as texts
-    may share an id), ``item_id``, ``covered`` (share of the item's runs found
-    close together with consistent values) and ``exact`` (no value differs).
+    may share an id), ``item_id``, ``covered`` (share of the item's telling runs
+    found close together with consistent values) and ``exact`` (no value differs).
     Null and empty texts match nothing, nor do items of fewer than ``SHORTEST``
     tokens. Repeated rows give one result.
     """
@@ -188,8 +232,9 @@ def match_templates(docs: DataFrame, items: DataFrame, covered: float = COVERED)
 
     spark = docs.sparkSession
     known = stored(items.where("item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
-                   .mapInPandas(_item_rows, "item_id long, key long, item_at int, width int, runs int, length int, "
+                   .mapInPandas(_item_rows, "item_id long, key long, item_at int, width int, length int, "
                                             "item_slots array<string>"), "item_runs")
+    known = stored(telling_runs(known), "telling_runs")
     # One bit per possible slot: the filter never grows with the benchmark.
     slots = known.select(F.expr(f"cast(key & {(1 << FILTER_BITS) - 1} as int)").alias("slot")).distinct().toArrow()
     bits = np.zeros(1 << FILTER_BITS, np.uint8)
@@ -206,10 +251,11 @@ def match_templates(docs: DataFrame, items: DataFrame, covered: float = COVERED)
     aligned = hits.join(known.drop("width"), "key").withColumn("band", F.explode(F.array(band, band - 1)))
     # An item has few runs, so the hits gathered for one band are bounded.
     found = aligned.groupBy("row", "item_id", "band").agg(
-        F.max("runs").alias("runs"), F.collect_list(F.struct("at", "item_at", "item_slots", "slots")).alias("hits"))
-    enough = F.size(F.array_distinct(F.col("hits.item_at"))) >= F.col("runs") * covered
-    matches = (found.where(enough).select("row", "item_id", "runs", judged("hits").alias("judged"))
-               .where(F.col("judged.n") >= F.greatest(F.lit(1), F.col("runs") * covered))
+        F.max("runs").alias("runs"), F.max("shared").alias("shared"), F.collect_list(F.struct("at", "item_at", "item_slots", "slots")).alias("hits"))
+    needed = F.greatest(F.lit(1), F.col("runs") * F.when(F.col("shared"), 1.0).otherwise(covered))
+    matches = (found.where(F.size(F.array_distinct(F.col("hits.item_at"))) >= needed)
+               .select("row", "item_id", "runs", needed.alias("needed"), judged("hits").alias("judged"))
+               .where("judged.n >= needed")
                .groupBy("row", "item_id").agg(F.max(F.col("judged.n") / F.col("runs")).alias("covered"),
                                               F.max("judged.exact").alias("exact")))
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"),

@@ -1,6 +1,7 @@
 """Operators on texts: held-out accuracy, brute force and odd rows. All texts are made up for the tests."""
 
 import itertools
+import math
 import random
 import re
 
@@ -14,7 +15,7 @@ from meridian.llm.queries import source_weights
 from meridian.llm.recurrent_lm import score_texts
 from meridian.llm.shingle_join import near_copy_groups
 from meridian.llm.source_mixing import mix_sources
-from meridian.llm.template_match import match_templates
+from meridian.llm.template_match import WINDOW, match_templates, templates
 from meridian.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
 from meridian.llm.words import word_hashes
 
@@ -125,6 +126,28 @@ def test_templates_find_names_that_open_sentences_and_one_changed_value(spark):
     assert got == {(1, 7): False, (2, 8): False, (3, 7): True}
 
 
+def test_templates_shared_by_items_need_the_whole_item(spark):
+    opening = "which of the following is the correct answer to the question about"
+    topics = ["rivers", "planets", "kings", "metals", "birds"]
+    parts = ["one red fox ran over the old bridge at noon", "two sad cats sat under the new table all night"]
+    docs = spark.createDataFrame([(1, f"{opening} something else entirely", None), (2, f"so {opening} metals", None),
+                                  (3, f"{parts[0]} {parts[1]}", None), (4, parts[0], None)], SCHEMA)
+    items = spark.createDataFrame([(i, f"{opening} {t}") for i, t in enumerate(topics)] + [
+        (10, parts[0]), (11, parts[1]), (12, " ".join(parts)), (13, f"{parts[0]} {parts[1]}"), (14, f"{opening} {topics[3]}")],
+        "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in match_templates(docs, items).collect()}
+    assert got == {(2, 3), (2, 14), (3, 10), (3, 11), (3, 12), (3, 13), (4, 10)}
+
+
+def test_pieces_of_long_templates_hold_every_run_once():
+    rng = random.Random(3)
+    text = " ".join(rng.choice(["Ann", "Bob Lee", "12 kg", "goes", "home. The", "Anna Maria", "now"]) for _ in range(3000))
+    whole = next(templates(text, math.inf))
+    pieces = list(templates(text, 100))
+    runs_of = lambda piece: [tuple(zip(*(x[i:i + WINDOW] for x in piece))) for i in range(len(piece[0]) - WINDOW + 1)]
+    assert len(pieces) > 20 and [r for p in pieces for r in runs_of(p)] == runs_of(whole)
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     texts = ["card 4495114827612972 twice 4495114827612972", "card 4495114827612973", "on 2024-02-29", "at 10.1.2.3 now",
              "+1 (274) 555-9629", "mail ann.b@mail.example.com", "version 2.0 of 2024", None, ""]
