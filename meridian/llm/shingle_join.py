@@ -38,12 +38,11 @@ from meridian.llm.words import mixed, shingles, word_hashes
 
 BANDS = 8
 LEADERS = 2
-LIKELIEST = 8
 BLOCK_SHINGLES = 4_000_000
 MAX_FREQUENT = 2_000_000
 FILTER_BITS = 26
 ENTRY = np.dtype([("token", np.uint64), ("class", np.int64), ("n", np.int32), ("pos", np.int32)])
-BITMAP_BITS = 256         # travels with every list entry
+BITMAP_BITS = (128, 2048)  # least and most in the bitmap that travels with every list entry
 WIDE_BITS = 4096          # compared once for each pair, for longer texts
 
 
@@ -64,8 +63,14 @@ def _set_name(tokens: np.ndarray) -> np.int64:
     return mixed(np.array([mixed(tokens).sum(dtype=np.uint64) + np.uint64(len(tokens))])).view(np.int64)[0]
 
 
-def _bitmap(tokens: np.ndarray, width: int = BITMAP_BITS) -> bytes:
-    """Whether an odd number of shingles falls on each bit; one more or less changes one bit."""
+def _bitmap(tokens: np.ndarray, width: int | None = None) -> bytes:
+    """Whether an odd number of shingles falls on each bit; one more or less changes one bit.
+
+    By default there are at least two bits for a shingle, so few fall together.
+    """
+    if width is None:
+        low, high = BITMAP_BITS
+        width = min(high, max(low, 1 << (2 * len(tokens)).bit_length()))
     odd = np.bincount((tokens % np.uint64(width)).view(np.int64), minlength=width) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
@@ -183,8 +188,31 @@ def _meeting_entries(threshold: float):
     return run
 
 
-def _meetings(threshold: float):
-    """Pairs of sets of different stars that meet in a list and may still overlap enough."""
+def _folded(bitmaps: np.ndarray) -> list[np.ndarray]:
+    """Bitmaps of ascending width as one matrix for each row's width, with that row and all later ones.
+
+    Folding a bitmap in half by exclusive or gives the narrower bitmap of the same set.
+    """
+    sizes = np.array([len(b) for b in bitmaps])
+    rows: list[np.ndarray] = [np.empty(0)] * len(bitmaps)
+    matrix, first = np.empty((0, 0), np.uint64), len(bitmaps)
+    for size in np.unique(sizes)[::-1]:
+        while len(matrix) and matrix.shape[1] * 8 > size:
+            matrix = matrix[:, :matrix.shape[1] // 2] ^ matrix[:, matrix.shape[1] // 2:]
+        start = int(np.searchsorted(sizes, size))
+        own = np.frombuffer(b"".join(bitmaps[start:first]), np.uint64).reshape(-1, size // 8)
+        matrix = np.concatenate([own, matrix]) if len(matrix) else own
+        for i in range(start, first):
+            rows[i] = matrix[i - start:]
+        first = start
+    return rows
+
+
+def _meetings(threshold: float, best: bool):
+    """Pairs of sets of different stars that meet in a list and may still overlap enough.
+
+    With ``best``, only the likeliest pair of any two stars in each list.
+    """
     share = threshold / (1 + threshold)
 
     def pairs(cls, star, n, pos, bits) -> Iterator[tuple]:
@@ -192,16 +220,26 @@ def _meetings(threshold: float):
         short = n - np.ceil(2 * share * n - 1e-6) + 1
         # Sorted by size: partners of a set end where sizes exceed n / threshold.
         last = np.searchsorted(n, np.floor(n / threshold + 1e-9), side="right")
+        folded = _folded(bits)
         for i in np.flatnonzero(pos < short):
             j = slice(i + 1, last[i])
             bound = (np.minimum(pos[i], pos[j]) + 1 + np.minimum(n[i] - pos[i] - 1, n[j] - pos[j] - 1))
             ok = (star[j] != star[i]) & (bound + 1e-6 >= share * (n[i] + n[j]))
             k = np.flatnonzero(ok) + i + 1
             if len(k):
-                apart = np.bitwise_count(bits[k] ^ bits[i]).sum(axis=1, dtype=np.int32)
-                k = k[(n[i] + n[k] - apart) / 2 + 1e-6 >= share * (n[i] + n[k])]
+                apart = np.bitwise_count(folded[i][k - i] ^ folded[i][0]).sum(axis=1, dtype=np.int32)
+                likely = (1 - apart / (n[i] + n[k])) / 2
+                k, likely = k[likely + 1e-9 >= share], likely[likely + 1e-9 >= share]
             if len(k):
-                yield np.full(len(k), cls[i]), cls[k], np.full(len(k), n[i]), n[k], np.full(len(k), pos[i]), pos[k]
+                yield (np.full(len(k), cls[i]), cls[k], np.full(len(k), n[i]), n[k], np.full(len(k), pos[i]), pos[k],
+                       np.minimum(star[k], star[i]), np.maximum(star[k], star[i]), likely)
+
+    def likeliest(found: list[tuple]) -> tuple:
+        cols = [np.concatenate(x) for x in zip(*found)]
+        order = np.lexsort((cols[1], cols[0], -cols[8], cols[7], cols[6]))
+        one, other = cols[6][order], cols[7][order]
+        first = np.append(True, (one[1:] != one[:-1]) | (other[1:] != other[:-1]))
+        return tuple(c[order[first]] for c in cols)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -209,7 +247,7 @@ def _meetings(threshold: float):
         size = 0
 
         def told():
-            a, b, na, nb, pa, pb = (np.concatenate(x) for x in zip(*out))
+            a, b, na, nb, pa, pb, _, _, _ = (np.concatenate(x) for x in zip(*out))
             swap = a > b
             return pd.DataFrame({"a": np.where(swap, b, a), "b": np.where(swap, a, b),
                                  "na": np.where(swap, nb, na), "nb": np.where(swap, na, nb),
@@ -226,7 +264,16 @@ def _meetings(threshold: float):
             star = cols[2][:upto]
             mixed_lists = np.minimum.reduceat(star, starts) != np.maximum.reduceat(star, starts)
             for s, e in zip(starts[many & mixed_lists], ends[many & mixed_lists]):
-                for found in pairs(*(c[s:e] for c in cols[1:])):
+                of_list = pairs(*(c[s:e] for c in cols[1:]))
+                if best:
+                    # Bounded by the pairs of stars, after every few sets.
+                    held: list[tuple] = []
+                    for found in of_list:
+                        held.append(found)
+                        if sum(len(f[0]) for f in held[1:]) > 200_000:
+                            held = [likeliest(held)]
+                    of_list = iter([likeliest(held)] if held else [])
+                for found in of_list:
                     out.append(found)
                     size += len(found[0])
                     if size > 200_000:
@@ -236,7 +283,7 @@ def _meetings(threshold: float):
 
         for pdf in batches:
             cols = [pdf[c].to_numpy() for c in ("token", "class", "star", "n", "pos")]
-            cols.append(np.frombuffer(b"".join(pdf["bits"]), np.uint64).reshape(-1, BITMAP_BITS // 64))
+            cols.append(pdf["bits"].to_numpy())
             if rest is not None:
                 cols = [np.concatenate([r, c]) for r, c in zip(rest, cols)]
             if not len(cols[0]):
@@ -287,7 +334,7 @@ def _close_bitmaps(threshold: float):
             a, b = (np.frombuffer(b"".join(pdf[c]), np.uint64).reshape(-1, WIDE_BITS // 64) for c in ("bits_a", "bits_b"))
             both = (pdf["n_a"] + pdf["n_b"]).to_numpy()
             apart = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
-            yield pdf.loc[(both - apart) / 2 + 1e-6 >= threshold / (1 + threshold) * both, ["a", "b", "met"]]
+            yield pdf.loc[(both - apart) / 2 + 1e-6 >= threshold / (1 + threshold) * both, ["a", "b"]]
     return run
 
 
@@ -342,13 +389,18 @@ def _stars(keys: DataFrame, texts: DataFrame, width: int, threshold: float) -> t
     return stars, connected
 
 
-def _apart(pairs: DataFrame, connected: DataFrame) -> DataFrame:
-    """The pairs whose classes aren't connected yet, with the star of each."""
-    pairs = pairs.select("a", "b", "met")
-    for side in ("a", "b"):
-        roots = connected.select(F.col("node").alias(side), F.col("root").alias("_root"))
-        pairs = pairs.join(roots, side, "left").withColumn(f"star_{side}", F.coalesce("_root", side)).drop("_root")
-    return pairs.where("star_a <> star_b")
+def _open_pairs(lists: DataFrame, classes: DataFrame, connected: DataFrame, threshold: float, best: bool) -> DataFrame:
+    """Pairs of classes that may link stars that aren't connected yet, once for each list they meet in."""
+    starred = classes.join(connected.withColumnRenamed("node", "class"), "class", "left").select(
+        "class", "bits", F.coalesce("root", "class").alias("star"))
+    entries = stored(lists.join(starred.drop("bits"), "class"), "entries")
+    # Lists within one star are skipped as a whole, before any bitmap travels.
+    open_lists = entries.groupBy("token").agg((F.min("star") != F.max("star")).alias("open")).where("open").select("token")
+    entries = entries.join(open_lists, "token").join(starred.drop("star"), "class")
+    parts = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (entries.select("token", "class", "star", "n", "pos", "bits").repartition(parts, "token")
+            .sortWithinPartitions("token", "n", "class")
+            .mapInPandas(_meetings(threshold, best), "a long, b long, na int, nb int, pa int, pb int"))
 
 
 def near_copy_groups(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -387,38 +439,27 @@ def near_copy_groups(docs: DataFrame, width: int = 5, threshold: float = 0.75) -
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     stars, connected = _stars(stored(keys.join(shared, "key"), "keys"), texts, width, threshold)
 
-    starred = stored(classes.join(connected.withColumnRenamed("node", "class"), "class", "left").select(
-        "class", "bits", F.coalesce("root", "class").alias("star")), "starred")
-    entries = lists.join(starred, "class")
-    meetings = (entries.repartition(parts, "token").sortWithinPartitions("token", "n", "class")
-                .mapInPandas(_meetings(threshold), "a long, b long, na int, nb int, pa int, pb int"))
+    # One link joins two stars, so the likeliest pair of any two comes first.
+    met = _open_pairs(lists, classes, connected, threshold, True).select("a", "b").distinct()
+    tried = stored(met, "tried")
+    links = stored(stars.union(_linked(tried, texts, width, threshold)), "linked")
+    connected = stored(connected_components(links), "connected")
+
+    # What is left between stars is bounded by all lists together and by wider bitmaps, then compared.
     share = threshold / (1 + threshold)
-    hopeful = stored(meetings.groupBy("a", "b").agg(
+    hopeful = stored(_open_pairs(lists, classes, connected, threshold, False).groupBy("a", "b").agg(
         F.count("*").alias("met"), F.max("na").alias("na"), F.max("nb").alias("nb"),
         F.max("pa").alias("pa"), F.max("pb").alias("pb"))
         .where(F.expr(f"met + least(na - pa - 1, nb - pb - 1) + 1e-6 >= {share} * (na + nb)"))
-        .select("a", "b", (F.col("met") / (F.col("na") + F.col("nb"))).alias("met")), "pairs")
-
-    bitmaps = stored(texts.mapInPandas(_wide_bitmaps(width), "class long, n int, bits binary"), "bitmaps")
+        .select("a", "b").join(tried, ["a", "b"], "left_anti"), "pairs")
+    some = texts.join(hopeful.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "class", "left_semi")
+    bitmaps = stored(some.mapInPandas(_wide_bitmaps(width), "class long, n int, bits binary"), "bitmaps")
     for side in ("a", "b"):
         hopeful = hopeful.join(bitmaps.select(
             F.col("class").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), side)
-    hopeful = stored(hopeful.mapInPandas(_close_bitmaps(threshold), "a long, b long, met double"), "close")
-
-    # One link joins a set to a star, so the likeliest pairs of each come
-    # first, and pairs that it connects need no comparison.
-    links = stars
-    for likeliest in (True, False):
-        hopeful = stored(_apart(hopeful, connected), "apart")
-        tried = hopeful
-        if likeliest:
-            for one, star in (("a", "star_b"), ("b", "star_a")):
-                best = Window.partitionBy(one, star).orderBy(F.desc("met"), "a", "b")
-                tried = tried.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= LIKELIEST).drop("_rank")
-        tried = stored(tried.select("a", "b"), "tried")
-        hopeful = hopeful.join(tried, ["a", "b"], "left_anti")
-        links = stored(links.union(_linked(tried, texts, width, threshold)), "linked")
-        connected = stored(connected_components(links), "connected")
+    hopeful = stored(hopeful.mapInPandas(_close_bitmaps(threshold), "a long, b long"), "close")
+    links = stored(links.union(_linked(hopeful, texts, width, threshold)), "linked")
+    connected = stored(connected_components(links), "connected")
 
     grouped = classes.join(connected.withColumnRenamed("node", "class"), "class", "left").select(
         "class", "least_id", "row_key", F.coalesce("root", "class").alias("root"))
