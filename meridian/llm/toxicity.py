@@ -74,9 +74,11 @@ def maximal_segments(hits: list[tuple[int, float]], cost: float) -> list[tuple[f
 
     ``hits`` are (position, score) of the tokens with a score of their own;
     every other token scores ``-cost``. One pass with a stack of candidates
-    that remember the running total before and after them.
+    that remember the running total before and after them, and the nearest
+    earlier candidate that starts from a lower total. Searches follow these
+    links, so candidates that were passed over once are never looked at again.
     """
-    stack: list[tuple[float, float, int, int]] = []
+    stack: list[tuple[float, float, int, int, int]] = []
     total, next_token = 0.0, 0
     for at, score in hits:
         total -= cost * (at - next_token)
@@ -84,17 +86,18 @@ def maximal_segments(hits: list[tuple[int, float]], cost: float) -> list[tuple[f
         before, total = total, total + score
         if score <= 0:
             continue
-        current = (before, total, at, at + 1)
-        while stack:
-            j = len(stack) - 1
-            while j >= 0 and stack[j][0] >= current[0]:
-                j -= 1
-            if j < 0 or stack[j][1] >= current[1]:
+        left, right, first, end = before, total, at, at + 1
+        lower = len(stack) - 1
+        while True:
+            while lower >= 0 and stack[lower][0] >= left:
+                lower = stack[lower][4]
+            if lower < 0 or stack[lower][1] >= right:
                 break
-            current = (stack[j][0], current[1], stack[j][2], current[3])
-            del stack[j:]
-        stack.append(current)
-    return [(right - left, first, end) for left, right, first, end in stack]
+            left, _, first, _, before_it = stack[lower]
+            del stack[lower:]
+            lower = before_it
+        stack.append((left, right, first, end, lower))
+    return [(right - left, first, end) for left, right, first, end, _ in stack]
 
 
 def _spread_of_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

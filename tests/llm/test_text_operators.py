@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -69,6 +70,32 @@ def test_maximal_segments():
         (pytest.approx(6.55), 0, 11), (pytest.approx(5.0), 500, 501)]
 
 
+def brute_force_segments(scores):
+    """The best segment, then those left and right of it, as long as they score above 0."""
+    sums = list(itertools.accumulate(scores, initial=0))
+    best = max(((sums[b] - sums[a], -(b - a), a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)), default=(0,))
+    if best[0] <= 0:
+        return []
+    _, _, a, b = best
+    return (brute_force_segments(scores[:a]) + [(best[0], a, b)]
+            + [(s, i + b, j + b) for s, i, j in brute_force_segments(scores[b:])])
+
+
+def test_segments_match_brute_force():
+    rng = random.Random(8)
+    for _ in range(300):
+        # Odd multiples of a small step, so that no two segments score alike.
+        scores = [rng.choice([-1, -1, 1, 2]) * rng.randint(1, 10 ** 6) for _ in range(rng.randint(0, 14))]
+        assert maximal_segments(list(enumerate(scores)), 0.0) == brute_force_segments(scores)
+
+
+def test_segments_of_many_hits_take_linear_time():
+    hits = [(3 * i, 1.0 + i % 7) for i in range(200_000)]
+    started = time.process_time()
+    assert len(maximal_segments(hits, 10.0)) == 200_000
+    assert time.process_time() - started < 5
+
+
 def test_toxicity_on_held_out_texts(spark):
     plain = [f"plain{i}" for i in range(200)]
     texts = made_up(400, plain, 2)
