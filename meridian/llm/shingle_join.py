@@ -42,7 +42,7 @@ BLOCK_SHINGLES = 4_000_000
 MAX_FREQUENT = 2_000_000
 FILTER_BITS = 26
 ENTRY = np.dtype([("token", np.uint64), ("class", np.int64), ("n", np.int32), ("pos", np.int32)])
-BITMAP_BITS = (128, 2048)  # least and most in the bitmap that travels with every list entry
+BITMAP_BITS = (128, 1024)  # least and most in the bitmap that travels with every list entry
 WIDE_BITS = 4096          # compared once for each pair, for longer texts
 
 
@@ -66,11 +66,11 @@ def _set_name(tokens: np.ndarray) -> np.int64:
 def _bitmap(tokens: np.ndarray, width: int | None = None) -> bytes:
     """Whether an odd number of shingles falls on each bit; one more or less changes one bit.
 
-    By default there are at least two bits for a shingle, so few fall together.
+    By default there is at least one bit for a shingle, up to the most.
     """
     if width is None:
         low, high = BITMAP_BITS
-        width = min(high, max(low, 1 << (2 * len(tokens)).bit_length()))
+        width = min(high, max(low, 1 << len(tokens).bit_length()))
     odd = np.bincount((tokens % np.uint64(width)).view(np.int64), minlength=width) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
@@ -389,18 +389,28 @@ def _stars(keys: DataFrame, texts: DataFrame, width: int, threshold: float) -> t
     return stars, connected
 
 
-def _open_pairs(lists: DataFrame, classes: DataFrame, connected: DataFrame, threshold: float, best: bool) -> DataFrame:
-    """Pairs of classes that may link stars that aren't connected yet, once for each list they meet in."""
+def _open_pairs(lists: DataFrame, classes: DataFrame, connected: DataFrame, threshold: float,
+                tried: DataFrame | None = None) -> DataFrame:
+    """Pairs of classes that may link stars that aren't connected yet, once for each list they meet in.
+
+    At first only the likeliest pair of any two stars in each list. Given these
+    as ``tried``, all pairs: only stars that one of them joins, but that still are apart, can have any.
+    """
     starred = classes.join(connected.withColumnRenamed("node", "class"), "class", "left").select(
         "class", "bits", F.coalesce("root", "class").alias("star"))
-    entries = stored(lists.join(starred.drop("bits"), "class"), "entries")
+    if tried is not None:
+        sides = starred.select(F.col("class").alias("a"), F.col("star").alias("one")), starred.select(
+            F.col("class").alias("b"), F.col("star").alias("other"))
+        apart = tried.join(sides[0], "a").join(sides[1], "b").where("one <> other")
+        starred = stored(starred.join(apart.select(F.explode(F.array("one", "other")).alias("star")).distinct(), "star"), "apart")
+    entries = stored(lists.join(starred.select("class", "star"), "class"), "entries")
     # Lists within one star are skipped as a whole, before any bitmap travels.
     open_lists = entries.groupBy("token").agg((F.min("star") != F.max("star")).alias("open")).where("open").select("token")
     entries = entries.join(open_lists, "token").join(starred.drop("star"), "class")
     parts = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (entries.select("token", "class", "star", "n", "pos", "bits").repartition(parts, "token")
             .sortWithinPartitions("token", "n", "class")
-            .mapInPandas(_meetings(threshold, best), "a long, b long, na int, nb int, pa int, pb int"))
+            .mapInPandas(_meetings(threshold, tried is None), "a long, b long, na int, nb int, pa int, pb int"))
 
 
 def near_copy_groups(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -440,14 +450,14 @@ def near_copy_groups(docs: DataFrame, width: int = 5, threshold: float = 0.75) -
     stars, connected = _stars(stored(keys.join(shared, "key"), "keys"), texts, width, threshold)
 
     # One link joins two stars, so the likeliest pair of any two comes first.
-    met = _open_pairs(lists, classes, connected, threshold, True).select("a", "b").distinct()
+    met = _open_pairs(lists, classes, connected, threshold).select("a", "b").distinct()
     tried = stored(met, "tried")
     links = stored(stars.union(_linked(tried, texts, width, threshold)), "linked")
     connected = stored(connected_components(links), "connected")
 
     # What is left between stars is bounded by all lists together and by wider bitmaps, then compared.
     share = threshold / (1 + threshold)
-    hopeful = stored(_open_pairs(lists, classes, connected, threshold, False).groupBy("a", "b").agg(
+    hopeful = stored(_open_pairs(lists, classes, connected, threshold, tried).groupBy("a", "b").agg(
         F.count("*").alias("met"), F.max("na").alias("na"), F.max("nb").alias("nb"),
         F.max("pa").alias("pa"), F.max("pb").alias("pb"))
         .where(F.expr(f"met + least(na - pa - 1, nb - pb - 1) + 1e-6 >= {share} * (na + nb)"))

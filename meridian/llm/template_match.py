@@ -37,11 +37,14 @@ PLAIN = set("a an the this that these those i you he she it we they me him her u
             "under until with without after before during since while because although though there here is are was were "
             "be been am do does did has have had can could will would shall should may might must not no yes each every "
             "all both some any many much more most few one two three four five six seven eight nine ten".split())
+SIGNS = set("%$€£°")
+GAP = re.compile(r"\s")
 OPENING = re.compile(r"(?:^|[.!?\n])\W*\w")
 WINDOW = 8                # template tokens in a run; a shorter item is one run
 SHORTEST = 3              # items of one or two tokens stand in ordinary texts everywhere
 COVERED = 0.5             # share of an item's runs that a text must hold
 NAME_WORDS = 4            # words that one name may have
+PART_CHARS = 500_000      # characters whose tokens are found at once
 PIECE_TOKENS = 50_000     # tokens whose templates are held at once
 FILTER_BITS = 24
 LITERAL, NUMBER, UNIT, NAME, START = range(5)
@@ -49,13 +52,14 @@ PLACEHOLDERS = mixed(np.arange(5, dtype=np.uint64))
 
 
 @lru_cache(1 << 16)
-def _kind(token: str) -> tuple[int, str]:
+def _kind(token: str) -> tuple[int, str, bool]:
+    """The kind of placeholder, the token in small letters, and whether it had capitals."""
     low = token.lower()
     if token in ".!?\n":
-        return START, low
+        return START, low, False
     if token[0].isdigit():
-        return NUMBER, low
-    return UNIT if low in UNITS else NAME if low != token and low not in PLAIN else LITERAL, low
+        return NUMBER, low, False
+    return (UNIT if low in UNITS else NAME if low != token and low not in PLAIN else LITERAL), low, low != token
 
 
 def templates(text: str | None, most: float) -> Iterator[tuple[list[str], list[int], list[int]]]:
@@ -66,30 +70,41 @@ def templates(text: str | None, most: float) -> Iterator[tuple[list[str], list[i
     """
     words, kinds, places = [], [], []
     before, place, name = START, 0, 0
-    for match in TOKEN.finditer(text or ""):
-        token = match[0]
-        kind, low = _kind(token)
-        if kind == START:
-            before = START
-            continue
-        if kind == UNIT and before != NUMBER and low not in "%$€£°":
-            kind = NAME if low != token else LITERAL
-        if kind == NAME and before == NAME and name < NAME_WORDS:
-            words[-1] += "_" + low
-            name += 1
-        else:
-            if len(words) > most:
-                yield words, kinds, places
-                words, kinds, places = (x[1 - WINDOW:] for x in (words, kinds, places))
-            words.append(low)
-            kinds.append(kind)
-            places.append(place)
-            name = 1
-        before = kind
-        place += 1
+    for part in _parts(text or ""):
+        for kind, low, capital in map(_kind, TOKEN.findall(part)):
+            if kind == START:
+                before = START
+                continue
+            if kind == UNIT and before != NUMBER and low not in SIGNS:
+                kind = NAME if capital else LITERAL
+            if kind == NAME and before == NAME and name < NAME_WORDS:
+                words[-1] += "_" + low
+                name += 1
+            else:
+                if len(words) > most:
+                    yield words, kinds, places
+                    words, kinds, places = (x[1 - WINDOW:] for x in (words, kinds, places))
+                words.append(low)
+                kinds.append(kind)
+                places.append(place)
+                name = 1
+            before = kind
+            place += 1
     yield words, kinds, places
 
 
+def _parts(text: str) -> Iterator[str]:
+    """A long text in parts that end at white space."""
+    at = 0
+    while len(text) - at > PART_CHARS:
+        gap = GAP.search(text, at + PART_CHARS)
+        if not gap:
+            break
+        yield text[at:gap.end()]
+        at = gap.end()
+    yield text[at:] if at else text
+
+
 def runs(hashes: np.ndarray, kinds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``width`` tokens, and which have enough literal words to stand for any values."""
     n = len(hashes) - width + 1
