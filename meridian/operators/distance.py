@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meridian.functions.ranking import small_rank
+from meridian.functions.sums import exact_sums
 from meridian.functions.vectors import nearest_center, sq_dist_cols, sq_dist_to
 
 # Centers are compiled into expressions; past this many a plan would be unwieldy.
@@ -225,7 +226,7 @@ def exact_sum(c: Column) -> Column:
 def ball_weights(points: DataFrame, radius: float, dim: int | None = None) -> DataFrame:
     """Total weight within ``radius`` of every point, the point itself included."""
     pairs = radius_join(points, points, radius, dim, include_self=True, right_cols=["weight"])
-    return pairs.groupBy(F.col("a_id").alias("point_id")).agg(exact_sum(F.col("b_weight")).alias("ball_weight"))
+    return exact_sums(pairs.withColumnRenamed("a_id", "point_id"), ["point_id"], F.col("b_weight"), "ball_weight")
 
 
 def densest_ball(points: DataFrame, radius: float, dim: int | None = None) -> DataFrame:

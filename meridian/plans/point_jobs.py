@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions.time import utc_hour
+from meridian.functions.sums import exact_sums
 from meridian.functions.vectors import DEFAULT_CENTERS, SET_DIMENSIONS, nearest_center, valid_weighted_point
 from meridian.operators import clustering as C
 from meridian.operators import distance as D
@@ -366,8 +367,8 @@ def point_set_summary_job(spark: SparkSession, base: str) -> DataFrame:
     ok = valid_weighted_point()
     counts = wp.groupBy("set_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.sum(F.when(ok, 1).otherwise(0)).cast("long").alias("n_valid"),
-        D.exact_sum(F.when(ok, F.col("weight"))).alias("total_weight"))
+        F.sum(F.when(ok, 1).otherwise(0)).cast("long").alias("n_valid"))
+    weights = exact_sums(wp.where(ok), ["set_name"], F.col("weight"), "total_weight")
     boxes = []
     for name, d in SET_DIMENSIONS.items():
         valid = wp.where((F.col("set_name") == name) & ok)
@@ -377,7 +378,7 @@ def point_set_summary_job(spark: SparkSession, base: str) -> DataFrame:
     box = boxes[0]
     for b in boxes[1:]:
         box = box.unionByName(b)
-    return counts.join(box, "set_name", "left").select(
+    return counts.join(weights, "set_name", "left").join(box, "set_name", "left").select(
         "set_name", "n_rows", "n_valid", "total_weight", "box_min", "box_max")
 
 

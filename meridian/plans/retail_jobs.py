@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.operators import retail as R
+from meridian.operators.baskets import bought_together
 from meridian.plans.output import write_table
 from meridian.sources.tables import read_countries, read_lines, read_purchases
 from meridian.sources.transactions import classify_sales_lines, quarantine_lines, scan_transactions
@@ -189,3 +190,7 @@ def purchase_line_quarantine_job(spark: SparkSession, base: str,
 def popularity_by_region_job(spark: SparkSession, base: str) -> DataFrame:
     """Distinct buyers per product in each region of the country list."""
     return R.popularity_by_region(read_purchases(spark, base), read_countries(spark, base))
+
+
+def bought_together_job(spark: SparkSession, base: str, least: int = 10) -> DataFrame:
+    return bought_together(read_purchases(spark, base), least)

@@ -55,6 +55,32 @@ def dedup_purchases_job(spark: SparkSession, base: str, table: str = "purchases_
     return write_table(dedup_purchases(read_purchases(spark, base)), table)
 
 
+SMALL, CAPITAL = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def clean_purchases(tx: DataFrame, countries: DataFrame) -> DataFrame:
+    """One row per distinct row of the sales log after unifying its spellings.
+
+    Outer spaces go from products, customers and countries, products get ASCII
+    capitals, empty customers become null, and a country gets the listed
+    spelling that differs in ASCII case only (the least of several). Unlisted
+    countries stay as trimmed. Cleaning again changes nothing.
+    """
+    # One row for each listed spelling.
+    listed = countries.groupBy(F.translate("country", CAPITAL, SMALL).alias("_folded")).agg(F.min("country").alias("_listed"))
+    customer = F.trim("customer_id")
+    repaired = tx.withColumns({
+        "product_id": F.translate(F.trim("product_id"), SMALL, CAPITAL),
+        "customer_id": F.when(customer != "", customer), "country": F.trim("country")})
+    spelled = repaired.join(listed, F.translate(repaired["country"], CAPITAL, SMALL) == listed["_folded"], "left")
+    return spelled.withColumn("country", F.coalesce("_listed", "country")).select(tx.columns).distinct()
+
+
+def clean_purchases_job(spark: SparkSession, base: str, table: str = "purchases_clean") -> DataFrame:
+    """Write the repaired sales log as a table."""
+    return write_table(clean_purchases(read_purchases(spark, base), read_countries(spark, base)), table)
+
+
 # ---------------------------------------------------------------- exactly-once loading
 
 

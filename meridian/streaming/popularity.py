@@ -91,23 +91,21 @@ def streaming_windowed_popularity(spark: SparkSession, source: str, checkpoint:
     """Distinct buyers per (invoice day, product) over rows at most a day late.
 
     A row is on time when received_ts <= invoice_ts + 24 hours; other rows
-    are dropped by that rule, not by batching. The watermark on invoice_ts
-    trails by 24 hours, so with rows arriving in received order no on-time
-    row is ever behind it, while state of days that can no longer change is
-    dropped. Each batch upserts its days into ``table``, partitioned by day;
-    a day's partition is final once the watermark has passed it.
+    are dropped by that rule, not by batching. There is no watermark: one
+    invoice dated far ahead would carry it past rows that are on time. The
+    state therefore keeps every day's distinct buyers, so use a state store on
+    disk for a long-lived stream. Each batch upserts its days into ``table``,
+    partitioned by day.
     """
     checkpoint_root(spark)
     s = read_stream(spark, source, PURCHASES_SCHEMA, max_files)
     on_time = _kept(s).where(F.col("received_ts") <= F.col("invoice_ts") + F.expr("INTERVAL 24 HOURS"))
-    daily = (on_time.withWatermark("invoice_ts", "24 hours")
-             .withColumn("w", F.window("invoice_ts", "1 day"))
-             .dropDuplicates(["w", "product_id", "customer_id"])
-             .groupBy("w", "product_id").agg(F.count(F.lit(1)).alias("popularity")))
+    daily = (on_time.select(utc_date("invoice_ts").alias("day"), "product_id", "customer_id")
+             .dropDuplicates(["day", "product_id", "customer_id"])
+             .groupBy("day", "product_id").agg(F.count(F.lit(1)).alias("popularity")))
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.select(utc_date(F.col("w.start")).alias("day"), "product_id", "popularity")
-        upsert_partitions(rows, table, ["day", "product_id"], "day")
+        upsert_partitions(batch, table, ["day", "product_id"], "day")
 
     q = (daily.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

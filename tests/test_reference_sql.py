@@ -29,6 +29,8 @@ JOBS = {
     "popularity_by_region": R.popularity_by_region_job,
     "top_products_per_country": R.top_products_per_country_job,
     "country_summary": R.country_summary_job,
+    "bought_together": R.bought_together_job,
+    "clean_purchases": S.clean_purchases_job,
     "customer_breadth": R.customer_breadth_job,
     "popularity_consistency_check": R.popularity_consistency_check_job,
     "popularity_by_month": R.popularity_by_month_job,

@@ -90,3 +90,16 @@ def test_label_stream_drops_resent_rows(spark, scratch_dir):
     base = spark.createDataFrame(pts[:30], PICKUPS_SCHEMA).select("point_id", F.array("lat", "lon").alias("vec"))
     want = assign_nearest(base, centers)
     assert_same_rows(spark_rows(got), spark_rows(want, got.columns))
+
+
+def test_invoice_dated_ahead_hides_no_later_rows(spark, scratch_dir):
+    # Made-up rows: the first file holds an invoice dated 300 days ahead.
+    day = dt.datetime(2025, 5, 1, 10, 0)
+    row = lambda customer, invoiced, received: ("i", "p", None, 1, invoiced, 1.0, customer, "Italy", received)
+    src, ckpt, table = f"{scratch_dir}/src", f"{scratch_dir}/ckpt", f"{scratch_dir}/table"
+    write_parts(spark, [row("a", day, day), row("a", day + dt.timedelta(days=300), day)], f"{src}/a", PURCHASES_SCHEMA, 1)
+    streaming_windowed_popularity(spark, src + "/*/*", ckpt, table)
+    later = day + dt.timedelta(hours=2)
+    write_parts(spark, [row("b", day, later), row("a", later, later)], f"{src}/b", PURCHASES_SCHEMA, 1)
+    got = streaming_windowed_popularity(spark, src + "/*/*", ckpt, table).collect()
+    assert sorted(r.popularity for r in got) == [1, 2]
