@@ -46,13 +46,6 @@ def sq_dist_cols(a: str | Column, b: str | Column, dim: int) -> Column:
     return reduce(add, terms)
 
 
-def sq_dist_any(a: str | Column, b: str | Column) -> Column:
-    """Squared distance for arrays whose length is only known at run time."""
-    pairs = F.arrays_zip(_col(a).alias("x"), _col(b).alias("y"))
-    return F.aggregate(pairs, F.lit(0.0),
-                       lambda acc, t: acc + (t["x"] - t["y"]) * (t["x"] - t["y"]))
-
-
 def sq_dist_to_indexed(vec: str | Column, table: Sequence[Sequence[float] | None],
                        index: Column, dim: int) -> Column:
     """Squared distance to ``table[index]``, a small per-row choice of vector.
@@ -90,14 +83,6 @@ def nearest_center(vec: str | Column, centers: Sequence[Sequence[float]],
     return blocks[0] if len(blocks) == 1 else F.least(*blocks)
 
 
-def covered_by_any(vec: str | Column, centers: Sequence[Sequence[float]], radius: float) -> Column:
-    """True when the point lies within ``radius`` (inclusive) of some center."""
-    if not centers:
-        return F.lit(False)
-    tests = [F.sqrt(sq_dist_to(vec, c)) <= F.lit(float(radius)) for c in centers]
-    return reduce(lambda x, y: x | y, tests)
-
-
 def is_finite(x: Column) -> Column:
     """True for a non-null, finite double."""
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))

@@ -20,12 +20,9 @@ Farthest-first traversal runs one of two ways, with identical results:
   one task) and for parts too large for one task.
 
 Round two of the two-round scheme solves each problem's coreset, at most
-L (k + z + 1) rows, in one task of a grouped map. The sequential solver is
-quadratic in its input: a table of at most ``SEQUENTIAL_LOCAL_MAX`` points
-is solved the same way, a larger one by Spark jobs, where each greedy round
-is one aggregate over the radius-join pairs (candidate, point within
-(1 + 2 alpha) r), restricted to points not yet within (3 + 4 alpha) r of a
-chosen center, and several doubling guesses share each job.
+L (k + z + 1) rows, in one task of a grouped map. The sequential solver works
+on whole tables and runs as Spark jobs, each a pass over the points (see
+``meridian.operators.cover``).
 
 Ball weights never depend on summation order: whole weights are summed as
 integers, others through decimals (Spark) or ``math.fsum`` (NumPy), so ties
@@ -43,8 +40,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meridian.functions.vectors import covered_by_any, sq_dist_to_indexed
-from meridian.operators.distance import exact_sum, infer_dim, initial_radius_value, radius_join
+from meridian.functions.vectors import sq_dist_to_indexed
+from meridian.operators.cover import greedy_covers, units_of
+from meridian.operators.distance import exact_sum, infer_dim, initial_radius_value
 from meridian.session import checkpoint_root
 
 MAX_GROUP_ROWS = 2_000_000
@@ -274,118 +272,29 @@ def weighted_coreset(points: DataFrame, size: int, parts: int, seed=None, dim: i
     return tr.select("part", "rank", "point_id", "vec", "weight", F.sqrt("max_d2").alias("radius"))
 
 
-# ---------------------------------------------------------------- greedy cover (Spark jobs)
+# ---------------------------------------------------------------- greedy cover
 
 
-@dataclass
-class CoverResult:
-    center_ids: list
-    center_vecs: list
-    uncovered_weight: float
-
-
-def _grid_floor(points: DataFrame, dim: int) -> float:
-    """Smallest grid cell that keeps cell numbers within a bigint."""
-    g = dim if dim <= 3 else 2
-    span = points.select(F.max(F.greatest(*[F.abs(F.col("vec")[i]) for i in range(g)]))).first()[0]
-    return (span or 0.0) / float(1 << 40)
-
-
-def _wsum(c, whole: bool):
-    return F.sum(c.cast("long")).cast("double") if whole else exact_sum(c)
-
-
-def cover_batch(points: DataFrame, k: int, radii: list[float], alpha: float, dim: int,
-                cell_floor: float, whole: bool = False) -> list[CoverResult]:
-    """Greedy covers at several radii at once, one job per round for all.
-
-    Candidates are all points, covered or not. In each round every live
-    guess picks the candidate with the most uncovered weight within its
-    (1 + 2 alpha) r, the least point_id on ties, then covers every point
-    within (3 + 4 alpha) r of it; a guess stops after k picks or when no
-    weight is left. The radius-join pairs are computed once, at the largest
-    radius, with their distance, and the self pair of each candidate carries
-    its vector.
-    """
-    big = (1 + 2 * alpha) * max(radii)
-    r1s = [(1 + 2 * alpha) * r for r in radii]
-    r2s = [(3 + 4 * alpha) * r for r in radii]
-    pairs = (radius_join(points, points, big, dim, include_self=True, right_cols=["weight"],
-                         cell_floor=cell_floor)
-             .select("a_id", (F.col("a_id") == F.col("b_id")).alias("own"), "b_vec", "b_weight", "dist")
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    n = len(radii)
-    ids = [[] for _ in range(n)]
-    vecs = [[] for _ in range(n)]
-    live = [True] * n
-    try:
-        for _ in range(k):
-            todo = [j for j in range(n) if live[j]]
-            if not todo:
-                break
-            sums = []
-            for j in todo:
-                cond = F.col("dist") <= F.lit(r1s[j])
-                if vecs[j]:
-                    cond = cond & ~covered_by_any("b_vec", vecs[j], r2s[j])
-                sums.append(_wsum(F.when(cond, F.col("b_weight")), whole).alias(f"w{j}"))
-            per = pairs.groupBy("a_id").agg(*sums, F.max(F.when(F.col("own"), F.col("b_vec"))).alias("vec"))
-            best = per.agg(*[F.max(F.struct(F.coalesce(F.col(f"w{j}"), F.lit(0.0)).alias("w"),
-                                            (-F.col("a_id")).alias("neg"), F.col("vec"))).alias(f"m{j}")
-                             for j in todo]).first()
-            for j in todo:
-                m = best[f"m{j}"]
-                if m is None or m["w"] <= 0:
-                    live[j] = False
-                    continue
-                ids[j].append(-m["neg"])
-                vecs[j].append(list(m["vec"]))
-                if len(ids[j]) >= k:
-                    live[j] = False
-        uncs = points.agg(*[_wsum(F.when(~covered_by_any("vec", vecs[j], r2s[j]), F.col("weight"))
-                                  if vecs[j] else F.col("weight"), whole).alias(f"u{j}")
-                            for j in range(n)]).first()
-    finally:
-        pairs.unpersist()
-    return [CoverResult(ids[j], vecs[j], float(uncs[f"u{j}"] or 0.0)) for j in range(n)]
-
-
-def greedy_cover_run(points: DataFrame, k: int, radius: float, alpha: float = 0.0,
-                     dim: int | None = None) -> CoverResult:
-    """Greedy cover at one radius (``points`` persisted by the caller)."""
-    d = dim or infer_dim(points)
-    return cover_batch(points, k, [radius], alpha, d, _grid_floor(points, d))[0]
-
-
-def greedy_cover(points: DataFrame, k: int, radius: float, alpha: float = 0.0,
-                 dim: int | None = None, local_max: int | None = None) -> DataFrame:
-    """Greedy cover at a fixed radius: rank, point_id, uncovered_weight.
-
-    Like the sequential solver, a table of at most ``local_max`` points
-    (default ``SEQUENTIAL_LOCAL_MAX``) is covered in one task, a larger one
-    by Spark jobs.
-    """
+def greedy_cover(points: DataFrame, k: int, radius: float, alpha: float = 0.0, dim: int | None = None) -> DataFrame:
+    """Greedy cover at a fixed radius (see ``cover.greedy_covers``): rank, point_id, uncovered_weight."""
     _check(k=k, alpha=alpha)
     if radius < 0 or not math.isfinite(radius):
         raise ValueError("radius must be finite and >= 0")
-    d = dim or infer_dim(points)
-    limit = SEQUENTIAL_LOCAL_MAX if local_max is None else local_max
-    pts = points.select("point_id", "vec", "weight").persist()
+    pts = _spread(points)
     try:
-        if radius > 0 and pts.count() <= limit:
-            keyed = pts.select(F.lit("").alias("_grp"), F.col("point_id").alias("key"), "point_id", "vec", "weight")
-            got = sorted(keyed.groupBy("_grp").applyInPandas(
-                _local_solver(k, 0.0, alpha, d, fixed_radius=float(radius)), SOLVED_SCHEMA).collect(),
-                key=lambda r: r["rank"])
-            rows = [(r["rank"], r["point_id"], r["uncovered_weight"]) for r in got]
-        else:
-            res = greedy_cover_run(pts, k, radius, alpha, d)
-            rows = [(i + 1, cid, res.uncovered_weight) for i, cid in enumerate(res.center_ids)]
+        res = greedy_covers(pts, k, [float(radius)], alpha, dim or infer_dim(points))[0]
     finally:
         pts.unpersist()
+    rows = [(i + 1, cid, res.uncovered_weight) for i, cid in enumerate(res.center_ids)]
     return points.sparkSession.createDataFrame(rows, "rank int, point_id bigint, uncovered_weight double")
 
 
+def _spread(points: DataFrame) -> DataFrame:
+    """The points kept for several passes, dealt evenly over all tasks."""
+    parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return points.select("point_id", "vec", "weight").repartition(parts, "point_id").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 # ---------------------------------------------------------------- k-center with outliers
 
 
@@ -414,76 +323,39 @@ SOLUTION_COLUMNS = ("rank int, point_id bigint, r_initial double, r_final double
                     "uncovered_weight double")
 
 
-def solve_weighted_kcenter(points: DataFrame, k: int, z: float, alpha: float = 0.0,
-                           dim: int | None = None, batch: int = 4) -> KCenterResult:
-    """Weighted k-center with z outliers by a doubling radius, as Spark jobs.
-
-    ``points`` (point_id, vec, weight) should be persisted. r starts at the
-    initial radius; each guess runs a fresh greedy cover and the first guess
-    in doubling order leaving at most z weight uncovered wins. ``batch``
-    consecutive guesses share their jobs (see ``cover_batch``).
-    """
-    d = dim or infer_dim(points)
-    r0 = initial_radius_value(points, int(k), int(z), order="point_id", dim=d)
-    if r0 == 0.0:
-        first = points.orderBy("point_id").select("point_id", "vec").first()
-        return KCenterResult([first["point_id"]], [list(first["vec"])], 0.0, 0.0, 1, 0.0)
-    floor = _grid_floor(points, d)
-    stats = points.agg(F.bool_and(F.col("weight") == F.floor("weight")).alias("whole"),
-                       F.sum("weight").alias("total")).first()
-    whole = bool(stats["whole"]) and (stats["total"] or 0.0) < 2.0 ** 62
-    r, g = r0, 1
-    while True:
-        radii = [r]
-        for _ in range(batch - 1):
-            radii.append(radii[-1] * 2)
-        if not all(math.isfinite(x) for x in radii):
-            raise ArithmeticError("radius overflowed before the cover succeeded")
-        for j, res in enumerate(cover_batch(points, k, radii, alpha, d, floor, whole)):
-            if res.uncovered_weight <= z:
-                return KCenterResult(res.center_ids, res.center_vecs, r0, radii[j], g + j,
-                                     res.uncovered_weight)
-        r = radii[-1] * 2
-        g += batch
-
-
-# The sequential solver is quadratic in the number of points. Up to this many
-# points (an n x n matrix of one-byte guess levels, 400 MB) it runs in one task;
-# larger tables are solved by the distributed greedy cover.
-SEQUENTIAL_LOCAL_MAX = 20000
-
-
 def weighted_kcenter_outliers(points: DataFrame, k: int, z: float, alpha: float = 0.0,
-                              dim: int | None = None, local_max: int = SEQUENTIAL_LOCAL_MAX) -> KCenterResult:
-    """Sequential weighted k-center with z outliers over one point table.
+                              dim: int | None = None, batch: int = 16) -> KCenterResult:
+    """Weighted k-center with z outliers over one point table, by a doubling radius.
 
-    The point count is checked first: a table of at most ``local_max``
-    points is solved in one task of a grouped map, a larger one by Spark
-    jobs (``solve_weighted_kcenter``). Both give the same centers.
+    r starts at the initial radius; each guess grows a fresh greedy cover, and
+    the first guess in doubling order leaving at most z weight uncovered wins.
+    ``batch`` consecutive guesses share their passes over the points. Without
+    any point, or any weight to cover, there are no centers.
     """
     _check(k=k, alpha=alpha)
     if z < 0:
         raise ValueError("z must be >= 0")
-    d = dim or infer_dim(points)
-    pts = points.select("point_id", "vec", "weight").persist(StorageLevel.MEMORY_AND_DISK)
+    pts = _spread(points)
     try:
-        n = pts.count()
-        if n <= local_max:
-            keyed = pts.select(F.lit("").alias("_grp"), F.col("point_id").alias("key"), "point_id", "vec", "weight")
-            rows = sorted(keyed.groupBy("_grp").applyInPandas(_local_solver(k, z, alpha, d), SOLVED_SCHEMA)
-                          .collect(), key=lambda r: r["rank"])
-            if not rows:
-                # No point, or no weight to cover.
-                return KCenterResult([], [], 0.0, 0.0, 0, 0.0)
-            head = rows[0]
-            return KCenterResult([r["point_id"] for r in rows], [list(r["vec"]) for r in rows],
-                                 head["r_initial"], head["r_final"], head["n_guesses"], head["uncovered_weight"])
-        return solve_weighted_kcenter(pts, k, z, alpha, d)
+        if pts.where("weight > 0").isEmpty():
+            return KCenterResult([], [], 0.0, 0.0, 0, 0.0)
+        d = dim or infer_dim(pts)
+        r0 = initial_radius_value(pts, int(k), int(z), order="point_id", dim=d)
+        if r0 == 0.0:
+            first = pts.orderBy("point_id").select("point_id", "vec").first()
+            return KCenterResult([first["point_id"]], [list(first["vec"])], 0.0, 0.0, 1, 0.0)
+        units, guess = units_of(pts), 0
+        while True:
+            radii = [math.ldexp(r0, guess + i) for i in range(batch)]
+            for i, res in enumerate(greedy_covers(pts, k, radii, alpha, d, units)):
+                if res.uncovered_weight <= z:
+                    return KCenterResult(res.center_ids, res.center_vecs, r0, radii[i], guess + i + 1, res.uncovered_weight)
+            guess += batch
     finally:
         pts.unpersist()
 
 
-def _local_solver(k: int, z: float, alpha: float, dim: int, fixed_radius: float | None = None):
+def _local_solver(k: int, z: float, alpha: float, dim: int):
     """Round two in one task: the NumPy greedy cover under a doubling radius.
 
     Works on one coreset, whose size is bounded by L (k + z + 1), in the
@@ -536,13 +408,10 @@ def _local_solver(k: int, z: float, alpha: float, dim: int, fixed_radius: float
             return best
 
         first = int(k_ + z_ + 1)
-        if fixed_radius is not None:
-            r0 = 2 * fixed_radius
-        else:
-            r0 = least_positive(X[:first])
-            if r0 is None:
-                _, idx = np.unique(X, axis=0, return_index=True)
-                r0 = least_positive(X[np.sort(idx)[:first]])
+        r0 = least_positive(X[:first])
+        if r0 is None:
+            _, idx = np.unique(X, axis=0, return_index=True)
+            r0 = least_positive(X[np.sort(idx)[:first]])
         if r0 is None:
             rows = [(grp, 1, int(ids[0]), X[0].tolist(), 0.0, 0.0, 1, 0.0)]
         else:
@@ -586,7 +455,7 @@ def _local_solver(k: int, z: float, alpha: float, dim: int, fixed_radius: float
                         rows_ = gone[s0:s0 + block]
                         balls -= w[rows_] @ (G[rows_] <= gg).astype(np.float64)
                 left = exact(w[unc])
-                if left <= z_ or fixed_radius is not None:
+                if left <= z_:
                     break
                 r *= 2
                 g += 1
@@ -619,8 +488,8 @@ def solve_coresets(coresets: DataFrame, k: int, z: float, alpha: float, dim: int
     for g in [r["_grp"] for r in keyed.select("_grp").distinct().collect()]:
         one = keyed.where(F.col("_grp") == g).persist()
         try:
-            res = solve_weighted_kcenter(one.select(F.col("key").alias("point_id"), "vec", "weight"),
-                                         k, z, alpha, dim)
+            res = weighted_kcenter_outliers(one.select(F.col("key").alias("point_id"), "vec", "weight"),
+                                            k, z, alpha, dim)
             back = dict(one.where(F.col("key").isin(res.center_ids)).select("key", "point_id").collect())
         finally:
             one.unpersist()

@@ -325,6 +325,11 @@ def grouped_kcenter_job(spark: SparkSession, base: str, k: int = 5, z: int = 6,
     return solved.select(F.col("_grp").alias("set_name"), "rank", "point_id", "r_final")
 
 
+def _objective(pts: DataFrame, centers: list, z: int) -> float | None:
+    """The k-center objective; without any center there is none."""
+    return D.kcenter_objective(pts, centers, z).first()["objective"] if centers else None
+
+
 def _clustering_summary(spark, pts: DataFrame, dim: int, k: int, z: int, parts):
     pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
     n = pts.count()
@@ -332,7 +337,7 @@ def _clustering_summary(spark, pts: DataFrame, dim: int, k: int, z: int, parts):
         res = C.weighted_kcenter_outliers(pts, k, z, 0.0, dim)
     else:
         res = C.kcenter_outliers(pts, k, z, parts, 2.0, dim=dim)
-    obj = D.kcenter_objective(pts, res.center_vecs, z).first()["objective"]
+    obj = _objective(pts, res.center_vecs, z)
     pts.unpersist()
     return n, res, obj
 
@@ -354,10 +359,10 @@ def coreset_quality_job(spark: SparkSession, base: str, set_name: str = "s3", k:
     pts = _set(spark, base, set_name).persist()
     seq = C.weighted_kcenter_outliers(pts, k, z, 0.0, d)
     two = C.kcenter_outliers(pts, k, z, parts, 2.0, dim=d)
-    s = D.kcenter_objective(pts, seq.center_vecs, z).first()["objective"]
-    t = D.kcenter_objective(pts, two.center_vecs, z).first()["objective"]
+    s = _objective(pts, seq.center_vecs, z)
+    t = _objective(pts, two.center_vecs, z)
     pts.unpersist()
-    ratio = None if s == 0 else t / s
+    ratio = t / s if s else None
     return spark.createDataFrame([(s, t, ratio)], "sequential double, two_round double, ratio double")
 
 
@@ -421,7 +426,7 @@ def _job_summary(spark, base, set_name, dim, k, z, parts, table):
         res = C.weighted_kcenter_outliers(pts, k, z, 0.0, dim)
     else:
         res = C.kcenter_outliers(pts, k, z, parts, 2.0, dim=dim)
-    obj = D.kcenter_objective(pts, res.center_vecs, z).first()["objective"]
+    obj = _objective(pts, res.center_vecs, z)
     pts.unpersist()
     return n, n_rejected, res, obj
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meridian.operators import clustering as C
+from meridian.operators import cover
 from meridian.operators import distance as D
 
 # Two small planar point sets: three tight clusters of four points, two near
@@ -158,11 +159,31 @@ def test_isolated_heavy_point_is_covered(spark):
     assert 2 in res.center_ids
 
 
-def test_batched_guesses_match_single(spark):
-    df = frame(spark, SET_B).persist()
-    one = C.cover_batch(df, 3, [0.2], 0.0, 2, 0.0)[0]
-    many = C.cover_batch(df, 3, [0.05, 0.1, 0.2, 0.4], 0.0, 2, 0.0)[2]
-    assert (one.center_ids, one.uncovered_weight) == (many.center_ids, many.uncovered_weight)
+def brute_force_cover(pts, weights, k, r, alpha):
+    left, picks = dict(enumerate(weights)), []
+    while len(picks) < k and math.fsum(left.values()) > 0:
+        ball = {i: math.fsum(w for j, w in left.items() if math.dist(p, pts[j]) <= (1 + 2 * alpha) * r) for i, p in enumerate(pts)}
+        picks.append(max(ball, key=lambda i: (ball[i], -i)))
+        left = {j: w for j, w in left.items() if math.dist(pts[picks[-1]], pts[j]) > (3 + 4 * alpha) * r}
+    return picks, math.fsum(left.values())
+
+
+@pytest.mark.parametrize("listed,pivots", [(1000, 9), (25, 9)])
+def test_greedy_covers_match_brute_force(spark, monkeypatch, listed, pivots):
+    monkeypatch.setattr(cover, "LISTED_SITES", listed)
+    monkeypatch.setattr(cover, "PIVOTS", pivots)
+    pts = random_points(60, 2, 5, dup_every=5, scale=3.0)
+    rnd = random.Random(listed)
+    weights = [rnd.choice([1.0, 0.1, 0.2, 0.3, 2.5, 0.0, 1e-19, 1e17]) for _ in pts]
+    radii = [0.2, 0.8]
+    found = cover.greedy_covers(frame(spark, pts, weights).persist(), 4, radii, 0.5, 2)
+    assert [(c.center_ids, c.uncovered_weight) for c in found] == [brute_force_cover(pts, weights, 4, r, 0.5) for r in radii]
+
+
+def test_nothing_to_cover(spark):
+    df = frame(spark, [(0, 0), (1, 1)], weights=[0, 0])
+    assert C.greedy_cover(df, 2, 1.0, 0.0).count() == 0
+    assert C.weighted_kcenter_outliers(df, 2, 0, 0.0).center_ids == []
 
 
 def test_greedy_cover_counts_own_ball(spark):
@@ -171,36 +192,6 @@ def test_greedy_cover_counts_own_ball(spark):
     assert out[0].point_id == 0 and out[0].uncovered_weight == 0.0
 
 
-@pytest.mark.parametrize("pts,k,z", [(SET_A, 3, 1), (SET_B, 3, 3)])
-def test_sequential_engines_agree(spark, pts, k, z):
-    df = frame(spark, pts)
-    one_task = C.weighted_kcenter_outliers(df, k, z, 0.0)
-    jobs = C.weighted_kcenter_outliers(df, k, z, 0.0, local_max=0)
-    assert (one_task.center_ids, one_task.r_final, one_task.n_guesses, one_task.uncovered_weight) == \
-        (jobs.center_ids, jobs.r_final, jobs.n_guesses, jobs.uncovered_weight)
-
-
-def test_sequential_engines_agree_on_fractional_weights(spark):
-    pts = random_points(40, 2, 11, dup_every=6, scale=3.0)
-    rnd = random.Random(4)
-    weights = [rnd.choice([1.0, 0.1, 0.2, 0.3, 2.5]) for _ in pts]
-    df = frame(spark, pts, weights)
-    one_task = C.weighted_kcenter_outliers(df, 3, 2.5, 1.0)
-    jobs = C.weighted_kcenter_outliers(df, 3, 2.5, 1.0, local_max=0)
-    assert one_task.center_ids == jobs.center_ids
-    assert one_task.n_guesses == jobs.n_guesses
-    assert one_task.uncovered_weight == pytest.approx(jobs.uncovered_weight, abs=1e-9)
-
-
-def test_greedy_cover_engines_agree(spark):
-    pts = random_points(50, 3, 21, dup_every=4, scale=3.0)
-    rnd = random.Random(8)
-    df = frame(spark, pts, [rnd.choice([1.0, 2.0, 0.5]) for _ in pts])
-    a = C.greedy_cover(df, 4, 0.7, 1.0).collect()
-    b = C.greedy_cover(df, 4, 0.7, 1.0, local_max=0).collect()
-    assert [(r.rank, r.point_id, r.uncovered_weight) for r in a] == [(r.rank, r.point_id, r.uncovered_weight) for r in b]
-
-
 def test_grouped_sets_equal_separate_solves(spark, sf001):
     from meridian.plans.point_jobs import grouped_kcenter_job
     from meridian.sources.points import weighted_set
