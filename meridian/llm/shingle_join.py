@@ -43,7 +43,7 @@ MAX_FREQUENT = 2_000_000
 FILTER_BITS = 26
 ENTRY = np.dtype([("token", np.uint64), ("class", np.int64), ("n", np.int32), ("pos", np.int32)])
 BITMAP_BITS = (128, 1024)  # least and most in the bitmap that travels with every list entry
-WIDE_BITS = 4096          # compared once for each pair, for longer texts
+WIDE_BITS = (4096, 65536)     # compared once for each pair, before any text moves
 
 
 def _band_keys(tokens: np.ndarray) -> np.ndarray:
@@ -63,14 +63,12 @@ def _set_name(tokens: np.ndarray) -> np.int64:
     return mixed(np.array([mixed(tokens).sum(dtype=np.uint64) + np.uint64(len(tokens))])).view(np.int64)[0]
 
 
-def _bitmap(tokens: np.ndarray, width: int | None = None) -> bytes:
+def _bitmap(tokens: np.ndarray, bits: tuple[int, int] = BITMAP_BITS) -> bytes:
     """Whether an odd number of shingles falls on each bit; one more or less changes one bit.
 
-    By default there is at least one bit for a shingle, up to the most.
+    There is at least one bit for a shingle, within the least and most of ``bits``.
     """
-    if width is None:
-        low, high = BITMAP_BITS
-        width = min(high, max(low, 1 << len(tokens).bit_length()))
+    width = min(bits[1], max(bits[0], 1 << len(tokens).bit_length()))
     odd = np.bincount((tokens % np.uint64(width)).view(np.int64), minlength=width) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
@@ -327,17 +325,34 @@ def _wide_bitmaps(width: int):
     return run
 
 
+def _bits_apart(one: bytes, other: bytes) -> int:
+    """Bits in which two bitmaps differ, the wider one folded to the width of the other."""
+    a, b = sorted((np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)), key=len)
+    while len(b) > len(a):
+        b = b[:len(b) // 2] ^ b[len(b) // 2:]
+    return int(np.bitwise_count(a ^ b).sum(dtype=np.int64))
+
+
 def _close_bitmaps(threshold: float):
     """Keep the pairs whose wide bitmaps allow enough overlap."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            a, b = (np.frombuffer(b"".join(pdf[c]), np.uint64).reshape(-1, WIDE_BITS // 64) for c in ("bits_a", "bits_b"))
             both = (pdf["n_a"] + pdf["n_b"]).to_numpy()
-            apart = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+            apart = np.array([_bits_apart(a, b) for a, b in zip(pdf["bits_a"], pdf["bits_b"])], np.int64)
             yield pdf.loc[(both - apart) / 2 + 1e-6 >= threshold / (1 + threshold) * both, ["a", "b"]]
     return run
 
 
+def _close_pairs(pairs: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
+    """The pairs of classes ``a``, ``b`` that wide bitmaps don't rule out; only bitmaps travel."""
+    some = texts.join(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "class", "left_semi")
+    bitmaps = stored(some.mapInPandas(_wide_bitmaps(width), "class long, n int, bits binary"), "bitmaps")
+    for side in ("a", "b"):
+        pairs = pairs.join(bitmaps.select(
+            F.col("class").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), side)
+    return stored(pairs.mapInPandas(_close_bitmaps(threshold), "a long, b long"), "close")
+
+
 def _overlaps(width: int, threshold: float):
     """Keep the pairs whose whole sets are similar enough."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -452,7 +467,8 @@ def near_copy_groups(docs: DataFrame, width: int = 5, threshold: float = 0.75) -
     # One link joins two stars, so the likeliest pair of any two comes first.
     met = _open_pairs(lists, classes, connected, threshold).select("a", "b").distinct()
     tried = stored(met, "tried")
-    links = stored(stars.union(_linked(tried, texts, width, threshold)), "linked")
+    close = _close_pairs(tried, texts, width, threshold)
+    links = stored(stars.union(_linked(close, texts, width, threshold)), "linked")
     connected = stored(connected_components(links), "connected")
 
     # What is left between stars is bounded by all lists together and by wider bitmaps, then compared.
@@ -462,13 +478,8 @@ def near_copy_groups(docs: DataFrame, width: int = 5, threshold: float = 0.75) -
         F.max("pa").alias("pa"), F.max("pb").alias("pb"))
         .where(F.expr(f"met + least(na - pa - 1, nb - pb - 1) + 1e-6 >= {share} * (na + nb)"))
         .select("a", "b").join(tried, ["a", "b"], "left_anti"), "pairs")
-    some = texts.join(hopeful.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "class", "left_semi")
-    bitmaps = stored(some.mapInPandas(_wide_bitmaps(width), "class long, n int, bits binary"), "bitmaps")
-    for side in ("a", "b"):
-        hopeful = hopeful.join(bitmaps.select(
-            F.col("class").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), side)
-    hopeful = stored(hopeful.mapInPandas(_close_bitmaps(threshold), "a long, b long"), "close")
-    links = stored(links.union(_linked(hopeful, texts, width, threshold)), "linked")
+    close = _close_pairs(hopeful, texts, width, threshold)
+    links = stored(links.union(_linked(close, texts, width, threshold)), "linked")
     connected = stored(connected_components(links), "connected")
 
     grouped = classes.join(connected.withColumnRenamed("node", "class"), "class", "left").select(
