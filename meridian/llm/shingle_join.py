@@ -43,6 +43,7 @@ MAX_FREQUENT = 2_000_000
 FILTER_BITS = 26
 ENTRY = np.dtype([("token", np.uint64), ("class", np.int64), ("n", np.int32), ("pos", np.int32)])
 BITMAP_BITS = (128, 1024)  # least and most in the bitmap that travels with every list entry
+SHORT_LIST = 48           # lists up to this length are compared together
 WIDE_BITS = (4096, 65536)     # compared once for each pair, before any text moves
 
 
@@ -206,6 +207,22 @@ def _folded(bitmaps: np.ndarray) -> list[np.ndarray]:
     return rows
 
 
+def _all_folds(bitmaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bitmaps folded 0, 1, ... times, each padded to the widest, and how often each can be halved."""
+    words = np.array([len(b) // 8 for b in bitmaps])
+    halvings = np.log2(words).round().astype(int)
+    folds = np.zeros((halvings.max() - halvings.min() + 1, len(words), words.max()), np.uint64)
+    for size in np.unique(words):
+        at = np.flatnonzero(words == size)
+        matrix = np.frombuffer(b"".join(bitmaps[at]), np.uint64).reshape(-1, size)
+        for fold in folds:
+            fold[at, :matrix.shape[1]] = matrix
+            if matrix.shape[1] == 1:
+                break
+            matrix = matrix[:, :matrix.shape[1] // 2] ^ matrix[:, matrix.shape[1] // 2:]
+    return folds, halvings
+
+
 def _meetings(threshold: float, best: bool):
     """Pairs of sets of different stars that meet in a list and may still overlap enough.
 
@@ -213,7 +230,29 @@ def _meetings(threshold: float, best: bool):
     """
     share = threshold / (1 + threshold)
 
-    def pairs(cls, star, n, pos, bits) -> Iterator[tuple]:
+    def of_short_lists(token, cls, star, n, pos, bits) -> Iterator[tuple]:
+        """Pairs of many lists at once: every entry with the next one of its list, then the one after, and so on."""
+        folds, halvings = _all_folds(bits)
+        largest = np.floor(n / threshold + 1e-9)
+        i = np.flatnonzero(pos < n - np.ceil(2 * share * n - 1e-6) + 1)
+        for step in range(1, SHORT_LIST):
+            i = i[i + step < len(token)]
+            i = i[(token[i + step] == token[i]) & (n[i + step] <= largest[i])]
+            if not len(i):
+                break
+            j = i + step
+            bound = np.minimum(pos[i], pos[j]) + 1 + np.minimum(n[i] - pos[i] - 1, n[j] - pos[j] - 1)
+            ok = (star[j] != star[i]) & (bound + 1e-6 >= share * (n[i] + n[j]))
+            a, b = i[ok], j[ok]
+            apart = np.bitwise_count(folds[0, a] ^ folds[halvings[b] - halvings[a], b]).sum(axis=1, dtype=np.int32)
+            likely = (1 - apart / (n[a] + n[b])) / 2
+            ok = likely + 1e-9 >= share
+            a, b = a[ok], b[ok]
+            if len(a):
+                yield (cls[a], cls[b], n[a], n[b], pos[a], pos[b], np.minimum(star[a], star[b]),
+                       np.maximum(star[a], star[b]), likely[ok], token[a])
+
+    def of_long_list(token, cls, star, n, pos, bits) -> Iterator[tuple]:
         # The smaller set of a pair must meet the other in a still shorter part.
         short = n - np.ceil(2 * share * n - 1e-6) + 1
         # Sorted by size: partners of a set end where sizes exceed n / threshold.
@@ -230,13 +269,12 @@ def _meetings(threshold: float, best: bool):
                 k, likely = k[likely + 1e-9 >= share], likely[likely + 1e-9 >= share]
             if len(k):
                 yield (np.full(len(k), cls[i]), cls[k], np.full(len(k), n[i]), n[k], np.full(len(k), pos[i]), pos[k],
-                       np.minimum(star[k], star[i]), np.maximum(star[k], star[i]), likely)
+                       np.minimum(star[k], star[i]), np.maximum(star[k], star[i]), likely, token[k])
 
     def likeliest(found: list[tuple]) -> tuple:
         cols = [np.concatenate(x) for x in zip(*found)]
-        order = np.lexsort((cols[1], cols[0], -cols[8], cols[7], cols[6]))
-        one, other = cols[6][order], cols[7][order]
-        first = np.append(True, (one[1:] != one[:-1]) | (other[1:] != other[:-1]))
+        order = np.lexsort((cols[1], cols[0], -cols[8], cols[7], cols[6], cols[9]))
+        first = np.insert(np.any([c[order][1:] != c[order][:-1] for c in (cols[6], cols[7], cols[9])], axis=0), 0, True)
         return tuple(c[order[first]] for c in cols)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -245,7 +283,7 @@ def _meetings(threshold: float, best: bool):
         size = 0
 
         def told():
-            a, b, na, nb, pa, pb, _, _, _ = (np.concatenate(x) for x in zip(*out))
+            a, b, na, nb, pa, pb = (np.concatenate(x) for x in list(zip(*out))[:6])
             swap = a > b
             return pd.DataFrame({"a": np.where(swap, b, a), "b": np.where(swap, a, b),
                                  "na": np.where(swap, nb, na), "nb": np.where(swap, na, nb),
@@ -261,8 +299,11 @@ def _meetings(threshold: float, best: bool):
                 return
             star = cols[2][:upto]
             mixed_lists = np.minimum.reduceat(star, starts) != np.maximum.reduceat(star, starts)
-            for s, e in zip(starts[many & mixed_lists], ends[many & mixed_lists]):
-                of_list = pairs(*(c[s:e] for c in cols[1:]))
+            is_open, short = many & mixed_lists, ends - starts <= SHORT_LIST
+            together = np.flatnonzero(np.repeat(is_open & short, ends - starts))
+            found_in = [of_short_lists(*(c[together] for c in cols))] if len(together) else []
+            found_in += [of_long_list(*(c[s:e] for c in cols)) for s, e in zip(starts[is_open & ~short], ends[is_open & ~short])]
+            for of_list in found_in:
                 if best:
                     # Bounded by the pairs of stars, after every few sets.
                     held: list[tuple] = []

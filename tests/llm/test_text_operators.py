@@ -7,6 +7,7 @@ import re
 import time
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from meridian.llm.language_id import DEPTH, SYMBOLS, code_lengths, fit_languages
 from meridian.llm.pseudonyms import _date, permuted, replace_personal_data
 from meridian.llm.queries import source_weights
 from meridian.llm.recurrent_lm import score_texts
+from meridian.llm import shingle_join
 from meridian.llm.shingle_join import near_copy_groups
 from meridian.llm.source_mixing import mix_sources
 from meridian.llm.template_match import WINDOW, match_templates, templates
@@ -65,6 +67,28 @@ def test_groups_match_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+@pytest.mark.parametrize("best", [True, False])
+def test_short_and_long_lists_name_the_same_pairs(monkeypatch, best):
+    """Made-up sets of 30 to 2,000 shingles; bitmaps have several widths."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for star in range(25):
+        whole = rng.integers(0, 2**63, int(rng.integers(30, 2_000)), dtype=np.uint64)
+        for copy in range(4):
+            held = np.unique(whole[rng.random(len(whole)) < 0.93])
+            for token in rng.choice(40, 6, replace=False):
+                rows.append((int(token), 10 * star + copy, star * 2 + copy // 3, len(held),
+                             int(rng.integers(0, len(held) // 4)), shingle_join._bitmap(held)))
+    lists = pd.DataFrame(rows, columns=["token", "class", "star", "n", "pos", "bits"]).sort_values(["token", "n", "class"])
+    halves = [lists.iloc[:250], lists.iloc[250:]]
+    told = []
+    for longest in (1, 48):
+        monkeypatch.setattr(shingle_join, "SHORT_LIST", longest)
+        pairs = pd.concat(shingle_join._meetings(0.75, best)(iter(halves)))
+        told.append(sorted(map(tuple, pairs[["a", "b", "na", "nb", "pa", "pb"]].to_numpy().tolist())))
+    assert told[0] == told[1] and told[0]
+
+
 def test_maximal_segments():
     assert maximal_segments([(0, 4.0), (10, 3.0), (500, 5.0)], 0.05) == [
         (pytest.approx(6.55), 0, 11), (pytest.approx(5.0), 500, 501)]
