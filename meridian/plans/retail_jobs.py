@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.operators import retail as R
+from meridian.operators import customers
 from meridian.operators.baskets import bought_together
 from meridian.plans.output import write_table
 from meridian.sources.tables import read_countries, read_lines, read_purchases
@@ -194,3 +195,19 @@ def popularity_by_region_job(spark: SparkSession, base: str) -> DataFrame:
 
 def bought_together_job(spark: SparkSession, base: str, least: int = 10) -> DataFrame:
     return bought_together(read_purchases(spark, base), least)
+
+
+def product_returns_job(spark: SparkSession, base: str) -> DataFrame:
+    """Buyers and units of each product that remain after returns."""
+    return customers.product_returns(read_purchases(spark, base))
+
+
+def customer_retention_job(spark: SparkSession, base: str) -> DataFrame:
+    """Customers of each first month who buy again in each later month."""
+    return customers.customer_retention(read_purchases(spark, base))
+
+
+def product_recommendations_job(spark: SparkSession, base: str, n: int = 10, least: int = 5,
+                                table: str = "product_recommendations") -> DataFrame:
+    """Products for every customer that others with the same purchases buy, written as a table."""
+    return write_table(customers.recommend_products(read_purchases(spark, base), n, least), table)

@@ -30,6 +30,9 @@ JOBS = {
     "top_products_per_country": R.top_products_per_country_job,
     "country_summary": R.country_summary_job,
     "bought_together": R.bought_together_job,
+    "product_returns": R.product_returns_job,
+    "customer_retention": R.customer_retention_job,
+    "product_recommendations": R.product_recommendations_job,
     "clean_purchases": S.clean_purchases_job,
     "customer_breadth": R.customer_breadth_job,
     "popularity_consistency_check": R.popularity_consistency_check_job,
