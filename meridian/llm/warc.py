@@ -24,6 +24,7 @@ from meridian.llm.storage import stored
 END = b"\r\n\r\n"
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 RECORDS_PER_FILE = 5_000
+CHUNK = 1 << 15               # bytes of an archive that the decompressor gets at once
 
 
 def _digest(payload: bytes) -> str:
@@ -107,19 +108,27 @@ def _payload(fields: dict, block: bytes) -> tuple[bytes, int]:
     return body, int(named[1]) if named and fields["warc-type"] == "revisit" else len(body)
 
 
+def _unzipped(data: bytes, at: int) -> tuple[bytes, int] | None:
+    """Content and end of the whole gzip member that starts at ``at``."""
+    member, parts, end = zlib.decompressobj(31), [], at
+    try:
+        while not member.eof and end < len(data):
+            parts.append(member.decompress(data[end:end + CHUNK]))
+            end = min(end + CHUNK, len(data))
+    except zlib.error:
+        return None
+    return (b"".join(parts), end - len(member.unused_data)) if member.eof else None
+
+
 def read_archive(data: bytes) -> Iterator[tuple[int, int, dict | None, bytes, int]]:
     """Offset, length, fields, payload and payload length of each record; gaps have no fields."""
     at = gap = 0
     while at < len(data):
         found = end = None
         if data.startswith(b"\x1f\x8b", at):
-            member = zlib.decompressobj(31)
-            try:
-                inner = member.decompress(data[at:])
-                if member.eof:
-                    found, end = _parsed(inner, 0), len(data) - len(member.unused_data)
-            except zlib.error:
-                pass
+            member = _unzipped(data, at)
+            if member:
+                found, end = _parsed(member[0], 0), member[1]
         else:
             found = _parsed(data, at)
             end = found and found[2]

@@ -1,6 +1,7 @@
 """Page text, archives and neighbour search. Pages and damage are made up for the tests."""
 
 import gzip
+import time
 
 import numpy as np
 
@@ -92,3 +93,15 @@ def test_neighbours_match_brute_force(spark):
         hits += len(set(want) & set(mine))
     assert hits >= 0.95 * 60
     assert nearest_vectors(table.where("false"), table, 5).count() == 0
+
+
+def test_many_gzip_members_take_linear_time():
+    """Made-up records, one damaged."""
+    block = b"some text"
+    record = b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(block), block)
+    large = record.replace(b"Content-Length: 9", b"Content-Length: 300000").replace(block, bytes(300_000))
+    member = gzip.compress(record)
+    start = time.perf_counter()
+    got = list(read_archive(member * 20_000 + b"damage" + gzip.compress(large, 0) + member))
+    assert time.perf_counter() - start < 20
+    assert len(got) == 20_003 and [r[1] for r in got if r[2] is None] == [6] and len(got[-2][3]) == 300_000
