@@ -5,7 +5,7 @@ secrets are found by pattern and, where they have one, by their check digits or
 calendar. Each value is then moved by a Feistel network within its own format:
 digits stay digits and letters letters, a card keeps a right check digit, a
 date stays a date. The same key gives equal values equal pseudonyms in all
-documents, so they stay linked, and only holders of the key can undo them. Only
+documents, also where they are written with other separators, so they stay linked, and only holders of the key can undo them. Only
 DataFrame functions are used.
 """
 
@@ -22,6 +22,8 @@ IBAN_LENGTHS = {
     25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
     29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
 KNOWN_IBAN = "|".join(rf"(?:{c.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_LENGTHS.items())
+#: International calling codes of one and two digits; all others have three.
+CALLING_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 MONTH = ("(?:Jan(?:uary)?|Feb(?:ruary)?|Mar(?:ch)?|Apr(?:il)?|May|June?|July?|Aug(?:ust)?|Sep(?:tember)?|Oct(?:ober)?"
          "|Nov(?:ember)?|Dec(?:ember)?)")
 DAY, YEAR = r"(?:[0-2]?\d|3[01])", r"(?:19|20)\d\d"
@@ -111,13 +113,32 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
-def _card(value: Column, key: str) -> Column:
-    n = F.length(value)
-    body = F.concat(F.substr(value, F.lit(1), F.lit(1)), permuted(F.substr(value, F.lit(2), n - 2), key))
-    check = F.pmod(-_luhn(F.concat(_digits(body), F.lit("0"))), F.lit(10))
+def _written_like(value: Column, plain: Column) -> Column:
+    """The digits and letters of ``plain`` with the separators of ``value`` between them."""
+    def spaced(new: Column) -> Column:
+        def add(made: Column, c: Column) -> Column:
+            taken = c.rlike("[0-9A-Z]")
+            return F.struct(F.concat(made["text"], F.when(taken, F.substr(new, made["at"], F.lit(1))).otherwise(c)).alias("text"),
+                            (made["at"] + taken.cast("int")).alias("at"))
+        return F.aggregate(F.split(value, ""), F.struct(F.lit("").alias("text"), F.lit(1).alias("at")), add, lambda m: m["text"])
+
+    # Through an array, so that the new characters are computed once and not for each place.
+    return F.element_at(F.transform(F.array(plain), spaced), 1)
+
+
+def _card(digits: Column, key: str) -> Column:
+    n = F.length(digits)
+    body = F.concat(F.substr(digits, F.lit(1), F.lit(1)), permuted(F.substr(digits, F.lit(2), n - 2), key))
+    check = F.pmod(-_luhn(F.concat(body, F.lit("0"))), F.lit(10))
     return F.concat(body, check.cast("string"))
 
 
+def _phone(value: Column, key: str) -> Column:
+    """Digits of a phone number; the calling code stays."""
+    code = F.regexp_extract(value, CALLING_CODE, 0)
+    return F.concat(_digits(code), permuted(F.substr(_digits(value), F.length(_digits(code)) + 1), key))
+
+
 def _rest_97(account: Column) -> Column:
     """Remainder of an account number, country and check digits last, letters counting from 10."""
     return F.aggregate(F.split(account, ""), F.lit(0), lambda a, c: F.when(
@@ -126,7 +147,7 @@ def _rest_97(account: Column) -> Column:
 
 def _iban(value: Column, key: str) -> Column:
     country, body = F.substr(value, F.lit(1), F.lit(2)), permuted(F.substr(value, F.lit(5)), key)
-    check = 98 - _rest_97(F.concat(F.regexp_replace(body, " ", ""), country, F.lit("00")))
+    check = 98 - _rest_97(F.concat(body, country, F.lit("00")))
     return F.concat(country, F.lpad(check.cast("string"), 2, "0"), body)
 
 
@@ -186,14 +207,13 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), permuted(F.substr(value, F.lit(5)), key)))
             .when(whole("iban"), F.when(_rest_97(F.concat(F.regexp_replace(F.substr(value, F.lit(5)), " ", ""),
                                                           F.substr(value, F.lit(1), F.lit(4)))) == 1,
-                                        _iban(value, key)).otherwise(value))
+                                        _written_like(value, _iban(F.regexp_replace(value, " ", ""), key))).otherwise(value))
             .when(whole("ip"), _ip(value, key))
             .when(whole("date"), _date(value, key))
-            .when(whole("phone"), F.when(F.length(digits).between(9, 15), F.concat(
-                F.regexp_extract(value, r"^(?:\+\d+)?", 0),
-                permuted(F.regexp_replace(value, r"^\+\d+", ""), key))).otherwise(value))
+            .when(whole("phone"), F.when(F.length(digits).between(9, 15), _written_like(value, _phone(value, key)))
+                  .otherwise(value))
             .when(whole("ssn"), F.concat(F.substr(value, F.lit(1), F.lit(1)), permuted(F.substr(value, F.lit(2)), key)))
-            .when(whole("card"), F.when(_luhn(digits) % 10 == 0, _card(value, key)).otherwise(value))
+            .when(whole("card"), F.when(_luhn(digits) % 10 == 0, _written_like(value, _card(digits, key))).otherwise(value))
             .when(hexadecimal, permuted(value, key, letters=6)).otherwise(permuted(value, key)))
 
 

@@ -222,6 +222,20 @@ def test_pseudonyms_of_dates_in_usual_formats_and_of_accounts_before_words(spark
         assert re.fullmatch(f"born {shape} BIC", got[i].text) and value not in got[i].text and got[i].n_replaced == 1, got[i]
 
 
+def test_one_value_in_several_notations_keeps_one_pseudonym(spark):
+    """Made-up card, account and phone numbers."""
+    values = [["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"],
+              ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32"],
+              ["+442079460958", "+44 20 7946 0958", "+44-20-7946-0958"]]
+    rows = [(g, v) for g, same in enumerate(values) for v in same]
+    got = replace_personal_data(spark.createDataFrame(rows, "g int, text string").withColumn("old", F.col("text")), "key").collect()
+    plain = lambda text: re.sub("[^0-9A-Z]", "", text)
+    for r in got:
+        assert plain(r.text) != plain(r.old) and re.sub("[0-9A-Z]", "", r.text) == re.sub("[0-9A-Z]", "", r.old)
+    assert [len({plain(r.text) for r in got if r.g == g}) for g in range(3)] == [1, 1, 1]
+    assert all(r.text.startswith("+44") for r in got if r.g == 2)
+
+
 def test_permutations_are_one_to_one(spark):
     numbers = spark.range(1000).select(permuted(F.lpad(F.col("id").cast("string"), 3, "0"), "k").alias("p"))
     assert numbers.distinct().count() == 1000
