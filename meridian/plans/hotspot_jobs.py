@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-import numpy as np
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions.time import utc_date
-from meridian.functions.vectors import nearest_center
 from meridian.operators import clustering as C
 from meridian.operators import distance as D
+from meridian.operators.farthest import POOL_ROWS, far_picks
 from meridian.plans.output import write_table
-from meridian.session import checkpoint_root
 from meridian.sources.points import pickup_points
 from meridian.sources.tables import read_pickups
 
-#: Farthest points that reach the driver at once.
-POOL_ROWS = 20_000
-
 
 def daily_coresets(points: DataFrame, k: int, z: int) -> DataFrame:
     """For every ``day``, k+z+1 farthest-first picks of its points, weighted by the points nearest to each."""
@@ -55,42 +52,14 @@ def rolling_hotspots_job(spark: SparkSession, base: str, k: int = 5, z: int = 20
 
 
 def farthest_picks(points: DataFrame, size: int, dim: int, pool_rows: int = POOL_ROWS) -> list[tuple[int, list, float | None]]:
-    """The farthest-first picks of ``clustering.farthest_first``, many in one job: id, vector, distance when picked.
-
-    A job brings each point's distance to its nearest pick up to date and
-    fetches the ``pool_rows`` farthest points. The next picks come from this
-    pool, as long as its farthest point is farther than all points outside it ever
-    were. Then another job takes up all new picks.
-    """
+    """The farthest-first picks of ``clustering.farthest_first``: id, vector, distance when picked."""
     C._check(size=size)
-    checkpoint_root(points.sparkSession)
     first = points.agg(F.min(F.struct("point_id", "vec")).alias("p")).first()["p"]
     if first is None:
         return []
-    picks: list[tuple[int, list, float | None]] = [(first["point_id"], list(first["vec"]), None)]
-    state, new = points.select("point_id", "vec", F.lit(float("inf")).alias("best")), 0
-    while len(picks) < size:
-        nearer = nearest_center("vec", [v for _, v, _ in picks[new:]])["d2"]
-        state = state.withColumn("best", F.least("best", nearer)).checkpoint()
-        new = len(picks)
-        pool = state.orderBy(F.desc("best"), "point_id").limit(pool_rows).toPandas()
-        ids, best = pool["point_id"].to_numpy(), pool["best"].to_numpy(copy=True)
-        vectors = np.array(pool["vec"].tolist(), dtype=float).reshape(len(pool), dim)
-        outside = best[-1] if len(pool) == pool_rows else 0.0
-        while len(picks) < size:
-            farthest = best.max()
-            # The first choice is the farthest of all; later ones must beat the points outside the pool.
-            if farthest <= 0 or (farthest <= outside and len(picks) > new):
-                break
-            at = int(np.flatnonzero(best == farthest)[ids[best == farthest].argmin()])
-            picks.append((int(ids[at]), vectors[at].tolist(), float(np.sqrt(farthest))))
-            gone = np.zeros(len(best))
-            for i in range(dim):
-                gone = gone + (vectors[:, i] - vectors[at, i]) ** 2
-            best = np.minimum(best, gone)
-        if len(picks) == new:
-            break                    # every point coincides with a pick
-    return picks
+    one = points.select(F.lit(0).alias("part"), "point_id", "vec")
+    picks = far_picks(one, {0: (first["point_id"], list(first["vec"]), None)}, size, dim, pool_rows)[0]
+    return [(i, v, None if d2 is None else math.sqrt(d2)) for i, v, d2 in picks]
 
 
 def kcenter_optimality_gap_job(spark: SparkSession, base: str, k: int = 14, z: int = 100, parts: int = 8,

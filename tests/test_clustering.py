@@ -249,3 +249,11 @@ def test_sets_of_any_size_and_dimension_together(spark):
         solved.unpersist()
     assert found["auto"] == found["grouped"] == found["rounds"]
     assert {row[0] for row in found["auto"]} == set(sets)
+
+
+def test_large_parts_never_go_to_one_task(spark, monkeypatch):
+    points = spark.range(600_000).select(F.col("id").alias("point_id"), F.array(F.sin("id"), F.cos("id")).alias("vec"))
+    grouped = C.weighted_coreset(points, 4, 2, dim=2, method="grouped").collect()
+    monkeypatch.setattr(C, "_traverse_grouped", None)
+    found = C.weighted_coreset(points, 4, 2, dim=2).collect()
+    assert sorted(found) == sorted(grouped) and sum(r.weight for r in found) == 600_000
