@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -251,6 +252,21 @@ def test_sets_of_any_size_and_dimension_together(spark):
     assert {row[0] for row in found["auto"]} == set(sets)
 
 
+def test_guesses_that_must_fail_are_only_counted(spark, monkeypatch):
+    # Made-up points: a dense crowd and ten far ones, of which two may stay uncovered.
+    rng = np.random.default_rng(5)
+    rows = [(i, [float(x) for x in rng.normal(0, 1, 2)], 1.0) for i in range(200)]
+    rows += [(200 + i, [1000.0 * (i + 1), 500.0 * (i % 3)], 1.0) for i in range(10)]
+    points = spark.createDataFrame(rows, "point_id long, vec array<double>, weight double")
+    grown = []
+    covers = C.greedy_covers
+    monkeypatch.setattr(C, "greedy_covers", lambda p, k, radii, *a: grown.extend(radii) or covers(p, k, radii, *a))
+    found = C.weighted_kcenter_outliers(points, 3, 2, 0.0, 2)
+    assert len(grown) < found.n_guesses
+    monkeypatch.setattr(C, "failing_guesses", lambda *a: 0)
+    assert C.weighted_kcenter_outliers(points, 3, 2, 0.0, 2) == found
+
+
 def test_large_parts_never_go_to_one_task(spark, monkeypatch):
     points = spark.range(600_000).select(F.col("id").alias("point_id"), F.array(F.sin("id"), F.cos("id")).alias("vec"))
     grouped = C.weighted_coreset(points, 4, 2, dim=2, method="grouped").collect()
