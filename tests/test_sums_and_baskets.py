@@ -48,3 +48,12 @@ def test_pairs_of_products_match_brute_force(spark, monkeypatch):
     assert {(r.product_a, r.product_b): (r.n_both, r.n_a, r.n_b) for r in got} == {
         (a, b): (n, held[a], held[b]) for (a, b), n in both.items() if n >= 2}
     assert all(r.lift == pytest.approx(r.n_both * len(invoices) / (r.n_a * r.n_b)) for r in got)
+
+
+def test_only_frequent_pairs_leave_their_section(spark):
+    rows = [(f"b{b}", f"p{b}_{n}") for b in range(30) for n in range(60)] + [(f"b{b}", p) for b in range(30) for p in ("x", "y")]
+    held = spark.createDataFrame(rows + [("c", r[1]) for r in rows[:1800]], "basket string, product_id string")
+    products = baskets.numbered_products(held, 2)
+    pairs = baskets.frequent_pairs(baskets.dealt_baskets(held, products), 3)
+    names = dict(products.select("code", "product_id").collect())
+    assert [(names[r.code_a], names[r.code_b], r.n_both) for r in pairs.collect()] == [("x", "y", 30)]
