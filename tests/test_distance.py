@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.ranking import global_rank
 from meridian.operators import distance as D
+from meridian.operators import neighbours
 
 from .test_clustering import frame, random_points
 
@@ -53,6 +54,19 @@ def test_nearest_neighbor_brute_force(spark):
         assert got[i][1] == pytest.approx(best[0], abs=1e-9)
 
 
+def test_nearest_neighbor_in_another_cell(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_POINTS", 6)
+    # Ties on a lattice, positions held by several points, and one far away.
+    pts = [(x, y, 0) for x in range(8) for y in range(8)] + random_points(60, 3, 5, scale=4.0) + [(0, 0, 0), (0, 0, 0), (3, 3, 0), (900, 0, 0)]
+    got = {r.point_id: (r.nn_dist, r.nn_id) for r in D.nearest_neighbor_distance(frame(spark, pts), 3).collect()}
+
+    def apart(p, q):
+        x, y, z = (a - b for a, b in zip(p, q))
+        return math.sqrt(x * x + y * y + z * z)
+
+    assert got == {i: min((apart(p, q), j) for j, q in enumerate(pts) if j != i) for i, p in enumerate(pts)}
+
+
 def test_nearest_neighbor_single_point(spark):
     got = D.nearest_neighbor_distance(frame(spark, [(1, 2)]), 2).collect()
     assert got[0].nn_id is None and got[0].nn_dist is None
