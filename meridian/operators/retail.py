@@ -25,6 +25,8 @@ from meridian.functions.ranking import global_rank, small_rank
 from meridian.functions.time import utc_month, utc_timestamp
 
 ALL = "all"
+#: Tasks that share the rows of one product before approximate counts.
+PRODUCT_SHARES = 4
 
 
 def _check_h(h, minimum: int = 0) -> int:
@@ -213,9 +215,11 @@ def approx_product_popularity(tx: DataFrame, rsd: float = 0.02) -> DataFrame:
 
     Each product keeps a fixed-size sketch (about 2**12 registers at the
     default relative error), merged across partitions, so memory per product
-    does not grow with its customers and no (product, customer) shuffle runs.
+    does not grow with its customers. Rows are dealt by product first, so a task
+    keeps the sketches of a few products only; common products are shared by several tasks.
     """
-    pp = project_purchases(tx)
+    share = F.pmod(F.xxhash64("customer_id"), F.lit(PRODUCT_SHARES))
+    pp = project_purchases(tx).repartition(F.col("product_id"), share)
     return pp.groupBy("product_id").agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_popularity"))
 

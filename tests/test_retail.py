@@ -123,3 +123,12 @@ def test_top_products_plan_is_take_ordered(spark, sf001):
     from meridian.plans.retail_jobs import top_products_job
     plan = top_products_job(spark, sf001, "all", 10)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_approximate_counts_deal_rows_by_product_first(spark):
+    ts = dt.datetime(2025, 3, 1)
+    rows = [("t", f"p{n % 200}", None, 1, ts, 1.0, f"c{n}", "Italy", ts) for n in range(2000)]
+    tx = spark.createDataFrame(rows, PURCHASES_SCHEMA).repartition(6)
+    plan = R.approx_product_popularity(tx)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [product_id" in plan
+    assert all(abs(n - 10) <= 1 for n in as_dict(R.approx_product_popularity(tx), val="approx_popularity").values())
