@@ -181,6 +181,21 @@ def test_greedy_covers_match_brute_force(spark, monkeypatch, listed, pivots):
     assert [(c.center_ids, c.uncovered_weight) for c in found] == [brute_force_cover(pts, weights, 4, r, 0.5) for r in radii]
 
 
+def test_cells_leave_out_most_sites_of_a_large_cover(spark, monkeypatch):
+    monkeypatch.setattr(cover, "LISTED_SITES", 1600)
+    monkeypatch.setattr(cover, "PIVOTS", 256)
+    rnd = random.Random(3)
+    # One crowd is heavier than all others, so only its middle can hold the heaviest ball.
+    pts = [(100.0 * g + rnd.gauss(0, 2), rnd.gauss(0, 2)) for g in range(20) for _ in range(200 if g else 800)]
+    listed, ball_sums = [], cover.GreedyCovers.ball_sums
+    monkeypatch.setattr(cover.GreedyCovers, "ball_sums",
+                        lambda self, sites, live: listed.append(len(sites)) or ball_sums(self, sites, live))
+    found = cover.greedy_covers(frame(spark, pts).persist(), 1, [3.0], 0.0, 2)[0]
+    picks, left = brute_force_cover(pts, [1.0] * len(pts), 1, 3.0, 0.0)
+    assert (found.center_ids, found.uncovered_weight) == (picks, left)
+    assert sum(listed) < len(pts) / 4
+
+
 def test_nothing_to_cover(spark):
     df = frame(spark, [(0, 0), (1, 1)], weights=[0, 0])
     assert C.greedy_cover(df, 2, 1.0, 0.0).count() == 0
