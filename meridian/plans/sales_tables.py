@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meridian.functions.dealing import distinct_rows
 from meridian.functions.time import utc_date
 from meridian.operators import retail as R
 from meridian.plans.output import write_table
@@ -27,7 +28,7 @@ def sales_quality_report(tx: DataFrame, countries: DataFrame) -> DataFrame:
     listed = countries.select(F.col("country").alias("_listed")).distinct()
     marked = tx.join(listed, tx["country"] == listed["_listed"], "left")
     late = F.col("received_ts") > F.col("invoice_ts") + F.expr("INTERVAL 24 HOURS")
-    n_distinct = tx.distinct().agg(F.count(F.lit(1))).scalar()
+    n_distinct = dedup_purchases(tx).agg(F.count(F.lit(1))).scalar()
 
     def count_if(c):
         return F.sum(F.when(c, 1).otherwise(0)).cast("long")
@@ -47,7 +48,7 @@ def sales_quality_report_job(spark: SparkSession, base: str) -> DataFrame:
 
 def dedup_purchases(tx: DataFrame) -> DataFrame:
     """One row per distinct row, all columns compared, nulls equal to nulls."""
-    return tx.distinct()
+    return distinct_rows(tx, tx.count())
 
 
 def dedup_purchases_job(spark: SparkSession, base: str, table: str = "purchases_dedup") -> DataFrame:
@@ -73,7 +74,7 @@ def clean_purchases(tx: DataFrame, countries: DataFrame) -> DataFrame:
         "product_id": F.translate(F.trim("product_id"), SMALL, CAPITAL),
         "customer_id": F.when(customer != "", customer), "country": F.trim("country")})
     spelled = repaired.join(listed, F.translate(repaired["country"], CAPITAL, SMALL) == listed["_folded"], "left")
-    return spelled.withColumn("country", F.coalesce("_listed", "country")).select(tx.columns).distinct()
+    return distinct_rows(spelled.withColumn("country", F.coalesce("_listed", "country")).select(tx.columns), tx.count())
 
 
 def clean_purchases_job(spark: SparkSession, base: str, table: str = "purchases_clean") -> DataFrame:

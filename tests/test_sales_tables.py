@@ -6,8 +6,9 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from meridian.functions import dealing
 from meridian.operators import retail as R
-from meridian.plans.sales_tables import dedup_purchases, ingest_purchase_files, merge_days, sales_quality_report
+from meridian.plans.sales_tables import clean_purchases, dedup_purchases, ingest_purchase_files, merge_days, sales_quality_report
 from meridian.sources.tables import COUNTRIES_SCHEMA, PURCHASES_SCHEMA
 
 from .helpers import assert_same_rows, spark_rows
@@ -105,3 +106,15 @@ def test_half_written_ledger_repeats_no_line(spark, scratch_dir):
         if os.path.exists(f"{table}/{part}"):
             shutil.copytree(f"{table}/{part}", f"{scratch_dir}/half/{part}")
     assert ingest_purchase_files(files, f"{scratch_dir}/half").count() == 2
+
+
+def test_repaired_rows_are_compared_by_more_tasks_in_a_longer_log(spark, monkeypatch):
+    # Made-up sales: each of 200 rows comes twice, once with outer spaces.
+    ts = dt.datetime(2025, 3, 1)
+    rows = [(f"{n}", f"{space}p{n}", None, 1, ts, -0.0 if space else 0.0, None, "Italy", ts) for n in range(200) for space in ("", " ")]
+    tx = spark.createDataFrame(rows, PURCHASES_SCHEMA)
+    countries = spark.createDataFrame([("Italy", "IT", "Europe")], COUNTRIES_SCHEMA)
+    monkeypatch.setattr(dealing, "TASK_ROWS", 10)
+    for clean, n in ((clean_purchases(tx, countries), 200), (dedup_purchases(tx), 400)):
+        assert clean.rdd.getNumPartitions() == 40
+        assert clean.count() == n
