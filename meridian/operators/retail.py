@@ -21,6 +21,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meridian.functions.dealing import deal
 from meridian.functions.ranking import global_rank, small_rank
 from meridian.functions.time import utc_month, utc_timestamp
 
@@ -215,11 +216,12 @@ def approx_product_popularity(tx: DataFrame, rsd: float = 0.02) -> DataFrame:
 
     Each product keeps a fixed-size sketch (about 2**12 registers at the
     default relative error), merged across partitions, so memory per product
-    does not grow with its customers. Rows are dealt by product first, so a task
-    keeps the sketches of a few products only; common products are shared by several tasks.
+    does not grow with its customers. Rows are dealt by product first, to more tasks
+    the more rows there are, so a task keeps the sketches of a few products only;
+    common products are shared by several tasks.
     """
     share = F.pmod(F.xxhash64("customer_id"), F.lit(PRODUCT_SHARES))
-    pp = project_purchases(tx).repartition(F.col("product_id"), share)
+    pp = deal(project_purchases(tx), tx.count(), F.col("product_id"), share)
     return pp.groupBy("product_id").agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_popularity"))
 

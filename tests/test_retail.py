@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from meridian.functions import dealing
 from meridian.operators import retail as R
 from meridian.plans.retail_jobs import popularity_report, popularity_report_from_files
 from meridian.sources.tables import PURCHASES_SCHEMA
@@ -132,3 +133,12 @@ def test_approximate_counts_deal_rows_by_product_first(spark):
     plan = R.approx_product_popularity(tx)._jdf.queryExecution().optimizedPlan().toString()
     assert "RepartitionByExpression [product_id" in plan
     assert all(abs(n - 10) <= 1 for n in as_dict(R.approx_product_popularity(tx), val="approx_popularity").values())
+
+
+def test_approximate_counts_use_more_tasks_for_a_longer_log(spark, monkeypatch):
+    ts = dt.datetime(2025, 3, 1)
+    tx = spark.createDataFrame([("t", f"p{n}", None, 1, ts, 1.0, "c", "Italy", ts) for n in range(400)], PURCHASES_SCHEMA)
+    monkeypatch.setattr(dealing, "TASK_ROWS", 10)
+    top = R.approx_top_products(tx, 3)
+    assert ", 40" in next(x for x in top._jdf.queryExecution().optimizedPlan().toString().splitlines() if "RepartitionByExpression" in x)
+    assert [(r.rank, r.product_id, r.approx_popularity) for r in top.collect()] == [(1, "p0", 1.0), (2, "p1", 1.0), (3, "p10", 1.0)]
